@@ -1,0 +1,80 @@
+"""Exponential moving averages and the MACD from window sums, without recursion or Python workers.
+
+An average with decay d = 1 - 2/(span + 1) trails its series by a gap that obeys
+
+    gap[t] = d * (gap[t-1] + change[t]),    gap[first] = 0,
+
+so the gap is the sum of all earlier changes, each damped by a power of d. Working on gaps keeps the level of
+the prices out of the sums: a flat series gives exactly 0, and the MACD loses no digits to cancellation.
+
+The damped sum is a running sum of change / d**step, scaled back by d**step. As d**-step would overflow on
+a long history, steps restart in every chunk of CHUNK_ROWS rows, and a chunk inherits the last gap of the one
+before it. Changes from two chunks back weigh under 1e-34, far below the precision of a double.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from candlemill.functions.formulas import derive
+from candlemill.functions.series import TICKER, Series
+
+CHUNK_ROWS = 1024
+# The spans for which a chunk neither overflows nor is too short to forget what came before it.
+SUPPORTED_SPANS = range(4, 27)
+
+
+def _decay(span: int) -> float:
+    return 1 - 2 / (span + 1)
+
+
+def gap(span: int) -> str:
+    """The name of the column that holds a series minus its exponential average."""
+    return f"ema_gap_{span}"
+
+
+def with_ema_gaps(frame: DataFrame, change: str, position: str, spans: Sequence[int]) -> DataFrame:
+    """Add `gap(span)` for each span, given the row-to-row `change` of a series and the row's `position`."""
+    if not set(spans) <= set(SUPPORTED_SPANS):
+        raise ValueError(f"spans must lie between {SUPPORTED_SPANS[0]} and {SUPPORTED_SPANS[-1]}: {spans}")
+    # Both windows are served by the same sort.
+    within_chunk = Series((*TICKER.keys, "_chunk"))
+    across_chunks = Series(TICKER.keys, "_chunk, date")
+
+    def own_part(span: int) -> str:
+        undamped = f"coalesce({change}, 0D) * {_decay(span)}D / _damping_{span}"
+        return f"_damping_{span} * {within_chunk.running('sum', undamped)}"
+
+    def inherited_part(span: int) -> str:
+        closing_gap = f"if(_step = {CHUNK_ROWS}, {gap(span)}, null)"
+        return f"_damping_{span} * coalesce({across_chunks.last_before(closing_gap)}, 0D)"
+
+    damping = {f"_damping_{span}": f"pow({_decay(span)}D, _step)" for span in spans}
+    return (
+        derive(frame, _chunk=f"({position} - 1) div {CHUNK_ROWS}", _step=f"({position} - 1) % {CHUNK_ROWS} + 1")
+        .transform(derive, **damping)
+        .transform(derive, **{gap(span): own_part(span) for span in spans})
+        .transform(derive, **{gap(span): f"{gap(span)} + {inherited_part(span)}" for span in spans})
+        .drop("_chunk", "_step", *damping)
+    )
+
+
+def macd_line(fast: int, slow: int) -> str:
+    return f"({gap(slow)} - {gap(fast)})"
+
+
+def macd_signal(fast: int, slow: int, signal: int) -> str:
+    """The exponential average of the MACD line.
+
+    Averaging a gap of decay d with decay q gives d * (1 - q) / (d - q) times the difference between that gap
+    and the gap of decay q, so the signal needs no second pass over the series.
+    """
+    q = _decay(signal)
+
+    def averaged(span: int) -> str:
+        d = _decay(span)
+        return f"{d * (1 - q) / (d - q)}D * ({gap(span)} - {gap(signal)})"
+
+    return f"({averaged(slow)} - {averaged(fast)})"
