@@ -74,13 +74,13 @@ def fit(
     shifted = targets - targets[0]
     base, unit = (0.0, 1.0) if settings.classifies else (targets[0] + shifted.mean(), shifted.std())
     network = Network(sizes, _initial_parameters(sizes, random), base, unit, settings.classifies)
-    trainer = _Trainer(network, settings, random)
+    trainer = Trainer(network, settings, random)
     x, y = inputs.astype(np.float32), ((targets - base) / (unit or 1.0)).astype(np.float32)
 
     best, best_epoch, train_loss, test_loss = network, 0, [], []
     for epoch in range(1, settings.max_epochs + 1):
-        train_loss.append(_loss(base + unit * trainer.run_epoch(x, y), targets, settings.classifies))
-        test_loss.append(_loss(network.scores(test_inputs), test_targets, settings.classifies))
+        train_loss.append(loss(base + unit * trainer.run_epoch(x, y), targets, settings.classifies))
+        test_loss.append(loss(network.scores(test_inputs), test_targets, settings.classifies))
         if epoch == 1 or test_loss[-1] < test_loss[best_epoch - 1]:
             best, best_epoch = network._replace(parameters=network.parameters.copy()), epoch
         elif epoch - best_epoch >= settings.patience:
@@ -88,7 +88,7 @@ def fit(
     return best, History(best_epoch, train_loss, test_loss)
 
 
-class _Trainer:
+class Trainer:
     """Updates a network's parameters in place."""
 
     def __init__(self, network: Network, settings: NetworkSettings, random: np.random.Generator):
@@ -166,5 +166,5 @@ def _forward(layers: Layers, inputs: np.ndarray, kept: np.ndarray | None = None)
     return activations
 
 
-def _loss(scores: np.ndarray, targets: np.ndarray, classifies: bool) -> float:
+def loss(scores: np.ndarray, targets: np.ndarray, classifies: bool) -> float:
     return float(np.mean(np.logaddexp(0, scores) - targets * scores if classifies else (scores - targets) ** 2))

@@ -1,11 +1,11 @@
-"""Getting prices into a store: run settings, raw bars, vendor files, migration and the daily run."""
+"""Getting prices into a store: run settings, raw bars, vendor files and migration."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import bars, constraints, feed, runs
-from candlemill.plans import daily, ingest
+from candlemill.plans import ingest
 from candlemill.plans.migrations import migrate
 from candlemill.queries.stores import inbox_of, store_from
 from candlemill.schemas import BAR_NUMBERS
@@ -14,12 +14,6 @@ from candlemill.sources.vendor_text import audit_files, parse_bars
 from candlemill.storage.store import Store
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate, ingest, build features and write the reports; then summarise the store per ticker."""
-    store = store_from(spark, data_dir, prices="prices", features="legacy_features")
-    return daily.daily_run(store, *read_tables(spark, data_dir, "ingest_runs", "raw_bars", "report_requests"))
-
-
 def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upgrade the old store to the current schema and return its rebuilt price table."""
     store = store_from(spark, data_dir, prices="legacy_prices", features="legacy_features")

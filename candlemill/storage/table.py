@@ -51,13 +51,17 @@ class Table:
             rows = upsert(stored, rows, self.key) if self.key else stored.unionByName(rows)
         return self._surviving(rows)
 
-    def written_since(self, version: int) -> DataFrame:
-        """The current rows that may differ from those at `version`."""
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The current rows that may differ from those at `version`, and the keys that have been removed.
+
+        Only the batches since then are read, unless the table has been rewritten in between.
+        """
         base, batches = self._parts()
         if base is not None and base.number > version:
-            return self.read()
-        recent = [batch for batch in batches if batch.number > version]
-        return self._surviving(self._read_batches(recent)) if recent else self._read_base(None)
+            current = self.read()
+            return current, self.read(version).select(*self.key).join(current, self.key, "left_anti")
+        recent = self._read_batches([batch for batch in batches if batch.number > version])
+        return self._surviving(recent), recent.where("_deleted").select(*self.key)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Insert or replace `rows` and remove the keys in `delete`, in one commit.
@@ -114,12 +118,15 @@ class Table:
 
     def _read_base(self, base: Version | None) -> DataFrame:
         if base is None:
-            return conform(self.spark.range(0).limit(0), self.schema)
+            return self._empty(self.schema)
         path = base.folder.read_text(_LINK_TARGET) if base.kind == _LINK else base.folder.path
         return self.spark.read.schema(self.schema).parquet(path)
 
     def _read_batches(self, batches: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(struct(self.schema, _deleted=BOOLEAN))
+        schema = struct(self.schema, _deleted=BOOLEAN)
+        reader = self.spark.read.schema(schema)
+        if not batches:
+            return self._empty(schema)
         if len(batches) == 1 or not self.key:
             return reader.parquet(*(batch.folder.path for batch in batches))
         numbered = [
@@ -127,5 +134,8 @@ class Table:
         ]
         return latest(reduce(DataFrame.unionByName, numbered), self.key, ["_version"]).drop("_version")
 
+    def _empty(self, schema: StructType) -> DataFrame:
+        return conform(self.spark.range(0), schema).where("false")
+
     def _surviving(self, rows: DataFrame) -> DataFrame:
         return rows.where("_deleted IS NOT TRUE").selectExpr(*self.schema.names)
