@@ -7,7 +7,6 @@ itself, so no job needs a calendar table or a join to apply it.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -55,15 +54,13 @@ def _observances(holiday: Holiday) -> list[tuple[date, int]]:
 
 def is_business_day(day: str) -> str:
     """Whether `day` is a business day. Month, day and weekday are packed as MMDDW for a single lookup."""
-    codes_since = defaultdict(list)
-    for holiday in HOLIDAYS:
-        for observed, weekday in _observances(holiday):
-            codes_since[holiday.first_year].append(observed.month * 1000 + observed.day * 10 + weekday)
-    code = f"month({day}) * 1000 + day({day}) * 10 + weekday({day})"
-    is_holiday = " OR ".join(
-        f"({code} IN ({listed(codes)}) AND year({day}) >= {year})" for year, codes in codes_since.items()
+    first_years = listed(
+        f"{observed.month * 1000 + observed.day * 10 + weekday}, {holiday.first_year}"
+        for holiday in HOLIDAYS
+        for observed, weekday in _observances(holiday)
     )
-    return f"if(weekday({day}) > {FRIDAY}, false, NOT ({is_holiday}))"
+    holiday_since = f"map({first_years})[month({day}) * 1000 + day({day}) * 10 + weekday({day})]"
+    return f"if(weekday({day}) > {FRIDAY} OR {holiday_since} <= year({day}), false, true)"
 
 
 def business_days(first: str, last: str) -> str:

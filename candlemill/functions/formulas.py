@@ -1,14 +1,18 @@
-"""Arithmetic that yields null, never an error, NaN or infinity."""
+"""Applying formulas to frames, and arithmetic that yields null instead of an error, NaN or infinity."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INFINITY = "double('inf')"
 
+# Named formulas that use only the columns of a frame and of earlier layers.
+Layer = Mapping[str, str]
+
 
 def named(**formulas: str) -> list[Column]:
     """One column per formula, under the name of its keyword."""
@@ -17,7 +21,31 @@ def named(**formulas: str) -> list[Column]:
 
 def derive(frame: DataFrame, **formulas: str) -> DataFrame:
     """Add or replace columns. Every formula sees the columns as they were before the call."""
-    return frame.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    columns = {name: f"`{name}`" for name in frame.columns}
+    columns |= {name: f"{formula} AS `{name}`" for name, formula in formulas.items()}
+    return frame.selectExpr(*columns.values())
+
+
+def derive_once(frame: DataFrame, **formulas: str) -> DataFrame:
+    """Add costly columns that are going to be filtered on.
+
+    Spark pushes a filter below a projection by copying a column's formula into every mention of it, and then
+    evaluates each copy. It cannot push one below a generator, so the columns come from one of a single row.
+    """
+    return frame.selectExpr("*", f"inline(array(struct({listed(formulas.values())}))) AS ({listed(formulas)})")
+
+
+def select_layered(frame: DataFrame, layers: Sequence[Layer], columns: Sequence[str]) -> DataFrame:
+    """Select `columns` after applying, layer by layer, only the formulas that they depend on."""
+    if not layers:
+        return frame.selectExpr(*columns)
+    *earlier, last = layers
+    if last.keys().isdisjoint(columns):
+        return select_layered(frame, earlier, columns)
+    mentioned = set(re.findall(r"\w+", " ".join(last.get(name, name) for name in columns)))
+    available = dict.fromkeys([*frame.columns, *(name for layer in earlier for name in layer)])
+    inputs = select_layered(frame, earlier, [name for name in available if name in mentioned])
+    return inputs.selectExpr(*(f"{last[name]} AS {name}" if name in last else name for name in columns))
 
 
 def listed(formulas: Iterable[object]) -> str:
@@ -30,7 +58,12 @@ def is_finite(value: str) -> str:
 
 
 def finite(value: str) -> str:
-    return f"if({is_finite(value)}, {value}, null)"
+    """`value` as a double, or null if it is not finite.
+
+    The remainder by infinity keeps a finite number and makes an infinite one NaN. Unlike a test, it mentions
+    `value` only once, which keeps the generated code of wide projections small enough for the JIT compiler.
+    """
+    return f"nanvl(({value}) % {INFINITY}, null)"
 
 
 def growth(value: str, base: str) -> str:

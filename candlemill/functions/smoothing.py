@@ -16,9 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from candlemill.functions.formulas import derive
+from candlemill.functions.formulas import Layer
 from candlemill.functions.series import TICKER, Series
 
 CHUNK_ROWS = 1024
@@ -26,39 +24,27 @@ CHUNK_ROWS = 1024
 SUPPORTED_SPANS = range(4, 27)
 
 
-def _decay(span: int) -> float:
-    return 1 - 2 / (span + 1)
-
-
 def gap(span: int) -> str:
     """The name of the column that holds a series minus its exponential average."""
     return f"ema_gap_{span}"
 
 
-def with_ema_gaps(frame: DataFrame, change: str, position: str, spans: Sequence[int]) -> DataFrame:
-    """Add `gap(span)` for each span, given the row-to-row `change` of a series and the row's `position`."""
+def gap_layers(change: str, position: str, spans: Sequence[int]) -> list[Layer]:
+    """Layers that end in `gap(span)` for each span, given a series' row-to-row `change` and the row's `position`."""
     if not set(spans) <= set(SUPPORTED_SPANS):
         raise ValueError(f"spans must lie between {SUPPORTED_SPANS[0]} and {SUPPORTED_SPANS[-1]}: {spans}")
     # Both windows are served by the same sort.
-    within_chunk = Series((*TICKER.keys, "_chunk"))
-    across_chunks = Series(TICKER.keys, "_chunk, date")
-
-    def own_part(span: int) -> str:
-        undamped = f"coalesce({change}, 0D) * {_decay(span)}D / _damping_{span}"
-        return f"_damping_{span} * {within_chunk.running('sum', undamped)}"
+    within_chunk, across_chunks = Series((*TICKER.keys, "chunk")), Series(TICKER.keys, "chunk, date")
 
-    def inherited_part(span: int) -> str:
-        closing_gap = f"if(_step = {CHUNK_ROWS}, {gap(span)}, null)"
-        return f"_damping_{span} * coalesce({across_chunks.last_before(closing_gap)}, 0D)"
-
-    damping = {f"_damping_{span}": f"pow({_decay(span)}D, _step)" for span in spans}
-    return (
-        derive(frame, _chunk=f"({position} - 1) div {CHUNK_ROWS}", _step=f"({position} - 1) % {CHUNK_ROWS} + 1")
-        .transform(derive, **damping)
-        .transform(derive, **{gap(span): own_part(span) for span in spans})
-        .transform(derive, **{gap(span): f"{gap(span)} + {inherited_part(span)}" for span in spans})
-        .drop("_chunk", "_step", *damping)
-    )
+    steps = {"chunk": f"({position} - 1) div {CHUNK_ROWS}", "step": f"({position} - 1) % {CHUNK_ROWS} + 1"}
+    damping, own_gaps, gaps = {}, {}, {}
+    for span in spans:
+        damping[f"damping_{span}"] = f"pow({_decay(span)}D, step)"
+        undamped = f"try_divide(coalesce({change}, 0D) * {_decay(span)}D, damping_{span})"
+        own_gaps[f"own_gap_{span}"] = f"damping_{span} * {within_chunk.running('sum', undamped)}"
+        inherited = across_chunks.last_before(f"if(step = {CHUNK_ROWS}, own_gap_{span}, null)")
+        gaps[gap(span)] = f"own_gap_{span} + damping_{span} * coalesce({inherited}, 0D)"
+    return [steps, damping, own_gaps, gaps]
 
 
 def macd_line(fast: int, slow: int) -> str:
@@ -78,3 +64,7 @@ def macd_signal(fast: int, slow: int, signal: int) -> str:
         return f"{d * (1 - q) / (d - q)}D * ({gap(span)} - {gap(signal)})"
 
     return f"({averaged(slow)} - {averaged(fast)})"
+
+
+def _decay(span: int) -> float:
+    return 1 - 2 / (span + 1)

@@ -68,7 +68,7 @@ def compare_penalties(dataset: DataFrame, grid: Sequence[float] = PENALTY_GRID)
         return f"aggregate({rows}, 0D, (total, row) -> total + {loss}) / {size}"
 
     fits = map_tickers(
-        pack_dataset(dataset).selectExpr("*", f"explode(array({listed(f'{c}D' for c in grid)})) AS c"),
+        pack_dataset(dataset.where("trainable")).selectExpr("*", f"explode(array({listed(f'{c}D' for c in grid)})) AS c"),
         lambda tickers: [fit_logistic_ticker(ticker, ticker["c"]) for ticker in tickers],
         ["inputs", "targets", "is_train", "class_weights", "c"],
         struct(COEFFICIENTS, outputs=DOUBLES),

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from candlemill.functions.calendar import in_utc, is_business_day, is_midnight, midnight_text
-from candlemill.functions.formulas import derive, finite, named
+from candlemill.functions.formulas import derive, derive_once, finite, named
 from candlemill.functions.series import Series
 from candlemill.operators.constraints import MEETS_CONSTRAINTS
 from candlemill.operators.keyed import latest
@@ -58,10 +58,15 @@ def run_bars(raw_bars: DataFrame) -> DataFrame:
     )
 
 
+def midnight_bars(bars: DataFrame) -> DataFrame:
+    """The bars that fall exactly on a midnight in UTC, with that day as `date`."""
+    dated = derive_once(bars, date=f"if({is_midnight('bar_time_utc')}, date(bar_time_utc), null)")
+    return dated.where("date IS NOT NULL")
+
+
 def daily_bars(bars: DataFrame, *load_columns: str) -> DataFrame:
     """`last_delivered` among the bars at midnight UTC of a business day."""
-    at_midnight = derive(bars.where(is_midnight("bar_time_utc")), date="date(bar_time_utc)")
-    return last_delivered(at_midnight.where(is_business_day("date")), *load_columns)
+    return last_delivered(midnight_bars(bars).where(is_business_day("date")), *load_columns)
 
 
 def last_delivered(dated_bars: DataFrame, *load_columns: str) -> DataFrame:

@@ -12,7 +12,7 @@ from candlemill.functions.formulas import derive, listed, named
 from candlemill.functions.series import TICKER
 from candlemill.operators.features import compute_features
 from candlemill.operators.keyed import first_rows
-from candlemill.operators.skew import task_count
+from candlemill.operators.skew import spread_tickers
 from candlemill.schemas import DAY_KEY, MODEL_INPUTS
 
 TEST_SHARE = 0.2
@@ -55,11 +55,6 @@ def label_features(features: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def spread_tickers(rows: DataFrame) -> DataFrame:
-    """Partition by ticker over all cores, for model fitting, whose cost the size of the rows does not show."""
-    return rows.repartition(task_count(rows.sparkSession), "ticker")
-
-
 def split_in_time(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """Mark each ticker's latest rows 'test' and the others 'train'. A ticker needs a row for each."""
     if not 0 < test_share < 1:

@@ -1,8 +1,7 @@
 """The 51 technical features of a price history.
 
-All of them come from one shuffle on the ticker. They are built in layers, each a single pass of windows over
-the results of the layers before it. A caller that selects a few features pays only for those: Spark prunes
-the other expressions, and whole layers with them.
+All of them come from one shuffle on the ticker. They are written as layers of formulas, each over the results
+of the layers before it, and a caller that asks for a few features pays only for the formulas behind those.
 """
 
 from __future__ import annotations
@@ -11,10 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.formulas import INFINITY, derive, finite, growth
+from candlemill.functions import smoothing
+from candlemill.functions.formulas import INFINITY, Layer, finite, growth, select_layered
 from candlemill.functions.series import TICKER
-from candlemill.operators import smoothing
 from candlemill.operators.keyed import conform
+from candlemill.operators.skew import spread_tickers
 from candlemill.schemas import DAY_KEY, FEATURE_NAMES, FEATURES, MODEL_INPUTS, WHOLE_NUMBER_FEATURES
 
 RETURN_HORIZONS = (1, 5, 10)
@@ -24,7 +24,7 @@ MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 RSI_LENGTH = 14
 BAND_DEVIATIONS = 2
 
-_REAL_FEATURES = frozenset(FEATURE_NAMES) - frozenset(WHOLE_NUMBER_FEATURES)
+_REAL_FEATURES = [name for name in FEATURE_NAMES if name not in WHOLE_NUMBER_FEATURES]
 
 
 def compute_features(prices: DataFrame, columns: Sequence[str] = FEATURE_NAMES) -> DataFrame:
@@ -33,15 +33,19 @@ def compute_features(prices: DataFrame, columns: Sequence[str] = FEATURE_NAMES)
     Besides features, `columns` may name price columns and `next_close`, the close of the ticker's next row.
     Rows keep nulls while a feature warms up, and no feature is ever NaN or infinite.
     """
-    return (
-        derive(prices, volume="greatest(volume, 0L)")
-        .transform(_price_windows)
-        .transform(_changes)
-        .transform(_change_windows)
-        .transform(_exponential_averages)
-        .transform(_ratios)
-        .selectExpr(*DAY_KEY, *map(_storable, columns))
-    )
+    spans = (*AVERAGE_LENGTHS, MACD_FAST, MACD_SLOW, MACD_SIGNAL)
+    layers = [
+        {"volume": "greatest(volume, 0L)"},
+        _neighbours(),
+        {"move": "close - close_lag_1", "drawdown": growth("close", "peak_close"), **_unclipped_changes()},
+        *winsorizing(list(_unclipped_changes())),
+        _rolling_windows(),
+        _finite(_ratios()),
+        *smoothing.gap_layers("move", "row_no", spans),
+        _exponential_averages(),
+        _finite({name: name for name in _REAL_FEATURES if name not in _ratios()}),
+    ]
+    return select_layered(spread_tickers(prices), layers, [*DAY_KEY, *columns])
 
 
 def model_inputs(prices: DataFrame) -> DataFrame:
@@ -50,105 +54,95 @@ def model_inputs(prices: DataFrame) -> DataFrame:
 
 def conform_features(features: DataFrame) -> DataFrame:
     """Bring feature rows of any earlier schema to the current one. Nothing is recomputed."""
-    return conform(features, FEATURES).selectExpr(*DAY_KEY, *map(_storable, FEATURE_NAMES))
+    return select_layered(conform(features, FEATURES), [_finite({name: name for name in _REAL_FEATURES})], FEATURES.names)
 
 
-def winsorize(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Clip each column to its exact 1st and 99th percentile over the ticker's whole history.
+def winsorizing(columns: Sequence[str]) -> list[Layer]:
+    """Layers that clip each column to its exact 1st and 99th percentile over the ticker's whole history.
 
     Infinite values count towards the percentiles, but a percentile that is not finite clips nothing.
     """
     low, high = CLIP_PERCENTILES
-    bounds = {f"_{name}_bounds": f"percentile({name}, array({low}D, {high}D)) {TICKER.whole}" for name in columns}
-
-    def clipped(name: str) -> str:
-        floor, ceiling = finite(f"_{name}_bounds[0]"), finite(f"_{name}_bounds[1]")
-        return f"if({name} IS NULL, null, least(greatest({name}, {floor}), {ceiling}))"
-
-    return derive(derive(frame, **bounds), **{name: clipped(name) for name in columns}).drop(*bounds)
-
-
-def _storable(name: str) -> str:
-    return f"{finite(name)} AS {name}" if name in _REAL_FEATURES else name
-
-
-def _price_windows(prices: DataFrame) -> DataFrame:
-    return derive(
-        prices,
-        row_no=TICKER.position(),
-        next_close=TICKER.lead("close"),
-        peak_close=TICKER.running("max", "close"),
+    bounds, clipped = {}, {}
+    for name in columns:
+        bounds[f"{name}_bounds"] = f"percentile({name}, array({low}D, {high}D)) {TICKER.whole}"
+        floor, ceiling = (finite(f"get({name}_bounds, {end})") for end in (0, 1))
+        clipped[name] = f"if({name} IS NULL, null, least(greatest({name}, {floor}), {ceiling}))"
+    return [bounds, clipped]
+
+
+def _neighbours() -> Layer:
+    return {
+        "row_no": TICKER.position(),
+        "next_close": TICKER.lead("close"),
+        "peak_close": TICKER.running("max", "close"),
         **{f"close_lag_{rows}": TICKER.lag("close", rows) for rows in (1, 3, 5, 10)},
         **{f"volume_lag_{rows}": TICKER.lag("volume", rows) for rows in (1, 3)},
-        **{f"sma_{rows}": TICKER.rolling("avg", "close", rows) for rows in AVERAGE_LENGTHS},
-        **{f"rolling_std_close_{rows}d": TICKER.rolling("stddev", "close", rows) for rows in AVERAGE_LENGTHS},
-        **{f"volume_sma_{rows}": TICKER.rolling("avg", "volume", rows) for rows in (5, 10)},
-        volume_std_5=TICKER.rolling("stddev", "volume", 5),
-        avg_true_range_5d=TICKER.rolling("avg", "high - low", 5),
-        rolling_high_20d=TICKER.rolling("max", "high", 20),
-        rolling_low_20d=TICKER.rolling("min", "low", 20),
-    )
+    }
 
 
-def _changes(frame: DataFrame) -> DataFrame:
-    """Returns and volume change, winsorized. Their infinities are spelled out, as they move the bounds."""
-    clipped = {
-        "volume_change": f"if(volume_lag_1 = 0 AND volume > 0, {INFINITY}, {growth('volume', 'volume_lag_1')})"
-    }
+def _unclipped_changes() -> Layer:
+    """Returns and the volume change. Their infinities are spelled out, because they move the clipping bounds."""
+    after_silence = "volume_lag_1 = 0 AND volume > 0"
+    changes = {"volume_change": f"if({after_silence}, {INFINITY}, {growth('volume', 'volume_lag_1')})"}
     for rows in RETURN_HORIZONS:
         ratio = f"try_divide(close, close_lag_{rows})"
-        clipped[f"return_{rows}d"] = f"{ratio} - 1"
-        clipped[f"log_return_{rows}d"] = f"if({ratio} = 0, -{INFINITY}, ln({ratio}))"
-    changed = derive(frame, move="close - close_lag_1", drawdown=growth("close", "peak_close"), **clipped)
-    return winsorize(changed, list(clipped))
+        changes[f"return_{rows}d"] = f"{ratio} - 1"
+        changes[f"log_return_{rows}d"] = f"if({ratio} = 0, -{INFINITY}, ln({ratio}))"
+    return changes
 
 
-def _change_windows(frame: DataFrame) -> DataFrame:
+def _rolling_windows() -> Layer:
     def streak(condition: str) -> str:
         """The distance from the last row on which the condition did not hold."""
         return f"bigint(row_no - {TICKER.running('max', f'if({condition}, 0, row_no)')})"
 
-    return derive(
-        frame,
-        rolling_mean_return_5d=TICKER.rolling("avg", "return_1d", 5, has_nulls=True),
-        rolling_std_return_5d=TICKER.rolling("stddev", "return_1d", 5, has_nulls=True),
-        max_drawdown_20d=TICKER.rolling("min", "drawdown", 20, has_nulls=True),
-        total_gain=TICKER.rolling("sum", "greatest(move, 0D)", RSI_LENGTH),
-        total_move=TICKER.rolling("sum", "abs(move)", RSI_LENGTH, has_nulls=True),
-        price_volume_trend=TICKER.running("sum", "coalesce(return_1d, 0D) * volume"),
-        streak_up=streak("return_1d > 0"),
-        streak_down=streak("return_1d < 0"),
-    )
+    return {
+        **{f"sma_{rows}": TICKER.rolling("avg", "close", rows) for rows in AVERAGE_LENGTHS},
+        **{f"rolling_std_close_{rows}d": TICKER.rolling("stddev", "close", rows) for rows in AVERAGE_LENGTHS},
+        **{f"volume_sma_{rows}": TICKER.rolling("avg", "volume", rows) for rows in (5, 10)},
+        "volume_std_5": TICKER.rolling("stddev", "volume", 5),
+        "avg_true_range_5d": TICKER.rolling("avg", "high - low", 5),
+        "rolling_high_20d": TICKER.rolling("max", "high", 20),
+        "rolling_low_20d": TICKER.rolling("min", "low", 20),
+        "rolling_mean_return_5d": TICKER.rolling("avg", "return_1d", 5, has_nulls=True),
+        "rolling_std_return_5d": TICKER.rolling("stddev", "return_1d", 5, has_nulls=True),
+        "max_drawdown_20d": TICKER.rolling("min", "drawdown", 20, has_nulls=True),
+        "total_gain": TICKER.rolling("sum", "greatest(move, 0D)", RSI_LENGTH),
+        "total_move": TICKER.rolling("sum", "abs(move)", RSI_LENGTH, has_nulls=True),
+        "price_volume_trend": TICKER.running("sum", "coalesce(return_1d, 0D) * volume"),
+        "streak_up": streak("return_1d > 0"),
+        "streak_down": streak("return_1d < 0"),
+    }
 
 
-def _exponential_averages(frame: DataFrame) -> DataFrame:
-    spans = (*AVERAGE_LENGTHS, MACD_FAST, MACD_SLOW, MACD_SIGNAL)
-    return derive(
-        smoothing.with_ema_gaps(frame, "move", "row_no", spans),
-        **{f"ema_{span}": f"close - {smoothing.gap(span)}" for span in AVERAGE_LENGTHS},
-        macd_line=smoothing.macd_line(MACD_FAST, MACD_SLOW),
-        macd_signal=smoothing.macd_signal(MACD_FAST, MACD_SLOW, MACD_SIGNAL),
-    )
+def _ratios() -> Layer:
+    band = f"{BAND_DEVIATIONS} * rolling_std_close_20d"
+    return {
+        "momentum_5d": "try_divide(close, close_lag_5)",
+        "price_change": "close - open",
+        "rolling_sharpe_5d": "try_divide(rolling_mean_return_5d, rolling_std_return_5d)",
+        "close_to_sma_5": growth("close", "sma_5"),
+        "sma_ratio_5_20": "try_divide(sma_5, sma_20)",
+        "bollinger_upper_20d": f"sma_20 + {band}",
+        "bollinger_lower_20d": f"sma_20 - {band}",
+        "bollinger_bandwidth_20d": f"try_divide(2 * {band}, sma_20)",
+        "volatility_ratio": "try_divide(rolling_std_close_5d, sma_5)",
+        "volume_zscore_5d": "try_divide(volume - volume_sma_5, volume_std_5)",
+        "true_range": "high - low",
+        "high_low_spread": "try_divide(high - low, close)",
+        "close_position_in_range": "try_divide(close - low, high - low)",
+        "close_to_rolling_high_20d": "try_divide(close, rolling_high_20d)",
+        "rsi_14": "if(total_move = 0, 50D, 100 * try_divide(total_gain, total_move))",
+    }
 
 
-def _ratios(frame: DataFrame) -> DataFrame:
-    band = f"{BAND_DEVIATIONS} * rolling_std_close_20d"
-    return derive(
-        frame,
-        momentum_5d="try_divide(close, close_lag_5)",
-        price_change="close - open",
-        rolling_sharpe_5d="try_divide(rolling_mean_return_5d, rolling_std_return_5d)",
-        close_to_sma_5=growth("close", "sma_5"),
-        sma_ratio_5_20="try_divide(sma_5, sma_20)",
-        bollinger_upper_20d=f"sma_20 + {band}",
-        bollinger_lower_20d=f"sma_20 - {band}",
-        bollinger_bandwidth_20d=f"try_divide(2 * {band}, sma_20)",
-        volatility_ratio="try_divide(rolling_std_close_5d, sma_5)",
-        macd_hist="macd_line - macd_signal",
-        volume_zscore_5d="try_divide(volume - volume_sma_5, volume_std_5)",
-        true_range="high - low",
-        high_low_spread="try_divide(high - low, close)",
-        close_position_in_range="try_divide(close - low, high - low)",
-        close_to_rolling_high_20d="try_divide(close, rolling_high_20d)",
-        rsi_14="if(total_move = 0, 50D, 100 * try_divide(total_gain, total_move))",
-    )
+def _exponential_averages() -> Layer:
+    line = smoothing.macd_line(MACD_FAST, MACD_SLOW)
+    signal = smoothing.macd_signal(MACD_FAST, MACD_SLOW, MACD_SIGNAL)
+    averages = {f"ema_{span}": f"close - {smoothing.gap(span)}" for span in AVERAGE_LENGTHS}
+    return {**averages, "macd_line": line, "macd_signal": signal, "macd_hist": f"{line} - {signal}"}
+
+
+def _finite(layer: Layer) -> Layer:
+    return {name: finite(formula) for name, formula in layer.items()}

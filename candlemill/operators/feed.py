@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.calendar import is_midnight, month_text
+from candlemill.functions.calendar import month_text
 from candlemill.functions.formulas import derive, named
 from candlemill.functions.series import Series
-from candlemill.operators.bars import normalise
+from candlemill.operators.bars import midnight_bars, normalise
 from candlemill.operators.keyed import latest
 from candlemill.operators.ordered import OrderedGroups
 from candlemill.schemas import ACTION_NUMBERS, DAY_KEY
@@ -50,9 +50,8 @@ def corporate_actions(raw_bars: DataFrame, prices: DataFrame) -> DataFrame:
 
     Actions are sorted in among the ticker's price rows, so that a running count replaces a range join.
     """
-    bars = normalise(raw_bars, ACTION_NUMBERS).where(is_midnight("bar_time_utc"))
     actions = (
-        latest(derive(bars, date="date(bar_time_utc)"), DAY_KEY, ARRIVAL_ORDER)
+        latest(midnight_bars(normalise(raw_bars, ACTION_NUMBERS)), DAY_KEY, ARRIVAL_ORDER)
         .selectExpr(*DAY_KEY, "stack(2, 'dividend', dividends, 'split', stock_splits) AS (action, amount)")
         .where("amount > 0")
     )

@@ -16,7 +16,13 @@ MAX_HOT_KEYS = 10_000
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work far exceeds its input size, which Spark would otherwise coalesce."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    uncoalesced = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(uncoalesced or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread_tickers(rows: DataFrame) -> DataFrame:
+    """Partition by ticker into `task_count` parts. Later windows and groupings by ticker reuse this shuffle."""
+    return rows.repartition(task_count(rows.sparkSession), "ticker")
 
 
 class HotKeys:

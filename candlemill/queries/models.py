@@ -107,11 +107,11 @@ def model_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.label_prices(datasets.spread_tickers(read_table(spark, data_dir, "prices")))
+    return datasets.label_prices(read_table(spark, data_dir, "prices"))
 
 
 def _store_with_inputs(spark: SparkSession, data_dir: str) -> Store:
     """A store of the prices in which, of all the features, just the model inputs have been built."""
     store = store_from(spark, data_dir, prices="prices")
-    store.features.replace(model_inputs(datasets.spread_tickers(store.prices.read())))
+    store.features.replace(model_inputs(store.prices.read()))
     return store

@@ -8,6 +8,7 @@ from candlemill.functions.formulas import derive
 from candlemill.operators import coverage, distributions, drawdowns, requests, selections, trends
 from candlemill.operators.bars import BAR_TIME_UTC
 from candlemill.operators.correlation import correlation_matrix
+from candlemill.operators.skew import spread_tickers
 from candlemill.plans import reports
 from candlemill.queries.stores import store_from
 from candlemill.schemas import DAY_KEY
@@ -45,7 +46,7 @@ def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close with the unclipped return, peak, drawdown, volume z-score and volatility of its day."""
-    return trends.enrich(read_table(spark, data_dir, "prices")).selectExpr(
+    return trends.enrich(spread_tickers(read_table(spark, data_dir, "prices"))).selectExpr(
         *DAY_KEY, "close", "return_1d", "roll_max", "drawdown", "volume_zscore", "rolling_vol_20d"
     )
 

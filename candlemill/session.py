@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot does not compile longer methods, and Spark's fallback is far faster than interpreting one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A daily run generates more classes than the default cache holds, and each eviction means warming up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams keep state per ticker or per bar, which must not be limited by the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -29,7 +29,9 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def write_and_reload(frame: DataFrame, folder: Folder) -> DataFrame:
-    frame.write.parquet(folder.path)
+    # Measured values hardly repeat, so trying a dictionary on them only costs time.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind == "double"}
+    frame.write.options(**plain).parquet(folder.path)
     return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlemill.operators import smoothing
+from candlemill.functions import smoothing
 from candlemill.operators.features import compute_features, conform_features
 from candlemill.plans.features import build_features, refresh_features
 from candlemill.queries.features import FAMILIES
@@ -36,9 +36,9 @@ def test_exponential_averages_stay_exact_over_many_chunks_and_a_collapse(spark):
     np.testing.assert_allclose(found.macd_signal / level, average(line, 9) / level, atol=1e-12, rtol=0)
 
 
-def test_spans_that_the_chunks_cannot_carry_are_refused(spark):
+def test_spans_that_the_chunks_cannot_carry_are_refused():
     with pytest.raises(ValueError, match="spans"):
-        smoothing.with_ema_gaps(spark.range(1), "id", "id", [200])
+        smoothing.gap_layers("move", "row_no", [200])
 
 
 def test_a_flat_series_has_exact_zeros_and_no_ratios_of_noise(spark):
