@@ -3,7 +3,7 @@
 A load is one ingest run or one vendor file: `load_id`, `loaded_at` and the range `start_date` to `end_date`.
 The bars of one load and ticker are a download. The steps are
 
-    daily_bars -> within_loads -> fill_calendar -> newest_prices
+    daily_bars -> within_loads -> fill_calendar -> settle
 
 Popular tickers are fetched by nearly every load and a bar may be sent any number of times. So the first and
 last steps reduce before they shuffle, and the window between them sees at most one row per download and day.
@@ -16,13 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from candlemill.functions.calendar import in_utc, is_business_day, is_midnight, midnight_text
-from candlemill.functions.formulas import derive, derive_once, finite, named
+from candlemill.functions.formulas import derive, derive_once, finite, listed, named
 from candlemill.functions.series import Series
 from candlemill.operators.constraints import MEETS_CONSTRAINTS
 from candlemill.operators.keyed import latest
 from candlemill.operators.runs import resolve_runs, valid_runs
 from candlemill.operators.skew import HotKeys
-from candlemill.schemas import BAR_NUMBERS, DAY_KEY, PRICE_COLUMNS, PRICES
+from candlemill.schemas import BAR_NUMBERS, DAY_KEY, PRICE_COLUMNS
 
 BAR_TIME_UTC = in_utc("bar_time", "utc_offset_minutes")
 
@@ -110,25 +110,26 @@ def fill_calendar(daily: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def newest_prices(candidates: DataFrame) -> DataFrame:
-    """Per ticker and date, the latest load's candidate among those that meet the price constraints."""
-    valid = candidates.where(MEETS_CONSTRAINTS)
-    return latest(valid, DAY_KEY, ["loaded_at", "load_id"]).selectExpr(*PRICES.names)
+def settle(candidates: DataFrame) -> DataFrame:
+    """Per ticker and date, the latest load's candidate that `is_valid`, and all that break the constraints."""
+    graded = derive(derive(candidates, is_valid=MEETS_CONSTRAINTS), _broken_load="if(is_valid, null, load_id)")
+    return latest(graded, [*DAY_KEY, "_broken_load"], ["loaded_at", "load_id"]).drop("_broken_load")
 
 
 def rejected_bars(raw_bars: DataFrame, runs: DataFrame) -> DataFrame:
     """Every raw bar that ingest cannot use, once and whole, with the first `reason` that applies."""
-    slot_key = ["run_id", "ticker", "bar_time_utc"]
-    bars = normalise(raw_bars.selectExpr("*", "struct(*) AS raw"))
+    same_bar = ["run_id", "ticker", "bar_time_utc"]
+    bars = derive_once(raw_bars, bar_time_utc=BAR_TIME_UTC)
     corrected = (
-        bars.groupBy(*slot_key)
-        .agg(*named(first_id="min(bar_id)", last_id="max(bar_id)"))
-        .where("first_id < last_id")
+        bars.groupBy(*same_bar).agg(*named(first_id="min(bar_id)", last_id="max(bar_id)")).where("first_id < last_id")
     )
     settings = resolve_runs(runs).select("run_id", "status", "start_date", "end_date")
 
-    checked = HotKeys(bars, ["run_id"]).join(latest(bars, ["bar_id"], ["run_id"]), settings, "bar_id", "left")
-    checked = HotKeys(bars, slot_key).join(checked, corrected, "bar_id", "left")
+    # Copies of a bar are told apart by the input partition they lie in, so that even they are spread.
+    checked = derive(bars, spread="xxhash64(bar_id, spark_partition_id())")
+    checked = HotKeys(raw_bars, ["run_id"]).join(checked, settings, "spread", "left")
+    checked = HotKeys(bars, same_bar).join(checked, corrected, "spread", "left")
+    as_received = derive(checked, raw=f"struct({listed(raw_bars.columns)})")
     reason = f"""CASE
         WHEN status IS NULL THEN 'unknown_run'
         WHEN status != 'ok' THEN 'invalid_run'
@@ -139,4 +140,5 @@ def rejected_bars(raw_bars: DataFrame, runs: DataFrame) -> DataFrame:
         WHEN bar_id < last_id THEN 'superseded'
         WHEN least(open, high, low, close) < 0 THEN 'negative_price'
     END"""
-    return adjust(checked).selectExpr("raw.*", f"{reason} AS reason").where("reason IS NOT NULL")
+    adjusted = adjust(derive(as_received, **{name: finite(name) for name in BAR_NUMBERS}))
+    return derive_once(adjusted, reason=reason).where("reason IS NOT NULL").select("raw.*", "reason").distinct()

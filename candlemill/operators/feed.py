@@ -10,8 +10,8 @@ from candlemill.functions.series import Series
 from candlemill.operators.bars import midnight_bars, normalise
 from candlemill.operators.keyed import latest
 from candlemill.operators.ordered import OrderedGroups
+from candlemill.operators.skew import HotKeys
 from candlemill.schemas import ACTION_NUMBERS, DAY_KEY
-from candlemill.storage.scratch import materialise
 
 ARRIVAL_ORDER = ("received_at", "bar_id")
 # 2**14 registers per sketch give a standard error of 0.8%.
@@ -23,18 +23,16 @@ def bar_revisions(raw_bars: DataFrame) -> DataFrame:
 
     A bar of a popular ticker is delivered again by every run, so its deliveries may not fit one task.
     """
-    deliveries = OrderedGroups(("ticker", "bar_time_utc"), ARRIVAL_ORDER)
-    bars = (
-        normalise(raw_bars.where("bar_time IS NOT NULL"))
-        .selectExpr(*deliveries.keys, *ARRIVAL_ORDER, "close", "adj_close", "volume")
-        .distinct()
-    )
+    key = ("ticker", "bar_time_utc")
+    bars = normalise(raw_bars.where("bar_time IS NOT NULL"))
+    deliveries = OrderedGroups.of(key, ARRIVAL_ORDER, split=bool(HotKeys(bars, key)))
+    distinct = bars.selectExpr(*key, *ARRIVAL_ORDER, "close", "adj_close", "volume").distinct()
     values = "struct(close, adj_close, volume)"
-    compared = deliveries.with_previous(deliveries.cut(bars), values, "previous")
-    versions = materialise(compared.where(f"previous IS DISTINCT FROM {values}").drop("previous"))
+    compared = deliveries.with_previous(deliveries.cut(distinct), values, "previous")
+    versions = deliveries.keep(compared, f"previous IS DISTINCT FROM {values}")
     numbered = deliveries.running_totals(versions, version_no="1")
     return deliveries.with_next(numbered, "received_at", "valid_to").selectExpr(
-        *deliveries.keys,
+        *key,
         "version_no",
         "bar_id",
         "close",

@@ -15,11 +15,8 @@ FULL_WINDOW = "full"
 # The trailing windows of a report, in days, unless its request names others.
 DEFAULT_WINDOWS = {"1m": 30, "3m": 90, "1y": 365}
 
-# Every request for a ticker yields that ticker's history, so a few of them already fill a slot.
-REQUESTS_PER_SLOT = 16
-
-# One ticker within one request's selection. Naming `slot` lets windows reuse the selection's partitioning.
-SELECTED_TICKER = Series(("ticker", "slot", "request_id"))
+# Every request for a ticker yields its history, and a popular ticker's may be many times the usual length.
+POPULARITY_SENSITIVITY = 32
 
 _WINDOW_PIECE = r"\A\s*([^:\s][^:]*?)\s*:\s*([+-]?[0-9]{1,5})\s*\z"
 
@@ -33,28 +30,31 @@ _DEFAULTS = listed(_window(repr(label), days) for label, days in DEFAULT_WINDOWS
 
 
 class Selector:
-    """Joins requests to the prices they select, spreading the requests for a popular ticker over many tasks."""
+    """Joins requests to the prices they select, spreading the requests for a popular ticker over many tasks.
+
+    `series` is one ticker within one request's selection. Windows and groupings by it need no further shuffle.
+    """
 
     def __init__(self, requests: DataFrame, prices: DataFrame, default_ticker: str = DEFAULT_TICKER):
         self.requests = requests
         self._prices = prices.selectExpr(*DAY_KEY, *BAR_NUMBERS)
         self._default_ticker = default_ticker
-        self._popular = HotKeys(self._per_ticker(requests), ["ticker"], REQUESTS_PER_SLOT)
+        self._popular = HotKeys(self._per_ticker(requests), ["ticker"], sensitivity=POPULARITY_SENSITIVITY)
+        self.series = Series(("request_id", *self._popular.join_keys))
 
     def rows(self, per_request: DataFrame | None = None) -> DataFrame:
-        """One row per request and matching price row, partitioned for `SELECTED_TICKER`.
+        """One row per request and matching price row.
 
         The columns of `per_request` are attached before the rows multiply, so that no request's selection
         has to be brought together for a join.
         """
         requests = self.requests if per_request is None else self.requests.join(per_request, "request_id")
-        tasks = task_count(requests.sparkSession)
         wanted, prices = (
-            side.repartition(tasks, "ticker", "slot")
+            side.repartition(task_count(requests.sparkSession), *self._popular.join_keys)
             for side in self._popular.salt(self._per_ticker(requests), self._prices, spread_by="request_id")
         )
         in_range = "date BETWEEN coalesce(start_date, date) AND coalesce(end_date, date)"
-        return wanted.hint("merge").join(prices, ["ticker", "slot"]).where(in_range)
+        return wanted.hint("merge").join(prices, self._popular.join_keys).where(in_range)
 
     def _per_ticker(self, requests: DataFrame) -> DataFrame:
         default = F.array(F.lit(self._default_ticker))

@@ -41,10 +41,11 @@ def feature_target_correlation(prices: DataFrame) -> DataFrame:
 
     The features are unpivoted straight into a partial aggregate, so each task passes on only 51 rows.
     """
+    numbered = listed(f"{number}, double({name})" for number, name in enumerate(FEATURE_NAMES))
     values = (
         compute_features(prices, [*FEATURE_NAMES, "close", "next_close"])
-        .selectExpr(_NEXT_RETURN, f"array({listed(f'double({name})' for name in FEATURE_NAMES)}) AS values")
-        .selectExpr("next_return", "posexplode(values) AS (feature_no, value)")
+        .selectExpr(*FEATURE_NAMES, _NEXT_RETURN)
+        .selectExpr("next_return", f"stack({len(FEATURE_NAMES)}, {numbered}) AS (feature_no, value)")
     )
     x, y = "if(next_return IS NULL, null, value)", "if(value IS NULL, null, next_return)"
     pearson = f"try_divide(covar_pop(value, next_return), stddev_pop({x}) * stddev_pop({y}))"

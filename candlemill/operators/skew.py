@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import named
 
-ROWS_PER_SLOT = 250_000
-# Bounds the broadcast. A key outside the heaviest 10,000 holds under 0.01% of the rows and needs no salt.
-MAX_HOT_KEYS = 10_000
+# Fewer rows than this are not worth splitting, whatever their share.
+MIN_HOT_ROWS = 2_000
+# A hot key is cut finer than a task's share, because slots land in tasks by hash and some will share one.
+SLOTS_PER_SHARE = 4
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work far exceeds its input size, which Spark would otherwise coalesce."""
-    uncoalesced = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(uncoalesced or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def spread_tickers(rows: DataFrame) -> DataFrame:
@@ -26,25 +28,42 @@ def spread_tickers(rows: DataFrame) -> DataFrame:
 
 
 class HotKeys:
-    """The keys of `rows` that are too heavy for one task, each with the number of slots to spread it over.
+    """The keys that hold more than one task's share of `rows`, each with a number of slots to spread it over.
 
-    Creating it runs one counting job over the key columns. The counts only steer where rows are joined; the
-    result of a join is the same whatever they are.
+    There are fewer such keys than tasks, so they can be collected and broadcast. Finding them reads the key
+    columns twice, and any cheap table in which the keys are about as frequent will do, including a summary
+    whose rows each stand for `size` rows. They only steer where work is done and never change a result.
+
+    For a join that multiplies rows, a `sensitivity` of n makes keys hot at an nth of the share.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_slot: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: str = "1", sensitivity: int = 1):
+        spark = rows.sparkSession
         self.keys = list(keys)
-        slots = f"least(ceil(count(*) / {rows_per_slot or ROWS_PER_SLOT}), {4 * task_count(rows.sparkSession)})"
-        heavy = rows.groupBy(*keys).agg(*named(_slots=slots)).where("_slots > 1")
-        self._slots = heavy.orderBy(F.desc("_slots")).limit(MAX_HOT_KEYS).toArrow()
-        self._schema = heavy.schema
+        self._slots = None
+        total = rows.selectExpr(f"sum({size})").first()[0] or 0
+        share = max(total / task_count(spark), MIN_HOT_ROWS) / sensitivity
+        if total > share:
+            heavy = rows.groupBy(*keys).agg(*named(_size=f"sum({size})")).where(f"_size > {share}D")
+            slots = heavy.selectExpr(*keys, f"ceil({SLOTS_PER_SHARE} * _size / {share}D) AS _slots")
+            if (found := slots.toArrow()).num_rows > 0:
+                self._slots = F.broadcast(spark.createDataFrame(found, slots.schema))
+
+    def __bool__(self) -> bool:
+        return self._slots is not None
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which the results of `salt` are joined."""
+        return [*self.keys, "slot"] if self else self.keys
 
     def salt(self, facts: DataFrame, lookup: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
-        """Add `slot` to both sides of a join: a fact goes to one slot of its key, a lookup row to all."""
-        slots = F.broadcast(facts.sparkSession.createDataFrame(self._slots, self._schema))
+        """Send each fact to one `slot` of its key, by the hash of `spread_by`, and each lookup row to all."""
+        if not self:
+            return facts, lookup
 
         def with_slot(side: DataFrame, slot: str) -> DataFrame:
-            return side.join(slots, self.keys, "left").selectExpr(*side.columns, f"{slot} AS slot")
+            return side.join(self._slots, self.keys, "left").selectExpr(*side.columns, f"{slot} AS slot")
 
         return (
             with_slot(facts, f"pmod(xxhash64({spread_by}), coalesce(_slots, 1L))"),
@@ -52,11 +71,9 @@ class HotKeys:
         )
 
     def join(self, facts: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """An inner or left join in which the facts of a hot key are dealt out by the hash of `spread_by`."""
-        if self._slots.num_rows == 0:
-            return facts.join(lookup, self.keys, how)
+        """An inner or left join on the keys in which no task gets all facts of a hot one."""
         facts, lookup = self.salt(facts, lookup, spread_by)
-        return facts.join(lookup, [*self.keys, "slot"], how).drop("slot")
+        return facts.join(lookup, self.join_keys, how).drop("slot")
 
 
 def salted_join(

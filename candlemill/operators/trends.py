@@ -56,13 +56,14 @@ def panels(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = PANELS
         .agg(*named(**{name: f"sort_array(collect_list(if({name} > 0, ticker, null)))" for name in columns}))
     )
     lines = rows.groupBy(*keys, "date").agg(
-        *named(line=f"map_from_entries(collect_list(struct(ticker, struct({listed(columns)}))))")
+        *named(line=f"sort_array(collect_list(struct(ticker, {listed(columns)})))")
     )
 
     def panel(name: str) -> str:
         # Zipping maps matches their keys by hash, where looking up each ticker would scan the whole line.
-        aligned = f"map_zip_with(map_from_arrays({name}, {name}), line, (key, same, row) -> row.{name})"
-        return f"'{name}', {name}, slice(map_values({aligned}), 1, size({name}))"
+        maps = f"map_from_arrays({name}, {name}), map_from_arrays(line.ticker, line.{name})"
+        aligned = f"slice(map_values(map_zip_with({maps}, (key, same, cell) -> cell)), 1, size({name}))"
+        return f"'{name}', {name}, if(line.ticker = {name}, line.{name}, {aligned})"
 
     stacked = f"stack({len(columns)}, {listed(map(panel, columns))}) AS (panel, tickers, cells)"
     return (

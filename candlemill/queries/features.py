@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators import features, screening
 from candlemill.plans import features as feature_jobs
 from candlemill.plans.ingest import ingest_prices
-from candlemill.plans.migrations import migrate
 from candlemill.queries.stores import store_from
 from candlemill.schemas import DAY_KEY
 from candlemill.sources.tables import read_table, read_tables
@@ -40,7 +39,6 @@ REFRESH_SAMPLE = ("return_1d", "sma_20", "ema_20", "rsi_14", "drawdown", "price_
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old feature table after all 51 features of every price row have been upserted into it."""
     store = store_from(spark, data_dir, prices="prices", features="legacy_features")
-    migrate(store)
     feature_jobs.build_features(store)
     return store.features.read()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import forecasts, metrics
 from candlemill.operators.forecasts import MODEL_TICKER
+from candlemill.operators.skew import HotKeys
 from candlemill.plans.reports import forecast_metrics_report
 from candlemill.queries.stores import store_from
 from candlemill.sources.tables import read_table, read_tables
@@ -37,12 +38,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance, accuracy, precision, recall, F1 and ROC AUC per direction model, ticker and split."""
-    return metrics.classification_metrics(_directions(spark, data_dir), [*MODEL_TICKER, "split"])
+    keys = [*MODEL_TICKER, "split"]
+    return metrics.classification_metrics(_directions(spark, data_dir), keys, _has_hot_model(spark, data_dir))
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of each direction model and ticker on its test forecasts."""
-    return metrics.roc_points(_directions(spark, data_dir).where("split = 'test'"), MODEL_TICKER)
+    held_out = _directions(spark, data_dir).where("split = 'test'")
+    return metrics.roc_points(held_out, MODEL_TICKER, _has_hot_model(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +64,8 @@ def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _directions(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.direction_outcomes(*read_tables(spark, data_dir, "forecasts", "prices"))
+
+
+def _has_hot_model(spark: SparkSession, data_dir: str) -> bool:
+    """Whether one model has logged more probabilities for one ticker than a task should rank."""
+    return bool(HotKeys(read_table(spark, data_dir, "forecasts").where("up_probability IS NOT NULL"), MODEL_TICKER))

@@ -85,7 +85,7 @@ def train_then_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear and logistic models, load them again and score the latest days."""
     store = _store_with_inputs(spark, data_dir)
     for recipe in (training.LINEAR, training.LOGISTIC):
-        training.train(store, recipe)
+        training.retrain(store, recipe)
     return prediction.predict_from_store(store)
 
 

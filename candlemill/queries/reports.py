@@ -15,6 +15,8 @@ from candlemill.schemas import DAY_KEY
 from candlemill.sources.tables import read_table, read_tables
 from candlemill.storage.scratch import materialise
 
+_WINDOW = ["window_label"]
+
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report of every request, and return a summary of each of its windows."""
@@ -53,37 +55,33 @@ def enriched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers' daily returns in 50 bins, for the full history and each default window."""
-    return distributions.histogram(_market_returns(spark, data_dir), ["window_label"])
+    prices = read_table(spark, data_dir, "prices")
+    returns = requests.cut_default_windows(materialise(trends.daily_returns(prices)), prices)
+    return distributions.histogram(returns, materialise(distributions.return_extents(returns, _WINDOW)), _WINDOW)
 
 
 def return_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers' daily returns against normal quantiles, for the full history and each default window."""
-    return distributions.qq_points(_market_returns(spark, data_dir), ["window_label"])
+    prices = read_table(spark, data_dir, "prices")
+    returns = requests.cut_default_windows(trends.daily_returns(prices), prices)
+    return distributions.qq_points(returns, _WINDOW, split=True)
 
 
 def top_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's five deepest drawdowns, for the full history and each default window."""
     prices = read_table(spark, data_dir, "prices")
-    return drawdowns.top_drawdowns(requests.cut_default_windows(trends.enrich(prices), prices), ["window_label"])
+    return drawdowns.top_drawdowns(requests.cut_default_windows(trends.enrich(prices), prices), _WINDOW)
 
 
 def trend_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's close, return, volume z-score and volatility as date-by-ticker tables."""
-    series = selections.selection_series(_selector(spark, data_dir)).drop("drawdown")
-    return trends.panels(materialise(series), ["request_id"])
+    selector = requests.Selector(*read_tables(spark, data_dir, "report_requests", "prices"))
+    return trends.panels(materialise(selections.selection_series(selector).drop("drawdown")), ["request_id"])
 
 
 def return_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations of daily returns among each request's tickers, in each of its windows."""
-    selector = _selector(spark, data_dir)
+    asked, prices = read_tables(spark, data_dir, "report_requests", "prices")
+    selector = requests.Selector(asked.where("size(tickers) > 1"), prices)
     series = selections.window_series(selector, selections.selection_coverage(selector))
     return correlation_matrix(series.where("return_1d IS NOT NULL"), selections.REQUEST_WINDOW)
-
-
-def _selector(spark: SparkSession, data_dir: str) -> requests.Selector:
-    return requests.Selector(*read_tables(spark, data_dir, "report_requests", "prices"))
-
-
-def _market_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices = read_table(spark, data_dir, "prices")
-    return requests.cut_default_windows(materialise(trends.daily_returns(prices)), prices)

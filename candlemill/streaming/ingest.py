@@ -7,16 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.formulas import derive, named
 from candlemill.operators import bars
-from candlemill.operators.constraints import MEETS_CONSTRAINTS
-from candlemill.operators.keyed import latest
 from candlemill.operators.skew import HotKeys, salted_join
 from candlemill.plans.concurrent import together
-from candlemill.plans.ingest import broken_candidates
+from candlemill.plans.ingest import broken_rows
 from candlemill.schemas import BAR_NUMBERS, DATE, DAY_KEY, LONG, PRICES, TICKER_DAY, TIME, doubles, struct
 from candlemill.storage.scratch import materialise
 from candlemill.storage.store import Store
 from candlemill.streaming.runner import start
 
+_SOURCE = "stream"
 _LOGGED_BARS = struct(
     TICKER_DAY, doubles(*BAR_NUMBERS), load_id=LONG, loaded_at=TIME, end_date=DATE, sequence_no=LONG
 )
@@ -41,19 +40,19 @@ def stream_ingest_prices(
 
     def apply_batch(delivered: DataFrame, _: int) -> None:
         usable = bars.within_loads(bars.daily_bars(delivered), loads, HotKeys(delivered, ["load_id"]))
-        candidates = materialise(_affected_candidates(log.upsert(usable), log.read()))
+        stretches = log.upsert(usable).groupBy("ticker").agg(*named(first_date="min(date)", last_date="max(end_date)"))
+        settled = materialise(bars.settle(_candidates_within(log.read(), stretches)))
         together(
             store.spark,
-            lambda: _update_prices(store, candidates, baseline),
-            lambda: _update_rejected(store, candidates),
+            lambda: _update_prices(store, settled, baseline),
+            lambda: _update_rejected(store, settled, stretches),
         )
 
     return start(store, "ingest_prices", bars.run_bars(raw_bars), apply_batch, every)
 
 
-def _affected_candidates(new_bars: DataFrame, logged_bars: DataFrame) -> DataFrame:
-    """What all downloads offer for the stretch of days that the new bars of each ticker can reach."""
-    stretches = new_bars.groupBy("ticker").agg(*named(first_date="min(date)", last_date="max(end_date)"))
+def _candidates_within(logged_bars: DataFrame, stretches: DataFrame) -> DataFrame:
+    """What all downloads offer for each ticker's stretch of days."""
     reaching = salted_join(logged_bars, stretches, ["ticker"], spread_by="load_id, date").where(
         "date <= last_date AND end_date >= first_date"
     )
@@ -62,19 +61,18 @@ def _affected_candidates(new_bars: DataFrame, logged_bars: DataFrame) -> DataFra
     return bars.fill_calendar(daily, "first_date").where("date >= first_date").drop("first_date")
 
 
-def _update_prices(store: Store, candidates: DataFrame, baseline: DataFrame) -> None:
-    graded = candidates.selectExpr("*", f"{MEETS_CONSTRAINTS} AS is_valid")
-    best = materialise(latest(graded, DAY_KEY, ["is_valid", "loaded_at", "load_id"]))
-    spoiled = best.where("NOT is_valid").select(*DAY_KEY)
-    restored = baseline.join(spoiled, list(DAY_KEY), "left_semi")
+def _update_prices(store: Store, settled: DataFrame, baseline: DataFrame) -> None:
+    valid = settled.where("is_valid").selectExpr(*PRICES.names)
+    spoiled = settled.where("NOT is_valid").select(*DAY_KEY).distinct().join(valid, list(DAY_KEY), "left_anti")
+    fallbacks = materialise(spoiled.join(baseline, list(DAY_KEY), "left"))
     store.prices.upsert(
-        best.where("is_valid").selectExpr(*PRICES.names).unionByName(restored),
-        delete=spoiled.join(restored, list(DAY_KEY), "left_anti"),
+        valid.unionByName(fallbacks.where("close IS NOT NULL")), delete=fallbacks.where("close IS NULL")
     )
 
 
-def _update_rejected(store: Store, candidates: DataFrame) -> None:
-    """Set aside the broken candidates, and release those that a correction has mended."""
-    table = store.rejected_prices
-    valid = candidates.where(MEETS_CONSTRAINTS).selectExpr("'run' AS source", "load_id", *DAY_KEY)
-    table.upsert(broken_candidates(candidates, "run"), delete=valid.join(table.read(), table.key, "left_semi"))
+def _update_rejected(store: Store, settled: DataFrame, stretches: DataFrame) -> None:
+    """Set aside the broken candidates, and release those of the stretches that a correction has mended."""
+    table, broken = store.rejected_prices, broken_rows(settled, _SOURCE)
+    held = salted_join(table.read().where(f"source = '{_SOURCE}'"), stretches, ["ticker"], spread_by="load_id")
+    mended = held.where("date BETWEEN first_date AND last_date").join(broken, table.key, "left_anti")
+    table.upsert(broken, delete=mended)

@@ -54,8 +54,8 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def split_everything(spark, monkeypatch):
-    """Make small data take the paths of large data: no broadcasts, no coalescing, and most keys hot."""
-    monkeypatch.setattr(skew, "ROWS_PER_SLOT", 3)
+    """Make small data take the paths of large data: no broadcasts, no coalescing, and no key too small to be hot."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield
