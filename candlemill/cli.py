@@ -6,12 +6,14 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.datasets import LATEST_ROWS
 from candlemill.plans import daily, download, features, ingest, migrations, prediction, reports, training
 from candlemill.session import open_session
+from candlemill.sources.exports import read_export
 from candlemill.sources.inbox import Inbox
 from candlemill.sources.settings import Settings
 from candlemill.sources.tables import INPUT_SCHEMAS, restrict
@@ -32,6 +34,9 @@ STREAMS = (
 OPTIONS = {
     "kind": {"choices": [*training.RECIPES, "tuned_logistic", "pooled"]},
     "job": {"choices": STREAMS},
+    "export": {"help": "file or folder of the export"},
+    "--format": {"choices": ("csv", "json", "orc", "parquet"), "default": "csv"},
+    "--ticker": {"help": "the ticker of an export that has no column for it"},
     "--settings": {"type": Settings.load, "help": "JSON settings file; stands in for --runs and --requests"},
     "--runs": {"help": "Parquet table of ingest runs"},
     "--requests": {"help": "Parquet table of report requests"},
@@ -86,6 +91,12 @@ def run_ingest_files(store: Store, options: Options) -> DataFrame:
     return store.skipped_files.read()
 
 
+def run_ingest_export(store: Store, options: Options) -> None:
+    """Load a vendor's bulk export into the price table."""
+    export = read_export(store.spark, options.export, options.format, options.ticker)
+    ingest.ingest_export(store, export, _required(options, "start"), _required(options, "end"))
+
+
 def run_features(store: Store, options: Options) -> None:
     """Compute and store the 51 features."""
     features.build_features(store, options.tickers)
@@ -166,6 +177,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "download": (run_download, (*_RUNS, *_VENDOR)),
     "ingest": (run_ingest, (*_RUNS, "--raw-bars")),
     "ingest-files": (run_ingest_files, ("--inbox",)),
+    "ingest-export": (run_ingest_export, ("export", "--format", "--ticker", "--start", "--end")),
     "features": (run_features, ("--tickers",)),
     "refresh": (run_refresh, ()),
     "query": (run_query, ("--tickers", "--start", "--end")),
@@ -206,7 +218,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(truncate=False)
 
 
-def _required(options: Options, name: str) -> str:
+def _required(options: Options, name: str) -> Any:
     if getattr(options, name) is None:
         raise SystemExit(f"candlemill: this command needs --{name.replace('_', '-')}")
     return getattr(options, name)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from candlemill.functions.formulas import listed
 
-MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY = range(5)
+MONDAY, THURSDAY, FRIDAY = 0, 3, 4
 
 NOW_UTC = "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')"
 

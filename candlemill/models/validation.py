@@ -67,8 +67,9 @@ def compare_penalties(dataset: DataFrame, grid: Sequence[float] = PENALTY_GRID)
         size = f"size(filter(is_train, flag -> flag = {in_split}))"
         return f"aggregate({rows}, 0D, (total, row) -> total + {loss}) / {size}"
 
+    packed = pack_dataset(dataset.where("trainable"))
     fits = map_tickers(
-        pack_dataset(dataset.where("trainable")).selectExpr("*", f"explode(array({listed(f'{c}D' for c in grid)})) AS c"),
+        packed.selectExpr("*", f"explode(array({listed(f'{c}D' for c in grid)})) AS c"),
         lambda tickers: [fit_logistic_ticker(ticker, ticker["c"]) for ticker in tickers],
         ["inputs", "targets", "is_train", "class_weights", "c"],
         struct(COEFFICIENTS, outputs=DOUBLES),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from candlemill.functions import smoothing
-from candlemill.functions.formulas import INFINITY, Layer, finite, growth, select_layered
+from candlemill.functions.formulas import INFINITY, Layer, derive, finite, growth, select_layered
 from candlemill.functions.series import TICKER
 from candlemill.operators.keyed import conform
 from candlemill.operators.skew import spread_tickers
@@ -54,7 +54,7 @@ def model_inputs(prices: DataFrame) -> DataFrame:
 
 def conform_features(features: DataFrame) -> DataFrame:
     """Bring feature rows of any earlier schema to the current one. Nothing is recomputed."""
-    return select_layered(conform(features, FEATURES), [_finite({name: name for name in _REAL_FEATURES})], FEATURES.names)
+    return derive(conform(features, FEATURES), **{name: finite(name) for name in _REAL_FEATURES})
 
 
 def winsorizing(columns: Sequence[str]) -> list[Layer]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ FULL_WINDOW = "full"
 DEFAULT_WINDOWS = {"1m": 30, "3m": 90, "1y": 365}
 
 # Every request for a ticker yields its history, and a popular ticker's may be many times the usual length.
-POPULARITY_SENSITIVITY = 32
+POPULARITY_SENSITIVITY = 8
 
 _WINDOW_PIECE = r"\A\s*([^:\s][^:]*?)\s*:\s*([+-]?[0-9]{1,5})\s*\z"
 
@@ -32,29 +34,36 @@ _DEFAULTS = listed(_window(repr(label), days) for label, days in DEFAULT_WINDOWS
 class Selector:
     """Joins requests to the prices they select, spreading the requests for a popular ticker over many tasks.
 
+    Tickers that nobody asks for are dropped first, before any shuffle if the requests are few.
     `series` is one ticker within one request's selection. Windows and groupings by it need no further shuffle.
     """
 
     def __init__(self, requests: DataFrame, prices: DataFrame, default_ticker: str = DEFAULT_TICKER):
         self.requests = requests
-        self._prices = prices.selectExpr(*DAY_KEY, *BAR_NUMBERS)
         self._default_ticker = default_ticker
-        self._popular = HotKeys(self._per_ticker(requests), ["ticker"], sensitivity=POPULARITY_SENSITIVITY)
-        self.series = Series(("request_id", *self._popular.join_keys))
-
-    def rows(self, per_request: DataFrame | None = None) -> DataFrame:
+        asked_for = self._per_ticker(requests).select("ticker")
+        self._prices = prices.selectExpr(*DAY_KEY, *BAR_NUMBERS).join(asked_for.distinct(), "ticker", "left_semi")
+        self._popular = HotKeys(asked_for, ["ticker"], sensitivity=POPULARITY_SENSITIVITY)
+        self.series = Series((*self._popular.join_keys, "request_id"))
+
+    def rows(
+        self, per_request: DataFrame | None = None, prepare: Callable[[DataFrame, Series], DataFrame] | None = None
+    ) -> DataFrame:
         """One row per request and matching price row.
 
-        The columns of `per_request` are attached before the rows multiply, so that no request's selection
-        has to be brought together for a join.
+        Both options act before the rows multiply. The columns of `per_request` are attached to the requests,
+        so that no selection has to be brought together for a join. `prepare` adds columns to the histories,
+        so that they are computed once for the many requests that share them.
         """
         requests = self.requests if per_request is None else self.requests.join(per_request, "request_id")
+        on = self._popular.join_keys
         wanted, prices = (
-            side.repartition(task_count(requests.sparkSession), *self._popular.join_keys)
+            side.repartition(task_count(requests.sparkSession), *on)
             for side in self._popular.salt(self._per_ticker(requests), self._prices, spread_by="request_id")
         )
+        histories = prices if prepare is None else prepare(prices, Series(on))
         in_range = "date BETWEEN coalesce(start_date, date) AND coalesce(end_date, date)"
-        return wanted.hint("merge").join(prices, self._popular.join_keys).where(in_range)
+        return wanted.hint("merge").join(histories, on).where(in_range)
 
     def _per_ticker(self, requests: DataFrame) -> DataFrame:
         default = F.array(F.lit(self._default_ticker))

@@ -8,6 +8,7 @@ from candlemill.functions.formulas import derive, growth, listed, named, sample_
 from candlemill.functions.series import TICKER
 from candlemill.operators.features import compute_features
 from candlemill.schemas import DAY_KEY, FEATURE_NAMES
+from candlemill.storage.scratch import materialise
 
 # A signal's condition holds where its excess is above the margin, which keeps rounding noise from firing it.
 SIGNAL_MARGIN = 1e-6
@@ -41,11 +42,10 @@ def feature_target_correlation(prices: DataFrame) -> DataFrame:
 
     The features are unpivoted straight into a partial aggregate, so each task passes on only 51 rows.
     """
-    numbered = listed(f"{number}, double({name})" for number, name in enumerate(FEATURE_NAMES))
     values = (
         compute_features(prices, [*FEATURE_NAMES, "close", "next_close"])
-        .selectExpr(*FEATURE_NAMES, _NEXT_RETURN)
-        .selectExpr("next_return", f"stack({len(FEATURE_NAMES)}, {numbered}) AS (feature_no, value)")
+        .selectExpr(_NEXT_RETURN, f"array({listed(FEATURE_NAMES)}) AS values")
+        .selectExpr("next_return", "posexplode_outer(values) AS (feature_no, value)")
     )
     x, y = "if(next_return IS NULL, null, value)", "if(value IS NULL, null, next_return)"
     pearson = f"try_divide(covar_pop(value, next_return), stddev_pop({x}) * stddev_pop({y}))"
@@ -57,8 +57,5 @@ def feature_target_correlation(prices: DataFrame) -> DataFrame:
         "n_pairs": f"count({x})",
         "correlation": f"if(min({x}) < max({x}) AND min({y}) < max({y}), {pearson}, null)",
     }
-    return (
-        values.groupBy("feature_no")
-        .agg(*named(**profile))
-        .selectExpr(f"array({listed(map(repr, FEATURE_NAMES))})[feature_no] AS feature_name", *profile)
-    )
+    profiles = materialise(values.groupBy("feature_no").agg(*named(**profile)))
+    return profiles.selectExpr(f"array({listed(map(repr, FEATURE_NAMES))})[feature_no] AS feature_name", *profile)

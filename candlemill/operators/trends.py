@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.formulas import derive, growth, listed, named
+from candlemill.functions.formulas import derive, derive_once, growth, listed, named
 from candlemill.functions.series import TICKER, Series
 from candlemill.operators.skew import HotKeys
 from candlemill.schemas import DAY_KEY
@@ -36,6 +36,19 @@ def enrich(prices: DataFrame, series: Series = TICKER) -> DataFrame:
     )
 
 
+def restart(enriched: DataFrame, series: Series) -> DataFrame:
+    """What `enrich` gives on each series alone, for series that are stretches of enriched histories.
+
+    A value stands if all rows behind it lie within the stretch, so only the peak has to be found again.
+    """
+    rows_needed = {"return_1d": 2, "volume_zscore": NORM_ROWS, "rolling_vol_20d": NORM_ROWS + 1}
+    return derive(
+        derive(enriched, row_no=series.position(), roll_max=series.running("max", "close")),
+        drawdown=growth("close", "roll_max"),
+        **{name: f"if(row_no >= {rows}, {name}, null)" for name, rows in rows_needed.items()},
+    ).drop("row_no", "mean_volume", "std_volume")
+
+
 def daily_returns(prices: DataFrame) -> DataFrame:
     """The unclipped `return_1d` of every row that has one."""
     returns = prices.selectExpr(*DAY_KEY, f"{TICKER.change('close')} AS return_1d")
@@ -49,27 +62,30 @@ def panels(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = PANELS
     every group has its own tickers, so a row is as wide as the ticker list that defined its group. The dates
     of a large group are spread over tasks. Reads `rows` repeatedly.
     """
+    entry = f"struct(ticker, {listed(columns)})"
     headers = (
         rows.groupBy(*keys, "ticker")
-        .agg(*named(**{name: f"count({name})" for name in columns}))
+        .agg(*named(**{name: f"count({name}) > 0" for name in columns}))
         .groupBy(*keys)
-        .agg(*named(**{name: f"sort_array(collect_list(if({name} > 0, ticker, null)))" for name in columns}))
+        .agg(*named(header=f"sort_array(collect_list({entry}))"))
     )
-    lines = rows.groupBy(*keys, "date").agg(
-        *named(line=f"sort_array(collect_list(struct(ticker, {listed(columns)})))")
+    lines = rows.groupBy(*keys, "date").agg(*named(line=f"collect_list({entry})"))
+    blank = f"struct(absent AS ticker, {listed(f'double(null) AS {name}' for name in columns)})"
+    blanks = f"transform(array_except(header.ticker, line.ticker), absent -> {blank})"
+    aligned = derive_once(
+        HotKeys(rows, keys).join(lines, headers, spread_by="date"),
+        padded=f"sort_array(if(size(line) = size(header), line, concat(line, {blanks})))",
     )
 
     def panel(name: str) -> str:
-        # Zipping maps matches their keys by hash, where looking up each ticker would scan the whole line.
-        maps = f"map_from_arrays({name}, {name}), map_from_arrays(line.ticker, line.{name})"
-        aligned = f"slice(map_values(map_zip_with({maps}, (key, same, cell) -> cell)), 1, size({name}))"
-        return f"'{name}', {name}, if(line.ticker = {name}, line.{name}, {aligned})"
+        def shown(values: str) -> str:
+            return f"if(array_min(header.{name}), {values}, filter({values}, (value, place) -> header[place].{name}))"
+
+        return f"'{name}', {shown('header.ticker')}, {shown(f'padded.{name}')}"
 
     stacked = f"stack({len(columns)}, {listed(map(panel, columns))}) AS (panel, tickers, cells)"
     return (
-        HotKeys(rows, keys)
-        .join(lines, headers, spread_by="date")
-        .selectExpr(*keys, "date", stacked)
+        aligned.selectExpr(*keys, "date", stacked)
         .where("array_max(cells) IS NOT NULL")
         .selectExpr(*keys, "panel", "date", "tickers", "cells")
     )

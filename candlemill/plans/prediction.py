@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from candlemill.models.fitting import predict_nonlinear
 from candlemill.operators import scoring
 from candlemill.operators.datasets import LATEST_ROWS, latest_rows
-from candlemill.storage.scratch import materialise
+from candlemill.storage.scratch import materialise, tidying_up
 from candlemill.storage.store import Store
 from candlemill.storage.table import Table
 
@@ -27,6 +27,7 @@ def load_models(table: Table) -> DataFrame:
     return models
 
 
+@tidying_up()
 def predict_latest(store: Store, features: DataFrame, models: DataFrame, rows: int = LATEST_ROWS) -> DataFrame:
     """Predict the next close and direction for each ticker's latest rows with its linear and logistic model.
 

@@ -95,6 +95,12 @@ def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.predict_latest(Store.scratch(spark), model_inputs(prices), models)
 
 
+def unscored_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that get no prediction, with what is missing or wrong for each."""
+    prices, models = read_tables(spark, data_dir, "prices", "stored_models")
+    return scoring.unscored_tickers(prices, scoring.model_pairs(models))
+
+
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past day scored with the models that had been saved by then."""
     prices, models = read_tables(spark, data_dir, "prices", "stored_models")

@@ -81,6 +81,16 @@ SELECT model_id, ticker, kind, is_current, status, coalesce(names, '') AS ticker
 FROM checked LEFT JOIN needed USING (ticker)
 """
 
+UNSCORED_TICKERS = f"""
+WITH newest AS (SELECT * FROM ({_CHECKED_MODELS}) WHERE is_current AND kind IN ('linear', 'logistic'))
+SELECT ticker, ticker IN (SELECT ticker FROM prices) AS has_features,
+       coalesce(a.status, 'missing') AS linear_status, coalesce(b.status, 'missing') AS logistic_status
+FROM (SELECT ticker FROM prices UNION SELECT ticker FROM newest)
+LEFT JOIN (FROM newest WHERE kind = 'linear') a USING (ticker)
+LEFT JOIN (FROM newest WHERE kind = 'logistic') b USING (ticker)
+WHERE NOT (has_features AND linear_status = 'ok' AND logistic_status = 'ok')
+"""
+
 _SCORE = f"""
 CASE WHEN status = 'ok' THEN list_reduce([model.intercept] || [
     model.weights[i] * ([{_INPUTS}][list_position({list(MODEL_INPUTS)}, feature_columns[i])] - model.means[i])

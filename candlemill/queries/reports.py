@@ -8,6 +8,7 @@ from candlemill.functions.formulas import derive
 from candlemill.operators import coverage, distributions, drawdowns, requests, selections, trends
 from candlemill.operators.bars import BAR_TIME_UTC
 from candlemill.operators.correlation import correlation_matrix
+from candlemill.operators.selections import REQUEST_WINDOW
 from candlemill.operators.skew import spread_tickers
 from candlemill.plans import reports
 from candlemill.queries.stores import store_from
@@ -57,7 +58,7 @@ def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers' daily returns in 50 bins, for the full history and each default window."""
     prices = read_table(spark, data_dir, "prices")
     returns = requests.cut_default_windows(materialise(trends.daily_returns(prices)), prices)
-    return distributions.histogram(returns, materialise(distributions.return_extents(returns, _WINDOW)), _WINDOW)
+    return distributions.histogram(returns, distributions.return_extents(returns, _WINDOW), _WINDOW)
 
 
 def return_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +76,33 @@ def top_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's close, return, volume z-score and volatility as date-by-ticker tables."""
-    selector = requests.Selector(*read_tables(spark, data_dir, "report_requests", "prices"))
-    return trends.panels(materialise(selections.selection_series(selector).drop("drawdown")), ["request_id"])
+    series = selections.selection_series(_selector(spark, data_dir))
+    return trends.panels(materialise(series.drop("drawdown")), ["request_id"])
 
 
 def return_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations of daily returns among each request's tickers, in each of its windows."""
     asked, prices = read_tables(spark, data_dir, "report_requests", "prices")
-    selector = requests.Selector(asked.where("size(tickers) > 1"), prices)
-    series = selections.window_series(selector, selections.selection_coverage(selector))
-    return correlation_matrix(series.where("return_1d IS NOT NULL"), selections.REQUEST_WINDOW)
+    series = selections.window_series(requests.Selector(asked.where("size(tickers) > 1"), prices))
+    return correlation_matrix(series.where("return_1d IS NOT NULL"), REQUEST_WINDOW)
+
+
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data-quality checks of each ticker within each request's selection."""
+    return selections.selection_coverage(_selector(spark, data_dir))
+
+
+def request_return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily returns of each request and window in 50 bins."""
+    series = selections.window_series(_selector(spark, data_dir))
+    returns = materialise(series.select(*REQUEST_WINDOW, "ticker", "return_1d").where("return_1d IS NOT NULL"))
+    return distributions.histogram(returns, distributions.return_extents(returns, REQUEST_WINDOW), REQUEST_WINDOW)
+
+
+def request_top_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five deepest drawdowns of each request and window, measured within the request's selection."""
+    return drawdowns.top_drawdowns(selections.window_series(_selector(spark, data_dir)), REQUEST_WINDOW)
+
+
+def _selector(spark: SparkSession, data_dir: str) -> requests.Selector:
+    return requests.Selector(*read_tables(spark, data_dir, "report_requests", "prices"))

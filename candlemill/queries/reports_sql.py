@@ -109,25 +109,32 @@ def _in_default_windows(rows: str) -> str:
     """
 
 
-RETURN_HISTOGRAM = f"""
-WITH pooled AS ({_in_default_windows(DAILY_RETURNS)}), ranges AS (
-    SELECT window_label, if(a = b, a - 0.5, a) AS lo, if(a = b, b + 0.5, b) AS hi
-    FROM (SELECT window_label, min(return_1d) AS a, max(return_1d) AS b FROM pooled GROUP BY ALL)
-), binned AS (
-    SELECT window_label, least(floor(50 * (return_1d - lo) / (hi - lo)), 49)::INT AS bin, count(*) AS n
-    FROM pooled JOIN ranges USING (window_label) GROUP BY ALL
-)
-SELECT window_label, bin, lo + bin * (hi - lo) / 50 AS bin_low, lo + (bin + 1) * (hi - lo) / 50 AS bin_high,
-       coalesce(n, 0) AS n_returns
-FROM (SELECT *, unnest(range(50))::INT AS bin FROM ranges) LEFT JOIN binned USING (window_label, bin)
-"""
+def _histogram(rows: str, keys: str) -> str:
+    return f"""
+    WITH pooled AS (SELECT * FROM ({rows}) WHERE return_1d IS NOT NULL), ranges AS (
+        SELECT {keys}, if(a = b, a - 0.5, a) AS lo, if(a = b, b + 0.5, b) AS hi
+        FROM (SELECT {keys}, min(return_1d) AS a, max(return_1d) AS b FROM pooled GROUP BY ALL)
+    ), binned AS (
+        SELECT {keys}, least(floor(50 * (return_1d - lo) / (hi - lo)), 49)::INT AS bin, count(*) AS n
+        FROM pooled JOIN ranges USING ({keys}) GROUP BY ALL
+    )
+    SELECT {keys}, bin, lo + bin * (hi - lo) / 50 AS bin_low, lo + (bin + 1) * (hi - lo) / 50 AS bin_high,
+           coalesce(n, 0) AS n_returns
+    FROM (SELECT *, unnest(range(50))::INT AS bin FROM ranges) LEFT JOIN binned USING ({keys}, bin)
+    """
 
-TOP_DRAWDOWNS = f"""
-SELECT window_label, (row_number() OVER (PARTITION BY window_label ORDER BY drawdown, ticker, date))::INT AS place,
-       ticker, date, drawdown
-FROM ({_in_default_windows(ENRICHED_PRICES)}) WHERE drawdown IS NOT NULL
-QUALIFY place <= 5
-"""
+
+def _top_drawdowns(rows: str, keys: str) -> str:
+    return f"""
+    SELECT {keys}, (row_number() OVER (PARTITION BY {keys} ORDER BY drawdown, ticker, date))::INT AS place,
+           ticker, date, drawdown
+    FROM ({rows}) WHERE drawdown IS NOT NULL
+    QUALIFY place <= 5
+    """
+
+
+RETURN_HISTOGRAM = _histogram(_in_default_windows(DAILY_RETURNS), "window_label")
+TOP_DRAWDOWNS = _top_drawdowns(_in_default_windows(ENRICHED_PRICES), "window_label")
 
 _SELECTION_SERIES = _enriched(SELECTED_PRICES, "request_id, ticker")
 
@@ -149,6 +156,10 @@ JOIN ({REPORT_WINDOWS}) USING (request_id)
 WHERE days IS NULL OR date >= latest - days
 """
 
+REQUEST_COVERAGE = coverage_of(SELECTED_PRICES, "request_id, ticker")
+REQUEST_HISTOGRAMS = _histogram(WINDOW_SERIES, "request_id, window_label")
+REQUEST_DRAWDOWNS = _top_drawdowns(WINDOW_SERIES, "request_id, window_label")
+
 RETURN_CORRELATIONS = f"""
 WITH moves AS (
     SELECT request_id, window_label, ticker, date, return_1d FROM ({WINDOW_SERIES}) WHERE return_1d IS NOT NULL
@@ -180,7 +191,7 @@ WITH series AS ({WINDOW_SERIES}), extents AS (
 ), checks AS (
     SELECT request_id, sum(invalid_price_rows)::BIGINT AS invalid_price_rows,
            sum(missing_business_days)::BIGINT AS missing_business_days
-    FROM ({coverage_of(SELECTED_PRICES, "request_id, ticker")}) GROUP BY request_id
+    FROM ({REQUEST_COVERAGE}) GROUP BY request_id
 )
 SELECT * FROM extents LEFT JOIN worst USING (request_id, window_label) JOIN checks USING (request_id)
 """

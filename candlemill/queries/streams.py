@@ -6,7 +6,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.operators.skew import task_count
 from candlemill.queries.stores import inbox_of, store_from
+from candlemill.session import preferring
 from candlemill.sources.tables import INPUT_SCHEMAS, read_table, table_path
 from candlemill.storage.store import Store
 from candlemill.streaming import feed, files, forecasts, ingest, prices
@@ -26,7 +28,9 @@ def stream_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     inbox = inbox_of(store)
     n_files = inbox.deliver(read_table(spark, data_dir, "bar_files"))
-    files.stream_bar_files(store, inbox, max(1, math.ceil(n_files / REPLAY_BATCHES))).awaitTermination()
+    # Left alone, Spark looks up the files of a batch with one task for each.
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
+        files.stream_bar_files(store, inbox, max(1, math.ceil(n_files / REPLAY_BATCHES))).awaitTermination()
     return files.file_bars(store).read().drop("fetched_at", "line_no", "batch_id")
 
 

@@ -1,22 +1,26 @@
-"""The Spark session the command line runs in. The library itself works with any session."""
+"""Spark settings that suit these jobs. The library works with any session; none of them changes a result."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Whole-stage code generation turns a projection of fifty features into one method, which the JVM takes many
+# seconds to compile or refuses to. Beyond these limits Spark generates small methods instead.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # HotSpot does not compile longer methods, and Spark's fallback is far faster than interpreting one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A daily run generates more classes than the default cache holds, and each eviction means warming up again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Streams keep state per ticker or per bar, which must not be limited by the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,3 +33,16 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("candlemill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, apply those of `settings` that the session's owner has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -47,7 +47,10 @@ class Inbox:
 
     def read(self) -> DataFrame:
         """Every announced file with its `body`, which is null if the file is missing."""
-        return self.manifest().join(self._bodies(self.spark.read), "file_id", "left")
+        manifest, bodies = self.manifest(), self._bodies(self.spark.read)
+        # An outer join could not broadcast the manifest and would move the texts instead.
+        missing = manifest.join(bodies.select("file_id"), "file_id", "left_anti")
+        return manifest.join(bodies, "file_id").unionByName(missing, allowMissingColumns=True)
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream with the `file_id` and `body` of each file, once."""

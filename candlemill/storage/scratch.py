@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.session import WIDE_ROW_SETTINGS, preferring
 from candlemill.storage.files import Folder
 
+_open_stages: ContextVar[list[_Stage] | None] = ContextVar("open_stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The configured shared folder. Only a session on one machine may fall back to a temporary one."""
@@ -31,7 +37,8 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
 def write_and_reload(frame: DataFrame, folder: Folder) -> DataFrame:
     # Measured values hardly repeat, so trying a dictionary on them only costs time.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind == "double"}
-    frame.write.options(**plain).parquet(folder.path)
+    with preferring(frame.sparkSession, WIDE_ROW_SETTINGS):
+        frame.write.options(**plain).parquet(folder.path)
     return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 
@@ -41,4 +48,34 @@ def materialise(frame: DataFrame) -> DataFrame:
     The copy is a Parquet table in the shared folder. It outlives any executor, its readers still prune
     columns, and the planner knows its size when it chooses a join strategy.
     """
-    return write_and_reload(frame, new_folder(frame.sparkSession, "stage"))
+    stage = _Stage(frame.sparkSession)
+    if (stages := _open_stages.get()) is not None:
+        stages.append(stage)
+    return write_and_reload(frame, stage)
+
+
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """At the end of the block or decorated job, remove the copies that `materialise` made within it.
+
+    Nothing that outlives the block may read them. Copies made outside such a block stay.
+    """
+    stages: list[_Stage] = []
+    token = _open_stages.set(stages)
+    try:
+        yield
+    finally:
+        _open_stages.reset(token)
+        for stage in stages:
+            stage.discard()
+
+
+class _Stage(Folder):
+    """A folder under a fresh random name. It is the only kind of path that this package ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "stage").path)
+
+    def discard(self) -> None:
+        system, location = self._locate()
+        system.delete(location, True)

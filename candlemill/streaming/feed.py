@@ -12,6 +12,8 @@ from candlemill.functions.calendar import hour_start
 from candlemill.functions.formulas import named
 from candlemill.operators.bars import normalise
 from candlemill.operators.coverage import HAS_INVALID_PRICE, HAS_NEGATIVE_VOLUME
+from candlemill.operators.runs import valid_runs
+from candlemill.operators.skew import HotKeys
 from candlemill.schemas import DOUBLE, LONG, PRICE_COLUMNS, STRING, TIME, struct
 from candlemill.storage.store import Store
 from candlemill.storage.table import Table
@@ -53,16 +55,15 @@ def stream_feed_quality(
 ) -> StreamingQuery:
     """Keep hourly counts of repeated, flawed and late bars in `feed_quality`.
 
-    State: the ids of the bars seen, and one row per hour. Runs are joined to the bars only after these have
-    been spread by id, and the planner broadcasts them while they are small enough.
+    State: the ids of the bars seen, and one row per hour. A stream cannot be counted in advance, so the runs
+    whose bars must be spread for the join are those that ask for the most tickers and days.
     """
+    hot_runs = HotKeys(valid_runs(runs), ["run_id"], size="bigint(size(tickers)) * datediff(end_date, start_date)")
     hour = f"{hour_start('received_at')} AS hour_start"
     flagged = raw_bars.select("bar_id", "run_id", "received_at", *named(**_FLAWS))
-    bars = (
-        _merge_nearby_copies(flagged)
-        .dropDuplicates(["bar_id"])
-        .join(runs.select("run_id", "started_at"), "run_id", "left")
-        .selectExpr(hour, "true AS is_bar", *_FLAWS, f"received_at > started_at + {LATE_AFTER} AS late_bars")
+    first_seen = _merge_nearby_copies(flagged).dropDuplicates(["bar_id"])
+    bars = hot_runs.join(first_seen, runs.select("run_id", "started_at"), "bar_id", "left").selectExpr(
+        hour, "true AS is_bar", *_FLAWS, f"received_at > started_at + {LATE_AFTER} AS late_bars"
     )
     rows = raw_bars.selectExpr(hour, "false AS is_bar")
     hours = bars.unionByName(rows, allowMissingColumns=True).groupBy("hour_start").agg(

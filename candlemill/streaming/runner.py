@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlemill.storage.scratch import new_folder
+from candlemill.storage.scratch import new_folder, tidying_up
 from candlemill.storage.store import Store
 
 REPLAY_BATCHES = 3
+REPLAY_FILES_PER_BATCH = 3
 
 
 def watch(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -23,14 +24,14 @@ def watch(spark: SparkSession, path: str, schema: StructType, files_per_batch: i
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
     """An existing Parquet table as a stream of about `batches` batches, for backfilling a streaming job.
 
-    A batch is made of whole files, so a table with too few of them is first dealt out into more.
+    A batch is made of whole files, so a table with too few of them is first copied into smaller ones.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_files = len(table.inputFiles())
-    if n_files < batches:
-        path, n_files = new_folder(spark, "replay").path, batches
-        table.repartition(n_files).write.parquet(path)
-    return watch(spark, path, schema, math.ceil(n_files / batches))
+    if len(table.inputFiles()) < batches:
+        path, n_files = new_folder(spark, "replay").path, batches * REPLAY_FILES_PER_BATCH
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return watch(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def start(
@@ -43,4 +44,4 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", store.stream_checkpoint(name))
-    return writer.trigger(**trigger).foreachBatch(apply_batch).start()
+    return writer.trigger(**trigger).foreachBatch(tidying_up()(apply_batch)).start()

@@ -30,7 +30,8 @@ def test_from_a_settings_file_to_predictions(spark, store, tmp_path, capsys):
     run("train", "linear")
     run("train", "tuned_logistic")
     run("predict", "--tickers", "B", "--rows", 2, "--output", tmp_path / "predicted")
-    assert tuples(spark.read.parquet(str(tmp_path / "predicted")), "ticker", "date") == {("B", day) for day in days[-2:]}
+    predicted = spark.read.parquet(str(tmp_path / "predicted"))
+    assert tuples(predicted, "ticker", "date") == {("B", day) for day in days[-2:]}
 
     run("query", "--tickers", "A", "--end", days[40], "--output", tmp_path / "selected")
     run("stream", "predictions", "--prices", tmp_path / "selected")
@@ -38,7 +39,15 @@ def test_from_a_settings_file_to_predictions(spark, store, tmp_path, capsys):
 
     capsys.readouterr()
     run("compact")
-    assert capsys.readouterr().out.count("-upsert") == 2
+    assert capsys.readouterr().out.splitlines() == [f"{store.prices.folder.path}/00000001-upsert"]
+
+
+def test_a_bulk_export_is_adjusted_and_filled(spark, store, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text("Ticker,Date,Open,High,Low,Close,Adj Close\nA,2024-01-04,8,8,8,8,4\nB,2024-01-08,1,1,1,1,1\n")
+    limits = ["--start", "2024-01-02", "--end", "2024-01-05"]
+    main(["ingest-export", str(export), *limits, "--store", store.folder.path], spark)
+    assert tuples(store.prices.read(), "ticker", "day(date)", "open") == {("A", 4, 4), ("A", 5, 4)}
 
 
 def test_a_missing_input_is_named(spark, store):

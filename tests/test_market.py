@@ -124,7 +124,7 @@ def test_sketched_cardinalities_are_close_and_ignore_repeats(spark, request, tab
         SELECT period, count(*) AS n_rows, count(DISTINCT ticker) AS distinct_tickers,
                count(DISTINCT (ticker, bar_time - to_minutes(coalesce(utc_offset_minutes, 0))))
                    FILTER (bar_time IS NOT NULL) AS distinct_bars
-        FROM (SELECT *, received_at::TEXT AS at_text, unnest([at_text[:10], at_text[:7], 'all']) AS period FROM raw_bars)
+        FROM (SELECT *, received_at::TEXT AS stamp, unnest([stamp[:10], stamp[:7], 'all']) AS period FROM raw_bars)
         GROUP BY period ORDER BY period
     """
     exact = run_sql(data_dir, counts).to_pandas()

@@ -62,6 +62,9 @@ STATED_IN_SQL = {
     reports.top_drawdowns: reports_sql.TOP_DRAWDOWNS,
     reports.trend_panels: reports_sql.TREND_PANELS,
     reports.return_correlation_matrix: reports_sql.RETURN_CORRELATIONS,
+    reports.request_coverage: reports_sql.REQUEST_COVERAGE,
+    reports.request_return_histogram: reports_sql.REQUEST_HISTOGRAMS,
+    reports.request_top_drawdowns: reports_sql.REQUEST_DRAWDOWNS,
     market.trading_calendar: market_sql.TRADING_CALENDAR,
     market.resample_bars: market_sql.RESAMPLED_BARS,
     market.market_breadth: market_sql.MARKET_BREADTH,
@@ -73,6 +76,7 @@ STATED_IN_SQL = {
     models.input_scaling: models_sql.INPUT_SCALING,
     models.latest_feature_rows: models_sql.LATEST_FEATURE_ROWS,
     models.predict_latest: models_sql.LATEST_PREDICTIONS,
+    models.unscored_tickers: models_sql.UNSCORED_TICKERS,
     models.score_history: models_sql.SCORED_HISTORY,
     models.model_store_audit: models_sql.MODEL_AUDIT,
     forecasts.regression_metrics: forecasts_sql.REGRESSION_METRICS,

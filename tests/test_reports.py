@@ -5,7 +5,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from candlemill.operators.distributions import histogram
+from candlemill.operators.distributions import histogram, return_extents
 from candlemill.operators.selections import REQUEST_WINDOW, SERIES_COLUMNS
 from candlemill.operators.trends import pivot_tickers
 from candlemill.plans import daily
@@ -39,13 +39,14 @@ def test_market_qq_points_are_the_sorted_returns_of_each_window(spark, request,
 
 
 def test_equal_returns_fall_into_the_middle_of_a_unit_range(spark):
-    bins = histogram(spark.range(3).selectExpr("'w' AS label", "'A' AS ticker", "0.25D AS return_1d"), ["label"])
+    returns = spark.range(3).selectExpr("'w' AS label", "'A' AS ticker", "0.25D AS return_1d")
+    bins = histogram(returns, return_extents(returns, ["label"]), ["label"])
     assert bins.count() == 50
     assert tuples(bins.where("n_returns > 0"), "bin", "bin_low", "n_returns") == {(25, 0.25, 3)}
 
 
 def test_each_request_is_delivered_in_date_then_ticker_order(spark, awkward_tables):
-    delivered = [(row.request_id, row.date, row.ticker) for row in reports.query_prices(spark, awkward_tables).collect()]
+    delivered = reports.query_prices(spark, awkward_tables).select("request_id", "date", "ticker").collect()
     assert delivered == sorted(delivered)
 
 
@@ -60,23 +61,21 @@ def test_the_exploratory_report_holds_every_table_for_every_window(spark, store,
     edition = store.report("exploratory").current()
     columns = ", ".join((*REQUEST_WINDOW, *SERIES_COLUMNS))
     series = run_sql(awkward_tables, f"SELECT {columns} FROM ({reports_sql.WINDOW_SERIES})")
-    coverage = run_sql(awkward_tables, reports_sql.coverage_of(reports_sql.SELECTED_PRICES, "request_id, ticker"))
+    stated = {
+        "coverage": reports_sql.REQUEST_COVERAGE,
+        "histogram": reports_sql.REQUEST_HISTOGRAMS,
+        "correlations": reports_sql.RETURN_CORRELATIONS,
+        "drawdowns": reports_sql.REQUEST_DRAWDOWNS,
+    }
 
     assert_same_rows(edition.read("series"), series)
-    assert_same_rows(edition.read("coverage").select(coverage.column_names), coverage)
-    assert_same_rows(edition.read("correlations"), run_sql(awkward_tables, reports_sql.RETURN_CORRELATIONS))
-    points, bins, worst = (
-        dict(iter(edition.read(name).toPandas().groupby(list(REQUEST_WINDOW))))
-        for name in ("qq_points", "histogram", "drawdowns")
-    )
-    for window, rows in series.to_pandas().groupby(list(REQUEST_WINDOW)):
-        returns, drawdowns = rows.return_1d.dropna(), rows.drawdown.dropna()
-        assert (window in points) == (window in bins) == (len(returns) > 0)
-        if len(returns):
-            assert_qq_points(points[window], returns)
-            assert len(bins[window]) == 50 and bins[window].n_returns.sum() == len(returns)
-        if len(drawdowns):
-            assert worst[window].sort_values("place").drawdown.tolist() == drawdowns.nsmallest(5).tolist()
+    for name, sql in stated.items():
+        assert_same_rows(edition.read(name), run_sql(awkward_tables, sql))
+    points = dict(iter(edition.read("qq_points").toPandas().groupby(list(REQUEST_WINDOW))))
+    returns = dict(iter(series.to_pandas().dropna(subset="return_1d").groupby(list(REQUEST_WINDOW)).return_1d))
+    assert points.keys() == returns.keys()
+    for window in returns:
+        assert_qq_points(points[window], returns[window])
 
 
 def test_metric_reports_are_strict_json_kept_apart_per_model(spark, store, awkward_tables):

@@ -3,9 +3,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from candlemill.plans.concurrent import together
 from candlemill.schemas import LONG, STRING, struct
+from candlemill.session import preferring
 from candlemill.storage import table as table_module
-from candlemill.storage.scratch import materialise, shared_folder
+from candlemill.storage.files import Folder
+from candlemill.storage.scratch import materialise, shared_folder, tidying_up
 from tests.support import Stop, stopped_before, to_frame, tuples
 
 SCHEMA = struct(name=STRING, amount=LONG)
@@ -102,6 +105,21 @@ def test_lineage_is_cut_in_the_configured_shared_folder(spark):
     assert all(shared in file for file in materialise(spark.range(5)).inputFiles())
 
 
+def test_a_job_removes_its_own_copies_and_nothing_else(spark):
+    kept = materialise(spark.range(5))
+    with tidying_up():
+        copies = [materialise(kept), *together(spark, lambda: materialise(kept))]
+    assert not any(Folder(spark, file).exists() for copy in copies for file in copy.inputFiles())
+    assert kept.count() == 5
+
+
+def test_preferred_settings_yield_to_the_owner_and_are_undone(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with preferring(spark, {chosen: 1, unset: 7}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "7")
+    assert spark.conf.get(unset, None) is None
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

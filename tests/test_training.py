@@ -107,7 +107,8 @@ def test_logistic_metrics(spark, data_dir):
             said_up = chance > 0.5
             hits, order = (up & said_up).sum(), np.sign(chance[up][:, None] - chance[~up])
             wanted = [len(up), up.sum(), (~up).sum(), up.mean(), (up == said_up).mean()]
-            wanted += [hits / max(said_up.sum(), 1), hits / max(up.sum(), 1), 2 * hits / max(said_up.sum() + up.sum(), 1)]
+            wanted += [hits / max(said_up.sum(), 1), hits / max(up.sum(), 1)]
+            wanted += [2 * hits / max(said_up.sum() + up.sum(), 1)]
             wanted += [(order.mean() + 1) / 2 if order.size else np.nan]
             np.testing.assert_allclose(scores.loc[(ticker, split)], wanted, atol=1e-12)
 
