@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from candlemill.functions.formulas import named
-from candlemill.operators.skew import salted_join
+from candlemill.operators.skew import balanced_join
 from candlemill.storage.scratch import materialise
 
 
@@ -42,13 +42,13 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its parent on to that parent's lowest parent."""
     onward = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    joined = salted_join(edges, onward, ["parent"], spread_by="node", how="left")
+    joined = balanced_join(edges, onward, ["parent"], spread_by="node", how="left")
     return materialise(joined.selectExpr("node", "coalesce(lowest, parent) AS parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and all of its parents to the lowest of those parents."""
-    joined = salted_join(edges, _lowest_parents(edges), ["node"], spread_by="parent")
+    joined = balanced_join(edges, _lowest_parents(edges), ["node"], spread_by="parent")
     return materialise(joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct())
 
 

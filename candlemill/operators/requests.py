@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import derive, listed, named
 from candlemill.functions.series import Series
-from candlemill.operators.skew import HotKeys, task_count
+from candlemill.operators.skew import HotKeys, tasks_for
 from candlemill.schemas import BAR_NUMBERS, DAY_KEY
 
 DEFAULT_TICKER = "ZQUVOX"
@@ -56,9 +56,9 @@ class Selector:
         so that they are computed once for the many requests that share them.
         """
         requests = self.requests if per_request is None else self.requests.join(per_request, "request_id")
-        on = self._popular.join_keys
+        on, tasks = self._popular.join_keys, tasks_for(self.requests, self._prices)
         wanted, prices = (
-            side.repartition(task_count(requests.sparkSession), *on)
+            side.repartition(tasks, *on)
             for side in self._popular.salt(self._per_ticker(requests), self._prices, spread_by="request_id")
         )
         histories = prices if prepare is None else prepare(prices, Series(on))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,41 +14,57 @@ from candlemill.functions.formulas import named
 MIN_HOT_ROWS = 2_000
 # A hot key is cut finer than a task's share, because slots land in tasks by hash and some will share one.
 SLOTS_PER_SHARE = 4
+# Once every core is busy, less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 1 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate from the sizes of the files behind `rows`. It runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage whose work far exceeds its input size, which Spark would otherwise coalesce."""
+    """The tasks of a shuffle that Spark has not coalesced."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(*inputs: DataFrame) -> int:
+    """Partitions for a stage that costs far more than the size of its `inputs` suggests.
+
+    Spark coalesces partitions by their bytes, and would leave cores idle on such a stage.
+    """
+    spark = inputs[0].sparkSession
+    cores, most = spark.sparkContext.defaultParallelism, task_count(spark)
+    if cores == most:
+        return cores
+    return max(cores, min(most, sum(map(estimated_bytes, inputs)) // MIN_TASK_BYTES))
+
+
 def spread_tickers(rows: DataFrame) -> DataFrame:
-    """Partition by ticker into `task_count` parts. Later windows and groupings by ticker reuse this shuffle."""
-    return rows.repartition(task_count(rows.sparkSession), "ticker")
+    """Partition by ticker for costly work. Later windows and groupings by ticker reuse this shuffle."""
+    return rows.repartition(tasks_for(rows), "ticker")
 
 
 class HotKeys:
     """The keys that hold more than one task's share of `rows`, each with a number of slots to spread it over.
 
-    There are fewer such keys than tasks, so they can be collected and broadcast. Finding them reads the key
-    columns twice, and any cheap table in which the keys are about as frequent will do, including a summary
-    whose rows each stand for `size` rows. They only steer where work is done and never change a result.
+    There are fewer such keys than tasks, so they can be collected and broadcast. They are counted when first
+    needed, in two passes over the key columns. Any cheap table in which the keys are about as frequent will do,
+    including a summary whose rows each stand for `size` rows: hot keys only steer where work is done, and
+    never change a result.
 
     For a join that multiplies rows, a `sensitivity` of n makes keys hot at an nth of the share.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: str = "1", sensitivity: int = 1):
-        spark = rows.sparkSession
         self.keys = list(keys)
-        self._slots = None
-        total = rows.selectExpr(f"sum({size})").first()[0] or 0
-        share = max(total / task_count(spark), MIN_HOT_ROWS) / sensitivity
-        if total > share:
-            heavy = rows.groupBy(*keys).agg(*named(_size=f"sum({size})")).where(f"_size > {share}D")
-            slots = heavy.selectExpr(*keys, f"ceil({SLOTS_PER_SHARE} * _size / {share}D) AS _slots")
-            if (found := slots.toArrow()).num_rows > 0:
-                self._slots = F.broadcast(spark.createDataFrame(found, slots.schema))
+        self._rows, self._size, self._sensitivity = rows, size, sensitivity
 
     def __bool__(self) -> bool:
         return self._slots is not None
@@ -57,6 +74,17 @@ class HotKeys:
         """The columns on which the results of `salt` are joined."""
         return [*self.keys, "slot"] if self else self.keys
 
+    def join(self, facts: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left join on the keys in which no task gets all facts of a hot one.
+
+        A lookup within the session's broadcast threshold is broadcast, so the facts stay where they are.
+        Beyond it, both sides are salted and shuffled.
+        """
+        if fits_broadcast(lookup):
+            return facts.join(F.broadcast(lookup), self.keys, how)
+        facts, lookup = self.salt(facts, lookup, spread_by)
+        return facts.join(lookup, self.join_keys, how).drop("slot")
+
     def salt(self, facts: DataFrame, lookup: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
         """Send each fact to one `slot` of its key, by the hash of `spread_by`, and each lookup row to all."""
         if not self:
@@ -70,13 +98,20 @@ class HotKeys:
             with_slot(lookup, "explode(sequence(0L, coalesce(_slots, 1L) - 1))"),
         )
 
-    def join(self, facts: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """An inner or left join on the keys in which no task gets all facts of a hot one."""
-        facts, lookup = self.salt(facts, lookup, spread_by)
-        return facts.join(lookup, self.join_keys, how).drop("slot")
+    @cached_property
+    def _slots(self) -> DataFrame | None:
+        spark, size = self._rows.sparkSession, f"sum({self._size})"
+        total = self._rows.selectExpr(size).first()[0] or 0
+        share = max(total / task_count(spark), MIN_HOT_ROWS) / self._sensitivity
+        if total <= share:
+            return None
+        heavy = self._rows.groupBy(*self.keys).agg(*named(_size=size)).where(f"_size > {share}D")
+        slots = heavy.selectExpr(*self.keys, f"ceil({SLOTS_PER_SHARE} * _size / {share}D) AS _slots")
+        found = slots.toArrow()
+        return F.broadcast(spark.createDataFrame(found, slots.schema)) if found.num_rows else None
 
 
-def salted_join(
+def balanced_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """`HotKeys.join` with the hot keys counted on `facts` itself, which should be cheap to read."""

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.session import WIDE_ROW_SETTINGS, preferring
+from candlemill.session import WIDE_ROW_SETTINGS, is_local, preferring
 from candlemill.storage.files import Folder
 
 _open_stages: ContextVar[list[_Stage] | None] = ContextVar("open_stages", default=None)
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
         path = context.getCheckpointDir()

@@ -92,9 +92,12 @@ class Table:
             folder.write_text(_LINK_TARGET, target.uri())
 
     def compact(self) -> None:
-        """Fold the upserted batches into a full copy, so that readers have nothing to merge."""
+        """Fold the upserted batches into a full copy, so that readers have nothing to merge.
+
+        Its files are sorted by the key, which lets Parquet's statistics stand in for an index.
+        """
         if self._parts()[1]:
-            self.replace(self.read())
+            self.replace(self.read().sortWithinPartitions(*self.key) if self.key else self.read())
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded and abandoned versions, for a retention policy to expire."""

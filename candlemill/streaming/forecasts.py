@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators.forecasts import IS_PRICE_FORECAST, MODEL_TICKER, running_errors
-from candlemill.operators.skew import salted_join
+from candlemill.operators.skew import balanced_join
 from candlemill.schemas import DOUBLE, LONG, STRING, TICKER_DAY, doubles, struct
 from candlemill.storage.store import Store
 from candlemill.storage.table import Table
@@ -35,7 +35,7 @@ def stream_forecast_errors(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         touched = log.upsert(batch).select("ticker").distinct()
-        known = salted_join(log.read(), touched, ["ticker"], spread_by="forecast_id, date")
+        known = balanced_join(log.read(), touched, ["ticker"], spread_by="forecast_id, date")
         closes = known.where("forecast_id IS NULL").select("ticker", "date", "close").distinct()
         forecast_errors(store).upsert(running_errors(known.where("forecast_id IS NOT NULL"), closes))
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.formulas import derive, named
 from candlemill.operators import bars
-from candlemill.operators.skew import HotKeys, salted_join
+from candlemill.operators.skew import HotKeys, balanced_join
 from candlemill.plans.concurrent import together
 from candlemill.plans.ingest import broken_rows
 from candlemill.schemas import BAR_NUMBERS, DATE, DAY_KEY, LONG, PRICES, TICKER_DAY, TIME, doubles, struct
@@ -40,8 +40,14 @@ def stream_ingest_prices(
 
     def apply_batch(delivered: DataFrame, _: int) -> None:
         usable = bars.within_loads(bars.daily_bars(delivered), loads, HotKeys(delivered, ["load_id"]))
-        stretches = log.upsert(usable).groupBy("ticker").agg(*named(first_date="min(date)", last_date="max(end_date)"))
-        settled = materialise(bars.settle(_candidates_within(log.read(), stretches)))
+        new_bars = log.upsert(usable)
+        first, last = new_bars.selectExpr("string(min(date))", "string(max(end_date))").first()
+        if first is None:
+            return
+        # The log grows in time order, so these literal limits let the scan skip most of its files.
+        logged = log.read().where(f"end_date >= DATE '{first}' AND date <= DATE '{last}'")
+        stretches = new_bars.groupBy("ticker").agg(*named(first_date="min(date)", last_date="max(end_date)"))
+        settled = materialise(bars.settle(_candidates_within(logged, stretches)))
         together(
             store.spark,
             lambda: _update_prices(store, settled, baseline),
@@ -53,7 +59,7 @@ def stream_ingest_prices(
 
 def _candidates_within(logged_bars: DataFrame, stretches: DataFrame) -> DataFrame:
     """What all downloads offer for each ticker's stretch of days."""
-    reaching = salted_join(logged_bars, stretches, ["ticker"], spread_by="load_id, date").where(
+    reaching = balanced_join(logged_bars, stretches, ["ticker"], spread_by="load_id, date").where(
         "date <= last_date AND end_date >= first_date"
     )
     bounded = derive(reaching, end_date="least(end_date, last_date)")
@@ -73,6 +79,6 @@ def _update_prices(store: Store, settled: DataFrame, baseline: DataFrame) -> Non
 def _update_rejected(store: Store, settled: DataFrame, stretches: DataFrame) -> None:
     """Set aside the broken candidates, and release those of the stretches that a correction has mended."""
     table, broken = store.rejected_prices, broken_rows(settled, _SOURCE)
-    held = salted_join(table.read().where(f"source = '{_SOURCE}'"), stretches, ["ticker"], spread_by="load_id")
+    held = balanced_join(table.read().where(f"source = '{_SOURCE}'"), stretches, ["ticker"], spread_by="load_id")
     mended = held.where("date BETWEEN first_date AND last_date").join(broken, table.key, "left_anti")
     table.upsert(broken, delete=mended)

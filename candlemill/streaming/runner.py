@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from candlemill.session import is_local, preferring
 from candlemill.storage.scratch import new_folder, tidying_up
 from candlemill.storage.store import Store
 
@@ -44,4 +45,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", store.stream_checkpoint(name))
-    return writer.trigger(**trigger).foreachBatch(tidying_up()(apply_batch)).start()
+    # Every state partition writes files in every batch, so Spark's default of 200 is too many for one machine.
+    cores = store.spark.sparkContext.defaultParallelism
+    with preferring(store.spark, {"spark.sql.shuffle.partitions": cores} if is_local(store.spark) else {}):
+        return writer.trigger(**trigger).foreachBatch(tidying_up()(apply_batch)).start()
