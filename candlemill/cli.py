@@ -162,11 +162,11 @@ def run_stream(store: Store, options: Options) -> None:
 
 
 def run_compact(store: Store, options: Options) -> None:
-    """Compact the price and feature tables, and print the folders that they no longer use."""
-    for table in (store.prices, store.features):
-        table.compact()
-        for path in table.unused_paths():
-            print(path)
+    """Compact the price and feature tables, and print the folders that the store no longer uses."""
+    store.prices.compact()
+    store.features.compact()
+    for path in store.unused_paths():
+        print(path)
 
 
 _RUNS = ("--settings", "--runs")

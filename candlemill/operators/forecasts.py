@@ -1,7 +1,8 @@
 """Logged forecasts set against what the prices then did.
 
 The log may repeat a row any number of times, and one ticker may own much of it. Repeats are merged before
-they are shuffled, and the join with the prices is on ticker and date, never on the ticker alone.
+they are shuffled, and the join with the prices is on ticker and date, never on the ticker alone, and is
+salted if even one such day is hot.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from candlemill.functions.formulas import derive, is_finite, named
 from candlemill.functions.series import Series
 from candlemill.operators.datasets import NEXT_CLOSE_RISES, next_closes
 from candlemill.operators.metrics import mae, rmse
+from candlemill.operators.skew import HotKeys
 from candlemill.schemas import DAY_KEY
 
 MODEL_TICKER = ("model_name", "ticker")
@@ -20,8 +22,8 @@ IS_PRICE_FORECAST = is_finite("predicted_close")
 
 def price_outcomes(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Price forecasts as `predicted`, with the day's `close` and the next one as `actual` once it is known."""
-    logged = _once(forecasts.where(IS_PRICE_FORECAST), "predicted_close AS predicted")
-    return logged.join(next_closes(prices), list(DAY_KEY), "left").withColumnRenamed("next_close", "actual")
+    matched = _with_closes(forecasts.where(IS_PRICE_FORECAST), "predicted_close AS predicted", prices, "left")
+    return matched.withColumnRenamed("next_close", "actual")
 
 
 def settled_prices(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
@@ -30,9 +32,8 @@ def settled_prices(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
 
 def direction_outcomes(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Direction forecasts that have a price row, with `actual_up` and `predicted_up`."""
-    logged = _once(forecasts.where("up_probability BETWEEN 0 AND 1"), "up_probability")
     return derive(
-        logged.join(next_closes(prices), list(DAY_KEY)),
+        _with_closes(forecasts.where("up_probability BETWEEN 0 AND 1"), "up_probability", prices, "inner"),
         actual_up=NEXT_CLOSE_RISES,
         predicted_up="if(up_probability > 0.5, 1, 0)",
     )
@@ -62,5 +63,6 @@ def leaderboard(settled: DataFrame) -> DataFrame:
     return derive(derive(errors, relative_rmse="try_divide(rmse, baseline_rmse)"), place=ranking.position())
 
 
-def _once(forecasts: DataFrame, value: str) -> DataFrame:
-    return forecasts.selectExpr("forecast_id", *MODEL_TICKER, "date", "split", value).distinct()
+def _with_closes(forecasts: DataFrame, value: str, prices: DataFrame, how: str) -> DataFrame:
+    once = forecasts.selectExpr("forecast_id", *MODEL_TICKER, "date", "split", value).distinct()
+    return HotKeys(forecasts, DAY_KEY).join(once, next_closes(prices), "forecast_id", how)

@@ -26,11 +26,12 @@ def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every bar after the vendor files have arrived in a watched folder."""
     store = Store.scratch(spark)
-    inbox = inbox_of(store)
-    n_files = inbox.deliver(read_table(spark, data_dir, "bar_files"))
+    inbox, bar_files = inbox_of(store), read_table(spark, data_dir, "bar_files")
+    inbox.deliver(bar_files)
+    files_per_batch = max(1, math.ceil(bar_files.count() / REPLAY_BATCHES))
     # Left alone, Spark looks up the files of a batch with one task for each.
     with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
-        files.stream_bar_files(store, inbox, max(1, math.ceil(n_files / REPLAY_BATCHES))).awaitTermination()
+        files.stream_bar_files(store, inbox, files_per_batch).awaitTermination()
     return files.file_bars(store).read().drop("fetched_at", "line_no", "batch_id")
 
 

@@ -2,6 +2,9 @@
 
 `files/<file_id>.csv` are the texts as delivered. A text does not say which ticker and range it answers, so
 `manifest/` holds a Parquet row per file, which is written before the file itself.
+
+Tasks can name a file only in a mounted folder. On any other file system, `deliver` goes through Spark's text
+writer, which gives `files/file_id=<file_id>/<any name>.txt` and adds a line end. Both layouts are read alike.
 """
 
 from __future__ import annotations
@@ -9,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from candlemill.schemas import FILE_MANIFEST
-from candlemill.sources.task_files import open_folder, write_whole
+from candlemill.sources.task_files import is_mounted, open_folder, write_whole
 from candlemill.storage.files import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_ID = r"/(?:file_id=)?(-?[0-9]+)(?:\.csv|/[^/]+\.txt)\z"
 
 
 class Inbox:
@@ -24,22 +29,18 @@ class Inbox:
         self._files = Folder(spark, path) / "files"
         self._manifest = Folder(spark, path) / "manifest"
 
-    def deliver(self, bar_files: DataFrame) -> int:
-        """Put each row's `body` into the folder as a file of its own, and return the number of files."""
+    def deliver(self, bar_files: DataFrame) -> None:
+        """Put each row's `body` into the folder as a file of its own, unless that file is there already."""
         bar_files.selectExpr(*FILE_MANIFEST.names).write.mode("append").parquet(self._manifest.path)
+        if self._files.exists():
+            bar_files = bar_files.join(self._bodies(self.spark.read).select("file_id"), "file_id", "left_anti")
         self._files.create()
-        uri = self._files.uri()
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, folder = open_folder(uri)
-            for batch in batches:
-                for file_id, body in zip(batch["file_id"].to_pylist(), batch["body"].to_pylist()):
-                    # Spark passes over files of no bytes, so an empty delivery is one blank line.
-                    write_whole(system, folder, f"{file_id}.csv", body or b"\n")
-                yield batch.select(["file_id"])
-
-        bodies = bar_files.selectExpr("file_id", "binary(body) AS body")
-        return bodies.mapInArrow(write_files, "file_id bigint").count()
+        # Spark passes over files of no bytes, so an empty delivery is one blank line.
+        bodies = bar_files.selectExpr("file_id", r"if(body != '', body, '\n') AS body")
+        if is_mounted(uri := self._files.uri()):
+            _write_named_files(bodies, uri)
+        else:
+            bodies.write.mode("append").partitionBy("file_id").text(uri)
 
     def manifest(self) -> DataFrame:
         """One row per announced file, however often it was delivered."""
@@ -56,9 +57,21 @@ class Inbox:
         """A stream with the `file_id` and `body` of each file, once."""
         return self._bodies(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
 
-    def _bodies(self, reader) -> DataFrame:
-        files = reader.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", "*.csv")
-        return files.load(self._files.path).selectExpr(
-            "try_cast(substring_index(substring_index(path, '/', -1), '.', 1) AS bigint) AS file_id",
-            "string(content) AS body",
+    def _bodies(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+        bodies = files.load(self._files.path).selectExpr(
+            f"try_cast(regexp_extract(path, r'{_FILE_ID}') AS bigint) AS file_id",
+            "string(if(endswith(path, '.txt'), substring(content, 1, length(content) - 1), content)) AS body",
         )
+        return bodies.where("file_id IS NOT NULL")
+
+
+def _write_named_files(bodies: DataFrame, uri: str) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = open_folder(uri)
+        for batch in batches:
+            for file_id, body in zip(batch["file_id"].to_pylist(), batch["body"].cast(pa.binary()).to_pylist()):
+                write_whole(system, folder, f"{file_id}.csv", body)
+            yield batch.select(["file_id"])
+
+    bodies.mapInArrow(write, "file_id bigint").count()

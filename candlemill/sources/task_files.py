@@ -8,9 +8,13 @@ import uuid
 from pyarrow import fs
 
 
+def is_mounted(uri: str) -> bool:
+    return uri.startswith(("file:", "/"))
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for an absolute local path or a Hadoop-style URI."""
-    if uri.startswith(("file:", "/")):
+    if is_mounted(uri):
         return fs.LocalFileSystem(), re.sub(r"^(file:)?/+", "/", uri)
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 

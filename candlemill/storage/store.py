@@ -12,7 +12,7 @@ from candlemill.schemas import DAY_KEY
 from candlemill.storage.files import Folder, Journal
 from candlemill.storage.reports import Report
 from candlemill.storage.scratch import new_folder
-from candlemill.storage.table import Table
+from candlemill.storage.table import Table, unused_paths
 
 
 class Store:
@@ -29,6 +29,9 @@ class Store:
             "rejected_prices", schemas.REJECTED_PRICES, ("source", "load_id", *DAY_KEY)
         )
         self.skipped_files = self.table("skipped_files", schemas.SKIPPED_FILES, ("file_id",))
+        # Versions of the price table: those that all features were built from, and the one a stream began with.
+        self.featured_prices = self.journal("featured_prices")
+        self.prices_before_stream = self.journal("prices_before_stream")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -44,6 +47,16 @@ class Store:
     def journal(self, name: str) -> Journal:
         return Journal(self.folder / "journals" / name)
 
+    def unused_paths(self) -> list[str]:
+        """Folders of superseded and abandoned table versions that no job will read again."""
+        pinned = [journal.highest() for journal in (self.featured_prices, self.prices_before_stream)]
+        tables = self.folder / "tables"
+        return [
+            path
+            for name in tables.names()
+            for path in unused_paths(tables / name, pinned if name == self.prices.name else [])
+        ]
+
     def stream_checkpoint(self, name: str) -> str:
         """A stream's progress is kept with the tables it feeds, so the two are moved and restored as one."""
         return (self.folder / "checkpoints" / name).path

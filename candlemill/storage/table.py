@@ -42,7 +42,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now or were at `version`. Later writes do not affect the frame."""
-        base, batches = self._parts(version)
+        base, batches = _parts(self.folder, version)
         if not batches:
             return self._read_base(base)
         rows = self._read_batches(batches)
@@ -56,7 +56,7 @@ class Table:
 
         Only the batches since then are read, unless the table has been rewritten in between.
         """
-        base, batches = self._parts()
+        base, batches = _parts(self.folder)
         if base is not None and base.number > version:
             current = self.read()
             return current, self.read(version).select(*self.key).join(current, self.key, "left_anti")
@@ -74,7 +74,7 @@ class Table:
             batch = batch.unionByName(tombstones, allowMissingColumns=True)
         with versions.commit(self.folder, _UPSERT) as folder:
             stored = write_and_reload(batch, folder)
-        if len(self._parts()[1]) >= UPSERTS_BEFORE_COMPACTION:
+        if len(_parts(self.folder)[1]) >= UPSERTS_BEFORE_COMPACTION:
             self.compact()
         return stored if delete is None else self._surviving(stored)
 
@@ -96,29 +96,9 @@ class Table:
 
         Its files are sorted by the key, which lets Parquet's statistics stand in for an index.
         """
-        if self._parts()[1]:
+        if _parts(self.folder)[1]:
             self.replace(self.read().sortWithinPartitions(*self.key) if self.key else self.read())
 
-    def unused_paths(self) -> list[str]:
-        """Folders of superseded and abandoned versions, for a retention policy to expire."""
-        base, batches = self._parts()
-        used = {version.number for version in (base, *batches) if version is not None}
-        return [
-            version.folder.path
-            for version in versions.attempts(self.folder)
-            if version.number not in used and version.number < max(used, default=0)
-        ]
-
-    def _parts(self, up_to: int | None = None) -> tuple[Version | None, list[Version]]:
-        batches = []
-        for version in versions.newest_first(self.folder):
-            if up_to is not None and version.number > up_to:
-                continue
-            if version.kind != _UPSERT:
-                return version, batches
-            batches.append(version)
-        return None, batches
-
     def _read_base(self, base: Version | None) -> DataFrame:
         if base is None:
             return self._empty(self.schema)
@@ -142,3 +122,29 @@ class Table:
 
     def _surviving(self, rows: DataFrame) -> DataFrame:
         return rows.where("_deleted IS NOT TRUE").selectExpr(*self.schema.names)
+
+
+def unused_paths(folder: Folder, pinned: Sequence[int] = ()) -> list[str]:
+    """A table's version folders that are part neither of its current state nor of a `pinned` version.
+
+    Folders beyond the last commit are left out, as they may be in the middle of being written.
+    """
+    states = [_parts(folder, version) for version in (None, *pinned)]
+    used = {part.number for base, batches in states for part in (base, *batches) if part is not None}
+    return [
+        version.folder.path
+        for version in versions.attempts(folder)
+        if version.number not in used and version.number < max(used, default=0)
+    ]
+
+
+def _parts(folder: Folder, up_to: int | None = None) -> tuple[Version | None, list[Version]]:
+    """The last full copy, if there is one, and the batches after it."""
+    batches = []
+    for version in versions.newest_first(folder):
+        if up_to is not None and version.number > up_to:
+            continue
+        if version.kind != _UPSERT:
+            return version, batches
+        batches.append(version)
+    return None, batches

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.operators.forecasts import IS_PRICE_FORECAST, MODEL_TICKER, running_errors
 from candlemill.operators.skew import balanced_join
 from candlemill.schemas import DOUBLE, LONG, STRING, TICKER_DAY, doubles, struct
+from candlemill.storage.scratch import materialise
 from candlemill.storage.store import Store
 from candlemill.storage.table import Table
 from candlemill.streaming.runner import start
@@ -34,8 +35,8 @@ def stream_forecast_errors(
     events = held_out.unionByName(prices.select("ticker", "date", "close"), allowMissingColumns=True)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        touched = log.upsert(batch).select("ticker").distinct()
-        known = balanced_join(log.read(), touched, ["ticker"], spread_by="forecast_id, date")
+        touched = log.upsert(batch.distinct()).select("ticker").distinct()
+        known = materialise(balanced_join(log.read(), touched, ["ticker"], spread_by="forecast_id, date"))
         closes = known.where("forecast_id IS NULL").select("ticker", "date", "close").distinct()
         forecast_errors(store).upsert(running_errors(known.where("forecast_id IS NOT NULL"), closes))
 

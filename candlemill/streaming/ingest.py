@@ -32,10 +32,9 @@ def stream_ingest_prices(
     before the stream first started, or is deleted.
     """
     log = store.table("streamed_bars", _LOGGED_BARS)
-    journal = store.journal("prices_before_stream")
-    if not journal.entries():
-        journal.record(store.prices.version())
-    baseline = store.prices.read(journal.highest())
+    if not store.prices_before_stream.entries():
+        store.prices_before_stream.record(store.prices.version())
+    baseline = store.prices.read(store.prices_before_stream.highest())
     loads = bars.run_loads(runs)
 
     def apply_batch(delivered: DataFrame, _: int) -> None:

@@ -61,12 +61,16 @@ def test_the_quarantine_holds_each_bar_once_and_as_it_was_received(spark, store,
     assert_same_rows(held.drop("reason"), raw_bars.join(held, "bar_id", "left_semi").distinct())
 
 
-def test_loading_files_again_changes_nothing_and_reports_the_unusable(spark, store, awkward_tables, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_loading_files_again_changes_nothing(spark, store, awkward_tables, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr("candlemill.sources.inbox.is_mounted", lambda uri: mounted)
     store.prices.link(table_path(awkward_tables, "prices"))
     inbox = Inbox(spark, str(tmp_path / "vendor inbox"))
     for _ in range(2):
         inbox.deliver(read_table(spark, awkward_tables, "bar_files"))
         ingest.ingest_files(store, inbox)
+    delivered = read_table(spark, awkward_tables, "bar_files")
+    assert_same_rows(*(files.where("length(body) > 1") for files in (inbox.read(), delivered)))
     assert_same_rows(store.prices.read(), run_sql(awkward_tables, PRICES_WITH_FILES))
     assert dict(tuples(store.skipped_files.read(), "file_id", "status")) == {
         **dict.fromkeys((7, 8, 12), "missing_columns"),

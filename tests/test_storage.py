@@ -55,7 +55,7 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(table, rows):
     assert tuples(table.read()) == {("a", 1)}
     table.upsert(rows(a=2, b=2))
     assert tuples(table.read()) == {("a", 2), ("b", 2)}
-    assert [Path(path).name for path in table.unused_paths()] == ["00000002-upsert", "00000003-full"]
+    assert [Path(path).name for path in table_module.unused_paths(table.folder)] == ["00000002-upsert", "00000003-full"]
 
 
 def test_many_upserts_are_compacted_without_removing_anything(table, rows, monkeypatch):
@@ -64,7 +64,14 @@ def test_many_upserts_are_compacted_without_removing_anything(table, rows, monke
         table.upsert(rows(a=amount, **{f"n{amount}": amount}))
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"00000004-full"}
     assert tuples(table.read()) == {("a", 2), ("n0", 0), ("n1", 1), ("n2", 2)}
-    assert [Path(path).exists() for path in table.unused_paths()] == [True] * 3
+    assert [Path(path).exists() for path in table_module.unused_paths(table.folder)] == [True] * 3
+
+
+def test_a_price_version_that_a_job_still_needs_is_not_offered_for_expiry(spark, store):
+    for _ in range(3):
+        store.prices.replace(spark.range(0))
+    store.featured_prices.record(1)
+    assert [Path(path).name for path in store.unused_paths()] == ["00000002-full"]
 
 
 def test_linked_rows_of_an_older_schema_merge_with_new_ones(table, rows, tmp_path):
