@@ -11,16 +11,18 @@ from pyspark.sql import SparkSession
 # seconds to compile or refuses to. Beyond these limits Spark generates small methods instead.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
-DEFAULT_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join partition even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A daily run generates more classes than the default cache holds, and each eviction means warming up again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# These yield to whatever spark-submit or the cluster has configured.
+DEFAULT_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    # Split a skewed join partition even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep state per ticker or per bar, which must not be limited by the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,8 +33,10 @@ DEFAULT_SETTINGS = {
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("candlemill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("candlemill").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_unset(spark, DEFAULT_SETTINGS)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -43,11 +47,16 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Within the block, apply those of `settings` that the session's owner has left unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(settings[name]))
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    return unset

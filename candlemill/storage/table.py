@@ -45,11 +45,10 @@ class Table:
         base, batches = _parts(self.folder, version)
         if not batches:
             return self._read_base(base)
-        rows = self._read_batches(batches)
-        if base is not None:
-            stored = self._read_base(base).withColumn("_deleted", F.lit(False))
-            rows = upsert(stored, rows, self.key) if self.key else stored.unionByName(rows)
-        return self._surviving(rows)
+        kept = self._read_base(base)
+        if self.key:
+            kept = kept.join(self._read_files(batches).select(*self.key), self.key, "left_anti")
+        return self._surviving(self._read_batches(batches)).unionByName(kept)
 
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The current rows that may differ from those at `version`, and the keys that have been removed.
@@ -105,16 +104,16 @@ class Table:
         path = base.folder.read_text(_LINK_TARGET) if base.kind == _LINK else base.folder.path
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def _read_batches(self, batches: list[Version]) -> DataFrame:
+    def _read_files(self, batches: list[Version]) -> DataFrame:
         schema = struct(self.schema, _deleted=BOOLEAN)
-        reader = self.spark.read.schema(schema)
-        if not batches:
-            return self._empty(schema)
-        if len(batches) == 1 or not self.key:
-            return reader.parquet(*(batch.folder.path for batch in batches))
-        numbered = [
-            reader.parquet(batch.folder.path).withColumn("_version", F.lit(batch.number)) for batch in batches
-        ]
+        paths = [batch.folder.path for batch in batches]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
+
+    def _read_batches(self, batches: list[Version]) -> DataFrame:
+        """The last word of the batches on each key: a row, or a tombstone marked `_deleted`."""
+        if len(batches) < 2 or not self.key:
+            return self._read_files(batches)
+        numbered = [self._read_files([batch]).withColumn("_version", F.lit(batch.number)) for batch in batches]
         return latest(reduce(DataFrame.unionByName, numbered), self.key, ["_version"]).drop("_version")
 
     def _empty(self, schema: StructType) -> DataFrame:

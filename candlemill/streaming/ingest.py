@@ -61,7 +61,8 @@ def _candidates_within(logged_bars: DataFrame, stretches: DataFrame) -> DataFram
     reaching = balanced_join(logged_bars, stretches, ["ticker"], spread_by="load_id, date").where(
         "date <= last_date AND end_date >= first_date"
     )
-    bounded = derive(reaching, end_date="least(end_date, last_date)")
+    # The log holds a download's day at most once per batch, so one shuffle can serve both steps below.
+    bounded = derive(reaching, end_date="least(end_date, last_date)").repartition("load_id", "ticker")
     daily = bars.last_delivered(bounded, "loaded_at", "end_date", "first_date")
     return bars.fill_calendar(daily, "first_date").where("date >= first_date").drop("first_date")
 

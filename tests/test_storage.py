@@ -127,7 +127,13 @@ def test_preferred_settings_yield_to_the_owner_and_are_undone(spark):
     assert spark.conf.get(unset, None) is None
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    def session(master):
+        chosen = [None]
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert Path(shared_folder(session("local[2]")).path).parent == tmp_path
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session("yarn"))
