@@ -162,6 +162,15 @@ SELECT *, (SELECT count(*) FROM prices p WHERE p.ticker = a.ticker AND p.date <
 FROM actions a
 """
 
+# What the sketches of the feed estimate.
+FEED_CARDINALITY = """
+SELECT period, count(*) AS n_rows, count(DISTINCT ticker) AS distinct_tickers,
+       count(DISTINCT (ticker, bar_time - to_minutes(coalesce(utc_offset_minutes, 0))))
+           FILTER (bar_time IS NOT NULL) AS distinct_bars
+FROM (SELECT *, received_at::TEXT AS stamp, unnest([stamp[:10], stamp[:7], 'all']) AS period FROM raw_bars)
+GROUP BY period ORDER BY period
+"""
+
 _FILE_LINES = """
 SELECT *, string_split(replace(lower(lines[1]), ' ', '_'), ',') AS header
 FROM (

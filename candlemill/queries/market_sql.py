@@ -64,6 +64,13 @@ GROUP BY 1, 2 HAVING count(*) >= 60
 
 CORRELATED_PAIRS = f"SELECT * FROM ({RECENT_CORRELATIONS}) WHERE ticker_a < ticker_b AND correlation >= 0.8"
 
+# What the approximate search for peers approximates.
+BEST_PEERS = f"""
+SELECT ticker_a AS ticker, ticker_b AS peer, n_days, correlation FROM ({RECENT_CORRELATIONS})
+WHERE correlation > 0
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) <= 5
+"""
+
 CORRELATION_CLUSTERS = f"""
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT * FROM ({RECENT_CORRELATIONS}) WHERE correlation >= 0.8

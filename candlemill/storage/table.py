@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.keyed import conform, latest, upsert
+from candlemill.operators.keyed import conform, latest
 from candlemill.schemas import BOOLEAN, struct
 from candlemill.storage import versions
 from candlemill.storage.files import Folder

@@ -7,7 +7,8 @@ from candlemill.operators.tiles import pairwise_pearson
 from candlemill.operators.trends import daily_returns
 from candlemill.queries import ingest, market
 from candlemill.queries.common_sql import DAILY_RETURNS
-from candlemill.queries.market_sql import RECENT_CORRELATIONS
+from candlemill.queries.ingest_sql import FEED_CARDINALITY
+from candlemill.queries.market_sql import BEST_PEERS
 from candlemill.schemas import PRICES
 from candlemill.sources.tables import read_table
 from tests.support import assert_same_rows, business_dates, price_rows, run_sql, to_frame, tuples
@@ -60,11 +61,7 @@ def test_a_chain_of_links_is_one_cluster(spark):
 @both_table_sets
 def test_peers_of_a_small_market_are_exact(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    best = f"""
-        SELECT ticker_a AS ticker, ticker_b AS peer, n_days, correlation FROM ({RECENT_CORRELATIONS})
-        WHERE correlation > 0 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) <= 5
-    """
-    assert_same_rows(market.approx_correlated_peers(spark, data_dir), run_sql(data_dir, best))
+    assert_same_rows(market.approx_correlated_peers(spark, data_dir), run_sql(data_dir, BEST_PEERS))
 
 
 def test_probing_a_part_of_a_large_market_finds_nearly_the_best_peers(spark):
@@ -120,14 +117,7 @@ def test_sketched_quantiles_keep_their_rank_error(spark, request, tables):
 @both_table_sets
 def test_sketched_cardinalities_are_close_and_ignore_repeats(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    counts = """
-        SELECT period, count(*) AS n_rows, count(DISTINCT ticker) AS distinct_tickers,
-               count(DISTINCT (ticker, bar_time - to_minutes(coalesce(utc_offset_minutes, 0))))
-                   FILTER (bar_time IS NOT NULL) AS distinct_bars
-        FROM (SELECT *, received_at::TEXT AS stamp, unnest([stamp[:10], stamp[:7], 'all']) AS period FROM raw_bars)
-        GROUP BY period ORDER BY period
-    """
-    exact = run_sql(data_dir, counts).to_pandas()
+    exact = run_sql(data_dir, FEED_CARDINALITY).to_pandas()
     sketched = ingest.approx_feed_cardinality(spark, data_dir)
     found = sketched.orderBy("period").toPandas()
     assert found[["period", "n_rows"]].equals(exact[["period", "n_rows"]])
