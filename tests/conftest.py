@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,32 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def query_results(request, spark):
+    """The results for all selected tests of a module that take `result`, by `query` and `tables`.
+
+    One query on tiny tables leaves most cores idle, so several run at once. The streams take turns.
+    """
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    wanted = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
+        return {
+            (query, tables): (streams if query.__name__.startswith("stream_") else batches).submit(
+                run, query, request.getfixturevalue(tables)
+            )
+            for query, tables in wanted
+        }
+
+
+@pytest.fixture
+def result(query_results, query, tables):
+    return query_results[query, tables].result()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -66,5 +66,6 @@ def test_top_rows_are_cut_before_they_are_shuffled(spark, small_tables, plan_of)
 
 
 @pytest.mark.parametrize("query", ALL_QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_an_empty_result(spark, empty_tables, query):
-    assert query(spark, empty_tables).collect() == []
+@pytest.mark.parametrize("tables", ["empty_tables"])
+def test_empty_tables_give_an_empty_result(result):
+    assert result.num_rows == 0

@@ -99,8 +99,7 @@ STATED_IN_SQL = {
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
-def test_query_matches_its_sql(spark, request, tables, query):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, STATED_IN_SQL[query])
+def test_query_matches_its_sql(request, tables, query, result):
+    expected = run_sql(request.getfixturevalue(tables), STATED_IN_SQL[query])
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
