@@ -129,7 +129,7 @@ def run_train(store: Store, options: Options) -> DataFrame:
 def run_predict(store: Store, options: Options) -> DataFrame:
     """Predict the next day with the saved models."""
     job = prediction.predict_nonlinear_from_store if options.nonlinear else prediction.predict_from_store
-    return restrict(job(store, options.rows), options.tickers)
+    return job(store, options.rows, options.tickers)
 
 
 def run_evaluate(store: Store, options: Options) -> DataFrame:

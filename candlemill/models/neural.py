@@ -53,15 +53,23 @@ class Network(NamedTuple):
 
 
 class History(NamedTuple):
-    """The loss after each epoch, in the target's own units. `best_epoch` counts from 1."""
+    """The loss and a plainer measure after each epoch, in the target's own units. `best_epoch` counts from 1.
+
+    That measure is the accuracy of a classifier, and otherwise the mean absolute error.
+    """
 
     best_epoch: int
     train_loss: list[float]
+    train_measure: list[float]
     test_loss: list[float]
+    test_measure: list[float]
 
 
 def fit(
-    inputs: np.ndarray, targets: np.ndarray, test_inputs: np.ndarray, test_targets: np.ndarray,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    test_inputs: np.ndarray,
+    test_targets: np.ndarray,
     settings: NetworkSettings,
 ) -> tuple[Network, History]:
     """Train until the test loss stops falling, and keep the best epoch. Test rows decide nothing else.
@@ -77,15 +85,20 @@ def fit(
     trainer = Trainer(network, settings, random)
     x, y = inputs.astype(np.float32), ((targets - base) / (unit or 1.0)).astype(np.float32)
 
-    best, best_epoch, train_loss, test_loss = network, 0, [], []
+    def judge(scores: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
+        measure = (scores >= 0) == truth if settings.classifies else np.abs(scores - truth)
+        return loss(scores, truth, settings.classifies), float(measure.mean())
+
+    best, best_epoch, lowest, epochs = network, 0, np.inf, []
     for epoch in range(1, settings.max_epochs + 1):
-        train_loss.append(loss(base + unit * trainer.run_epoch(x, y), targets, settings.classifies))
-        test_loss.append(loss(network.scores(test_inputs), test_targets, settings.classifies))
-        if epoch == 1 or test_loss[-1] < test_loss[best_epoch - 1]:
-            best, best_epoch = network._replace(parameters=network.parameters.copy()), epoch
+        on_train = judge(base + unit * trainer.run_epoch(x, y), targets)
+        on_test = judge(network.scores(test_inputs), test_targets)
+        epochs.append((*on_train, *on_test))
+        if epoch == 1 or on_test[0] < lowest:
+            best, best_epoch, lowest = network._replace(parameters=network.parameters.copy()), epoch, on_test[0]
         elif epoch - best_epoch >= settings.patience:
             break
-    return best, History(best_epoch, train_loss, test_loss)
+    return best, History(best_epoch, *map(list, zip(*epochs)))
 
 
 class Trainer:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from candlemill.models.fitting import predict_nonlinear
 from candlemill.operators import scoring
 from candlemill.operators.datasets import LATEST_ROWS, latest_rows
+from candlemill.sources.tables import restrict
 from candlemill.storage.scratch import materialise, tidying_up
 from candlemill.storage.store import Store
 from candlemill.storage.table import Table
@@ -40,11 +43,15 @@ def predict_latest(store: Store, features: DataFrame, models: DataFrame, rows: i
         return edition.write("latest", scoring.predict(recent, pairs))
 
 
-def predict_from_store(store: Store, rows: int = LATEST_ROWS) -> DataFrame:
-    """`predict_latest` with the store's own features and models."""
-    return predict_latest(store, store.features.read(), load_models(store.models), rows)
+def predict_from_store(store: Store, rows: int = LATEST_ROWS, tickers: Sequence[str] | None = None) -> DataFrame:
+    """`predict_latest` with the store's own features and models, for all tickers or those given."""
+    features, models = (restrict(table, tickers) for table in (store.features.read(), load_models(store.models)))
+    return predict_latest(store, features, models, rows)
 
 
-def predict_nonlinear_from_store(store: Store, rows: int = LATEST_ROWS) -> DataFrame:
+def predict_nonlinear_from_store(
+    store: Store, rows: int = LATEST_ROWS, tickers: Sequence[str] | None = None
+) -> DataFrame:
     """Score each ticker's latest rows with its saved boosted and neural models."""
-    return predict_nonlinear(latest_rows(store.features.read(), rows), load_models(store.nonlinear_models))
+    recent = latest_rows(restrict(store.features.read(), tickers), rows)
+    return predict_nonlinear(recent, restrict(load_models(store.nonlinear_models), tickers))

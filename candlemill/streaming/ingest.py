@@ -30,6 +30,8 @@ def stream_ingest_prices(
     its run's range, so just that stretch is rebuilt from the log and upserted. A correction can also spoil a
     row that was stored earlier. The day then goes back to an earlier run's row, or to what the table held
     before the stream first started, or is deleted.
+
+    `runs` is fixed when the stream starts, and the bars of any other run are ignored.
     """
     log = store.table("streamed_bars", _LOGGED_BARS)
     if not store.prices_before_stream.entries():

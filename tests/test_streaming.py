@@ -34,7 +34,9 @@ class Arrivals:
 
     def send(self, name, rows):
         (self.folder / name).mkdir(exist_ok=True)
-        pq.write_table(to_table(rows, INPUT_SCHEMAS[name]), self.folder / name / f"{next(self.numbers)}.parquet")
+        draft = self.folder / "draft.parquet"
+        pq.write_table(to_table(rows, INPUT_SCHEMAS[name]), draft)
+        draft.rename(self.folder / name / f"{next(self.numbers)}.parquet")
 
     def stream(self, name):
         return watch(self.spark, str(self.folder / name), INPUT_SCHEMAS[name], files_per_batch=1)
@@ -155,6 +157,20 @@ def test_a_replayed_batch_of_files_is_counted_once(spark, store, tmp_path):
     assert tuples(store.skipped_files.read(), "file_id", "status") == {(3, "empty"), (4, "unlisted")}
 
 
+def test_a_running_stream_picks_up_new_files(store, arrivals):
+    arrivals.send("raw_bars", [raw_bar(1, "2024-01-03", 1.0)])
+    running = feed.stream_latest_bars(store, arrivals.stream("raw_bars"), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        arrivals.send("raw_bars", [raw_bar(2, "2024-01-04", 2.0), raw_bar(3, "2024-01-02", 3.0)])
+        # The first call may be answered by a trigger that listed the folder just before the file came.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(feed.latest_bars(store).read(), "bar_id") == {(2,)}
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, store, small_tables):
     stream = replay(spark, table_path(small_tables, "raw_bars"), INPUT_SCHEMAS["raw_bars"], batches=4)
     feed.stream_latest_bars(store, stream).awaitTermination()

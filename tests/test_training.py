@@ -240,6 +240,7 @@ def test_a_training_report_explains_every_ticker(ready_store):
     assert {(ticker,) for ticker in [*entries, *skipped]} == tuples(ready_store.prices.read(), "ticker")
     history = entries["A"]["history"]
     assert len(history["train_loss"]) == len(history["test_loss"]) == min(100, history["best_epoch"] + 10)
+    assert history["test_accuracy"][history["best_epoch"] - 1] == entries["A"]["test"]["metrics"]["accuracy"]
     assert list(entries["A"]["test"]) == ["size", "metrics", "class_distribution"]
     confusion = edition.read("confusion").where("ticker = 'A'")
     assert tuples(confusion, "count(*)", "sum(n_forecasts)") == {(4, entries["A"]["test"]["size"])}
