@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlemill.functions.formulas import named
 from candlemill.operators.skew import balanced_join
 from candlemill.storage.scratch import materialise
 
+# The edges that one task contracts in memory.
+EDGES_PER_PART = 1_000_000
+
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """Map every `node` that is connected to a smaller one to the smallest such node, its `parent`.
@@ -25,6 +31,22 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def contract_locally(edges: DataFrame) -> DataFrame:
+    """Replace each bounded part of the `edges` between integer nodes by stars with the same components.
+
+    This drops redundant edges and shortens chains, which saves `smallest_connected` most of its passes.
+    """
+
+    def to_stars(part: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([part["node"].to_numpy(), part["parent"].to_numpy()], return_inverse=True)
+        roots = nodes[smallest_connected_local(ends.reshape(2, -1), len(nodes))]
+        return pa.table({"node": nodes, "parent": roots}).filter(nodes != roots)
+
+    parts = max(1, math.ceil(edges.count() / EDGES_PER_PART))
+    dealt = edges.selectExpr("node", "parent", f"pmod(xxhash64(node, parent), {parts}) AS part")
+    return materialise(dealt.groupBy("part").applyInArrow(to_stars, "node long, parent long"))
+
+
 def smallest_connected_local(ends: np.ndarray, n_nodes: int) -> np.ndarray:
     """The same within one task, for edges given as two rows of node numbers."""
     labels = np.arange(n_nodes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,6 +32,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many open `preferring` blocks rely on each setting of each session.
+_preferred: Counter[tuple[int, str]] = Counter()
+_preferred_lock = threading.Lock()
+
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -41,18 +47,28 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session's owner has left unset."""
-    applied = _set_where_unset(spark, settings)
+    """Within the block, apply those of `settings` that the session's owner has left unset.
+
+    Blocks may overlap in several threads. A setting holds until the last block that asked for it ends.
+    """
+    session = id(spark)
+    with _preferred_lock:
+        held = [name for name in settings if _preferred[session, name]] + _set_where_unset(spark, settings)
+        _preferred.update((session, name) for name in held)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _preferred_lock:
+            for name in held:
+                _preferred[session, name] -= 1
+                if not _preferred[session, name]:
+                    del _preferred[session, name]
+                    spark.conf.unset(name)
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:

@@ -4,14 +4,29 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 from pyarrow import fs
 
+from candlemill.storage.files import Folder
+
 
 def is_mounted(uri: str) -> bool:
     return uri.startswith(("file:", "/"))
 
 
+def task_uri(folder: Folder) -> str:
+    """Create `folder` for tasks to write to, and return its address.
+
+    Tasks never create folders. So where a local path is not a mount that the executors share, their writes fail
+    instead of scattering files over their own disks.
+    """
+    folder.create()
+    return folder.uri()
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for an absolute local path or a Hadoop-style URI."""
     if is_mounted(uri):
@@ -19,9 +34,15 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def write_whole(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
+@contextmanager
+def writing_whole(system: fs.FileSystem, folder: str, name: str) -> Iterator[BinaryIO]:
     """Write under a hidden name first, so that a watcher or a repeated task never sees half a file."""
     hidden = f"{folder}/.{uuid.uuid4().hex}"
     with system.open_output_stream(hidden, compression=None) as stream:
-        stream.write(content)
+        yield stream
     system.move(hidden, f"{folder}/{name}")
+
+
+def write_whole(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
+    with writing_whole(system, folder, name) as stream:
+        stream.write(content)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.session import WIDE_ROW_SETTINGS, is_local, preferring
 from candlemill.storage.files import Folder
 
+# Once a result is written, nothing reads the shuffles behind it again. Left alone, their files stay on the
+# executors' disks until the application happens to collect its garbage.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _open_stages: ContextVar[list[_Stage] | None] = ContextVar("open_stages", default=None)
 
 
@@ -48,10 +53,23 @@ def materialise(frame: DataFrame) -> DataFrame:
     The copy is a Parquet table in the shared folder. It outlives any executor, its readers still prune
     columns, and the planner knows its size when it chooses a join strategy.
     """
-    stage = _Stage(frame.sparkSession)
-    if (stages := _open_stages.get()) is not None:
-        stages.append(stage)
-    return write_and_reload(frame, stage)
+    return _write_stage(frame, _open_stages.get())
+
+
+def leaving_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator of many steps run at once and give back the disk that its steps took.
+
+    Its first argument must be a DataFrame. Shuffle files go after every step and materialised copies at the end.
+    The result is a copy like any other that `materialise` makes.
+    """
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers_stages = _open_stages.get()
+        with preferring(args[0].sparkSession, RELEASE_SHUFFLES), tidying_up():
+            return _write_stage(operator(*args, **kwargs), callers_stages)
+
+    return run
 
 
 @contextmanager
@@ -70,6 +88,13 @@ def tidying_up() -> Iterator[None]:
             stage.discard()
 
 
+def _write_stage(frame: DataFrame, stages: list[_Stage] | None) -> DataFrame:
+    stage = _Stage(frame.sparkSession)
+    if stages is not None:
+        stages.append(stage)
+    return write_and_reload(frame, stage)
+
+
 class _Stage(Folder):
     """A folder under a fresh random name. It is the only kind of path that this package ever removes."""
 
