@@ -91,13 +91,22 @@ class HotKeys:
             return facts, lookup
 
         def with_slot(side: DataFrame, slot: str) -> DataFrame:
-            return side.join(self._slots, self.keys, "left").selectExpr(*side.columns, f"{slot} AS slot")
+            return self._match(side, "left").selectExpr(*side.columns, f"{slot} AS slot")
 
         return (
             with_slot(facts, f"pmod(xxhash64({spread_by}), coalesce(_slots, 1L))"),
             with_slot(lookup, "explode(sequence(0L, coalesce(_slots, 1L) - 1))"),
         )
 
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is hot."""
+        return self._match(rows, "left_semi") if self else rows.limit(0)
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        """A key that holds a null joins with nothing, but its rows are shuffled together all the same."""
+        same_key = " AND ".join(f"{key} <=> _hot_{key}" for key in self.keys)
+        return rows.join(self._slots, F.expr(same_key), how)
+
     @cached_property
     def _slots(self) -> DataFrame | None:
         spark, size = self._rows.sparkSession, f"sum({self._size})"
@@ -106,7 +115,8 @@ class HotKeys:
         if total <= share:
             return None
         heavy = self._rows.groupBy(*self.keys).agg(*named(_size=size)).where(f"_size > {share}D")
-        slots = heavy.selectExpr(*self.keys, f"ceil({SLOTS_PER_SHARE} * _size / {share}D) AS _slots")
+        hot_keys = [f"{key} AS _hot_{key}" for key in self.keys]
+        slots = heavy.selectExpr(*hot_keys, f"ceil({SLOTS_PER_SHARE} * _size / {share}D) AS _slots")
         found = slots.toArrow()
         return F.broadcast(spark.createDataFrame(found, slots.schema)) if found.num_rows else None
 
