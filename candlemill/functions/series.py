@@ -48,6 +48,10 @@ class Series:
         """The last non-null value on any earlier row."""
         return f"last({value}, true) {self._over('UNBOUNDED', '1 PRECEDING')}"
 
+    def gathered(self, value: str) -> str:
+        """The non-null values of the entire series, as a list in order."""
+        return f"collect_list({value}) {self._over('UNBOUNDED', 'UNBOUNDED FOLLOWING')}"
+
     def rolling(self, aggregate: str, value: str, rows: int, *, has_nulls: bool = False) -> str:
         """`aggregate` over the last `rows` rows, null unless all of them exist and hold a value.
 

@@ -8,20 +8,21 @@ so the gap is the sum of all earlier changes, each damped by a power of d. Worki
 the prices out of the sums: a flat series gives exactly 0, and the MACD loses no digits to cancellation.
 
 The damped sum is a running sum of change / d**step, scaled back by d**step. As d**-step would overflow on
-a long history, steps restart in every chunk of CHUNK_ROWS rows, and a chunk inherits the last gap of the one
-before it. Changes from two chunks back weigh under 1e-34, far below the precision of a double.
+a long history, steps restart in chunks of rows. A chunk inherits the gap at the end of the one before it, which
+is folded from the sums of all earlier chunks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from candlemill.functions.formulas import Layer
 from candlemill.functions.series import TICKER, Series
 
 CHUNK_ROWS = 1024
-# The spans for which a chunk neither overflows nor is too short to forget what came before it.
-SUPPORTED_SPANS = range(4, 27)
+# Short spans get shorter chunks, so that d**-step stays below e to this power.
+MAX_EXPONENT = 530
 
 
 def gap(span: int) -> str:
@@ -31,20 +32,23 @@ def gap(span: int) -> str:
 
 def gap_layers(change: str, position: str, spans: Sequence[int]) -> list[Layer]:
     """Layers that end in `gap(span)` for each span, given a series' row-to-row `change` and the row's `position`."""
-    if not set(spans) <= set(SUPPORTED_SPANS):
-        raise ValueError(f"spans must lie between {SUPPORTED_SPANS[0]} and {SUPPORTED_SPANS[-1]}: {spans}")
+    if min(spans) < 2:
+        raise ValueError(f"spans must be at least 2: {spans}")
+    rows = min(CHUNK_ROWS, int(MAX_EXPONENT / -math.log(_decay(min(spans)))))
     # Both windows are served by the same sort.
     within_chunk, across_chunks = Series((*TICKER.keys, "chunk")), Series(TICKER.keys, "chunk, date")
 
-    steps = {"chunk": f"({position} - 1) div {CHUNK_ROWS}", "step": f"({position} - 1) % {CHUNK_ROWS} + 1"}
-    damping, own_gaps, gaps = {}, {}, {}
+    steps = {"chunk": f"({position} - 1) div {rows}", "step": f"({position} - 1) % {rows} + 1"}
+    damping, own_gaps, chunk_ends, gaps = {}, {}, {}, {}
     for span in spans:
         damping[f"damping_{span}"] = f"pow({_decay(span)}D, step)"
         undamped = f"try_divide(coalesce({change}, 0D) * {_decay(span)}D, damping_{span})"
         own_gaps[f"own_gap_{span}"] = f"damping_{span} * {within_chunk.running('sum', undamped)}"
-        inherited = across_chunks.last_before(f"if(step = {CHUNK_ROWS}, own_gap_{span}, null)")
-        gaps[gap(span)] = f"own_gap_{span} + damping_{span} * coalesce({inherited}, 0D)"
-    return [steps, damping, own_gaps, gaps]
+        chunk_ends[f"ends_{span}"] = across_chunks.gathered(f"if(step = {rows}, own_gap_{span}, null)")
+        fold = f"(carried, own) -> carried * {_decay(span) ** rows}D + own"
+        inherited = f"if(chunk = 0, 0D, aggregate(slice(ends_{span}, 1, int(chunk)), 0D, {fold}))"
+        gaps[gap(span)] = f"own_gap_{span} + damping_{span} * {inherited}"
+    return [steps, damping, own_gaps, chunk_ends, gaps]
 
 
 def macd_line(fast: int, slow: int) -> str:

@@ -1,14 +1,27 @@
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from candlemill.functions import smoothing
+from candlemill.functions.formulas import select_layered
+from candlemill.functions.series import TICKER
 from candlemill.operators.features import compute_features, conform_features
 from candlemill.plans.features import build_features, refresh_features
 from candlemill.queries.features import FAMILIES
 from candlemill.schemas import FEATURE_NAMES, PRICES
 from candlemill.sources.tables import read_table
-from tests.support import assert_same_rows, business_dates, price_rows, random_walk, stopped_before, to_frame, tuples
+from tests.support import (
+    assert_same_rows,
+    business_dates,
+    column,
+    price_rows,
+    random_walk,
+    stopped_before,
+    to_frame,
+    tuples,
+)
 
 
 def features_of(spark, closes, volumes=None, columns=FEATURE_NAMES):
@@ -36,9 +49,21 @@ def test_exponential_averages_stay_exact_over_many_chunks_and_a_collapse(spark):
     np.testing.assert_allclose(found.macd_signal / level, average(line, 9) / level, atol=1e-12, rtol=0)
 
 
-def test_spans_that_the_chunks_cannot_carry_are_refused():
+@pytest.mark.parametrize("spans", [[200], [2, 3000]])
+def test_an_average_of_any_span_equals_the_plain_recursion(spark, spans):
+    closes = random_walk(5000, 3)
+    steps = {"move": f"close - {TICKER.lag('close')}", "row_no": TICKER.position()}
+    layers = [steps, *smoothing.gap_layers("move", "row_no", spans)]
+    prices = to_frame(spark, price_rows("A", closes), PRICES)
+    gaps = select_layered(prices, layers, ["date", *map(smoothing.gap, spans)])
+    for span in spans:
+        expected = list(accumulate(closes, lambda average, close: average + (close - average) * 2 / (span + 1)))
+        np.testing.assert_allclose(np.subtract(closes, column(gaps, smoothing.gap(span))), expected, rtol=1e-11)
+
+
+def test_a_span_below_two_is_refused():
     with pytest.raises(ValueError, match="spans"):
-        smoothing.gap_layers("move", "row_no", [200])
+        smoothing.gap_layers("move", "row_no", [1])
 
 
 def test_a_flat_series_has_exact_zeros_and_no_ratios_of_noise(spark):
