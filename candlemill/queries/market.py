@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import correlation, distributions, drawdowns, factor, market
+from candlemill.operators import correlation, distributions, drawdowns, factor, market, peers
 from candlemill.operators.trends import daily_returns
 from candlemill.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five of each ticker's most correlated peers."""
-    return correlation.approx_peers(read_table(spark, data_dir, "prices"))
+    return peers.approx_peers(read_table(spark, data_dir, "prices"))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

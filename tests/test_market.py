@@ -1,8 +1,9 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from candlemill.operators import correlation, feed
+from candlemill.operators import correlation, feed, peers
 from candlemill.operators.tiles import pairwise_pearson
 from candlemill.operators.trends import daily_returns
 from candlemill.queries import ingest, market
@@ -76,8 +77,8 @@ def test_probing_a_part_of_a_large_market_finds_nearly_the_best_peers(spark):
     best = exact.groupby(level=0, group_keys=False).nlargest(5)
 
     prices = prices_from_returns(spark, returns)
-    found = correlation.approx_peers(prices, block=32).toArrow()
-    assert_same_rows(correlation.approx_peers(prices.repartition(3), block=32), found, tolerance=0)
+    found = peers.approx_peers(prices, block=32).toArrow()
+    assert_same_rows(peers.approx_peers(prices.repartition(3), block=32), found, tolerance=0)
     found = found.to_pandas().set_index(["ticker", "peer"]).correlation
     np.testing.assert_allclose(found, exact[found.index], atol=1e-9)
     assert found.groupby(level=0).size().max() == 5
@@ -85,6 +86,29 @@ def test_probing_a_part_of_a_large_market_finds_nearly_the_best_peers(spark):
     assert best[best >= 0.8].index.isin(found.index).mean() >= 0.95
 
 
+def test_twins_are_found_wherever_their_histories_overlap(spark):
+    """Unrelated tickers, and twins that end early, start late, pause, or miss scattered days."""
+    random, size, days = np.random.default_rng(3), 2500, np.arange(250)
+    moves = random.normal(0, 0.01, (size, 250))
+    moves[1:400:2] = moves[0:400:2] + random.normal(0, 0.006, (200, 250))
+    is_kept = np.ones(moves.shape, bool)
+    is_kept[0:100:2], is_kept[1:100:2] = days <= 160, days >= 90
+    is_kept[100:200:2] = days <= 70
+    is_kept[200:300:2] = (days < 40) | (days > 210)
+    is_kept[300:400] = (random.random((50, 250)) < 0.4).repeat(2, axis=0)
+    tickers, places = np.nonzero(is_kept)
+    closes = np.cumprod(1 + moves, axis=1)[is_kept]
+    rows = pd.DataFrame({"ticker": tickers.astype(str), "date": np.array(business_dates(250))[places], "close": closes})
+    returns = rows.assign(move=rows.groupby("ticker").close.pct_change()).pivot(index="ticker", columns="date").move
+    n_days, exact = pairwise_pearson(returns.to_numpy(), returns.to_numpy())
+    exact[(n_days < 60) | np.eye(size, dtype=bool)] = 0
+
+    found = peers.approx_peers(spark.createDataFrame(pa.table(rows))).toPandas()
+    assert (exact >= 0.8).sum() > 250
+    assert (found.correlation >= 0.8).sum() >= 0.95 * (exact >= 0.8).sum()
+    assert 0.9 * np.sort(exact)[:, -5:].sum() <= found.correlation.sum() < np.sort(exact)[:, -5:].sum()
+
+
 @both_table_sets
 def test_the_market_factor_is_the_leading_singular_vector(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
