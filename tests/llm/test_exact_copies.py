@@ -19,7 +19,8 @@ def brute_force(rows):
     for text, ids in groups.items():
         keep_id = max((doc_id for doc_id in ids if doc_id is not None), default=None)
         digest = hashlib.sha256(text.encode()).hexdigest()
-        expected.update((doc_id, keep_id, len(ids), row == ids.index(keep_id), digest) for row, doc_id in enumerate(ids))
+        kept_row = ids.index(keep_id)
+        expected.update((doc_id, keep_id, len(ids), row == kept_row, digest) for row, doc_id in enumerate(ids))
     return expected
 
 

@@ -45,7 +45,7 @@ def test_held_out_texts_are_recognised_and_accepted(spark, model):
 
 
 def test_texts_far_from_every_centroid_go(spark, model):
-    rows = [(1, text_in("λο γος φι σο πα τε ρα", 80, 1)), (2, "zzzz " * 80), (3, "12 + 30"), (4, None), (5, "kami tora")]
+    rows = [(1, text_in("λο γος φι σο πα τε ρα", 80, 1)), (2, "zzzz " * 80), (3, "12"), (4, None), (5, "kami tora")]
     kept = drop_rejected(frame(spark, rows), model)
     assert kept.columns == frame(spark, rows).columns
     assert bag(kept, "doc_id") == Counter([(5,)])
@@ -53,7 +53,7 @@ def test_texts_far_from_every_centroid_go(spark, model):
 
 def test_odd_rows(spark, model):
     mostly_second = text_in(SYLLABLES["aa"][0], 2000, 1) + " " + text_in(SYLLABLES["bb"][0], 200, 2) * 1000
-    rows = [(1, None), (2, ""), (3, "42 ½ _ 😀"), (None, "KAKIMA TORA"), (4, "tomina"), (4, "tomina"), (5, mostly_second)]
+    rows = [(1, None), (2, ""), (3, "42 ½ _ 😀"), (None, "KAKIMA TORA"), *[(4, "tomina")] * 2, (5, mostly_second)]
     assert bag(identify_languages(frame(spark, rows), model), "doc_id", "lang_pred", "score = 0") == Counter(
         [*((n, "und", True) for n in (1, 2, 3)), (None, "aa", False), *[(4, "aa", False)] * 2, (5, "bb", False)]
     )

@@ -34,7 +34,8 @@ def corpus():
     rows += [(100 + n, edited(prose(300, 99), n % 4, n)) for n in range(12)]
     rows += [(200 + n, prose(90, n, vocabulary=2)) for n in range(10)]
     exact = prose(200, 300)
-    rows += [(300, f"<{exact[:400]}>"), (301, f"[{exact[:400]}]"), (302, f"<{exact[-399:]}>"), (303, f"[{exact[-399:]}]")]
+    rows += [(300, f"<{exact[:400]}>"), (301, f"[{exact[:400]}]")]
+    rows += [(302, f"<{exact[-399:]}>"), (303, f"[{exact[-399:]}]")]
     rows += [(310, "a" * 401), (311, "b" * 400), (312, "xyz" * 50_000), (313, prose(90, 313) + "|" + prose(90, 313))]
     return rows + odd_documents()
 
