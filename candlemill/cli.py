@@ -11,7 +11,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.datasets import LATEST_ROWS
-from candlemill.plans import daily, download, features, ingest, migrations, prediction, reports, training
+from candlemill.operators.forecasts import backtest
+from candlemill.plans import (
+    daily,
+    download,
+    features,
+    ingest,
+    migrations,
+    prediction,
+    reports,
+    restatement,
+    training,
+    watchlist,
+)
 from candlemill.session import open_session
 from candlemill.sources.exports import read_export
 from candlemill.sources.inbox import Inbox
@@ -20,6 +32,7 @@ from candlemill.sources.tables import INPUT_SCHEMAS, restrict
 from candlemill.sources.vendor import FolderVendor, HttpVendor, Vendor
 from candlemill.storage.files import Folder
 from candlemill.storage.store import Store
+from candlemill.storage.table import months
 from candlemill.streaming import feed, files, forecasts, prices, runner
 from candlemill.streaming.ingest import stream_ingest_prices
 
@@ -37,7 +50,7 @@ OPTIONS = {
     "export": {"help": "file or folder of the export"},
     "--format": {"choices": ("csv", "json", "orc", "parquet"), "default": "csv"},
     "--ticker": {"help": "the ticker of an export that has no column for it"},
-    "--settings": {"type": Settings.load, "help": "JSON settings file; stands in for --runs and --requests"},
+    "--settings": {"type": Settings.load, "help": "JSON settings file; stands in for --runs, --requests and --tickers"},
     "--runs": {"help": "Parquet table of ingest runs"},
     "--requests": {"help": "Parquet table of report requests"},
     "--raw-bars": {"help": "Parquet table or watched folder of raw bars; by default the store's downloads"},
@@ -46,26 +59,48 @@ OPTIONS = {
     "--forecasts": {"help": "Parquet table or watched folder of logged forecasts"},
     "--inbox": {"help": "folder in which vendor files arrive"},
     "--vendor": {"help": "URL template with {ticker}, {start}, {end} and {interval}, or a folder of files"},
+    "--answers": {"help": "Parquet table of recorded vendor answers; stands in for --vendor"},
     "--connections": {"type": int, "default": download.CONNECTIONS, "help": "requests in flight at once"},
-    "--tickers": {"nargs": "+", "help": "by default all tickers"},
+    "--tickers": {"nargs": "+", "help": "by default those of the settings, or else all"},
     "--start": {"type": date.fromisoformat},
     "--end": {"type": date.fromisoformat},
-    "--stages": {"nargs": "+", "choices": daily.STAGES, "default": daily.STAGES},
-    "--run-name": {"help": "a restart under the same name skips the finished stages"},
+    "--stages": {"nargs": "+", "choices": watchlist.STAGES, "help": "by default all of the command's stages"},
+    "--run-name": {"help": "commands with the same name and settings continue one run, and skip its finished stages"},
     "--rows": {"type": int, "default": LATEST_ROWS, "help": "latest rows to score per ticker"},
     "--nonlinear": {"action": "store_true", "help": "score with the boosted and neural models"},
+    "--pooled": {"action": "store_true", "help": "score with the pooled direction model"},
     "--files-per-batch": {"type": int, "default": files.FILES_PER_BATCH},
     "--every": {"help": "trigger interval such as '1 minute'; by default, stop after catching up"},
 }
 
 
 def run_daily(store: Store, options: Options) -> DataFrame:
-    """Migrate, ingest, build features and write the reports; with a vendor, download first."""
-    runs = _runs(store, options)
-    if options.vendor:
-        download.download(store, runs, _vendor(store, options), options.connections)
-    requests = _requests(store, options)
-    return daily.daily_run(store, runs, _raw_bars(store, options), requests, options.stages, options.run_name)
+    """Migrate, ingest, update the features and write the reports; with a vendor, download first."""
+    return daily.daily_run(
+        store,
+        _runs(store, options),
+        _table(store, options, "raw_bars", "raw_bars") if options.raw_bars else None,
+        _requests(store, options),
+        options.stages or daily.STAGES,
+        options.run_name,
+        _vendor(store, options) if options.vendor or options.answers else None,
+        options.connections,
+        _tickers(options),
+    )
+
+
+def run_watchlist(store: Store, options: Options) -> DataFrame:
+    """Download, ingest, build features, train, predict and report, for just the configured tickers."""
+    stages = options.stages or watchlist.STAGES
+    return watchlist.watchlist_run(
+        store,
+        _runs(store, options),
+        _vendor(store, options) if "download" in stages else None,
+        stages,
+        options.run_name,
+        options.settings and options.settings.default_ticker,
+        options.connections,
+    )
 
 
 def run_migrate(store: Store, options: Options) -> None:
@@ -80,9 +115,19 @@ def run_download(store: Store, options: Options) -> DataFrame:
 
 def run_ingest(store: Store, options: Options) -> DataFrame:
     """Load raw bars into the price table, and quarantine and count those that are unusable."""
-    runs, raw_bars = _runs(store, options), _raw_bars(store, options)
-    ingest.ingest_prices(store, runs, raw_bars)
-    return ingest.quarantine_bars(store, runs, raw_bars).groupBy("reason").count()
+    if options.raw_bars:
+        rejected = ingest.ingest_runs(store, _runs(store, options), _table(store, options, "raw_bars", "raw_bars"))
+    elif store.runs.version():
+        rejected = ingest.ingest_downloads(store)
+    else:
+        raise SystemExit("candlemill: nothing has been downloaded, so this command needs --runs and --raw-bars")
+    return rejected.groupBy("reason").count()
+
+
+def run_readjust(store: Store, options: Options) -> DataFrame:
+    """Restate stored histories for the splits and dividends after them; run it before those bars are ingested."""
+    restated = restatement.readjust_prices(store, _raw_bars(store, options))
+    return restated.where("n_actions > 0").select("ticker", "factor", "n_actions").distinct()
 
 
 def run_ingest_files(store: Store, options: Options) -> DataFrame:
@@ -99,7 +144,7 @@ def run_ingest_export(store: Store, options: Options) -> None:
 
 def run_features(store: Store, options: Options) -> None:
     """Compute and store the 51 features."""
-    features.build_features(store, options.tickers)
+    features.build_features(store, _tickers(options))
 
 
 def run_refresh(store: Store, options: Options) -> DataFrame:
@@ -109,7 +154,11 @@ def run_refresh(store: Store, options: Options) -> DataFrame:
 
 def run_query(store: Store, options: Options) -> DataFrame:
     """Select stored prices, ordered by date and ticker."""
-    selected = restrict(store.prices.read(), options.tickers, options.start, options.end)
+    tickers, start, end = options.tickers, options.start, options.end
+    if settings := options.settings:
+        tickers = tickers or settings.query_tickers
+        start, end = (given or configured for given, configured in zip((start, end), settings.query_limits))
+    selected = restrict(store.prices.read(partitions=months(start or date.min, end or date.max)), tickers, start, end)
     return selected.drop("timestamp_utc").orderBy("date", "ticker")
 
 
@@ -121,15 +170,17 @@ def run_report(store: Store, options: Options) -> DataFrame:
 def run_train(store: Store, options: Options) -> DataFrame:
     """Train, evaluate and save models of one kind."""
     if options.kind in training.RECIPES:
-        return training.train(store, training.RECIPES[options.kind], options.tickers)
+        return training.train(store, training.RECIPES[options.kind], _tickers(options))
     job = training.train_pooled if options.kind == "pooled" else training.tune_logistic
-    return job(store, options.tickers)
+    return job(store, _tickers(options))
 
 
 def run_predict(store: Store, options: Options) -> DataFrame:
     """Predict the next day with the saved models."""
+    if options.pooled:
+        return prediction.predict_pooled_from_store(store, options.rows, _tickers(options))
     job = prediction.predict_nonlinear_from_store if options.nonlinear else prediction.predict_from_store
-    return job(store, options.rows, options.tickers)
+    return job(store, options.rows, _tickers(options))
 
 
 def run_evaluate(store: Store, options: Options) -> DataFrame:
@@ -137,6 +188,11 @@ def run_evaluate(store: Store, options: Options) -> DataFrame:
     return reports.forecast_metrics_report(store, _table(store, options, "forecasts", "forecasts"))
 
 
+def run_backtest(store: Store, options: Options) -> DataFrame:
+    """Backtest following the logged forecasts against holding each ticker."""
+    return backtest(_table(store, options, "forecasts", "forecasts"), store.prices.read())
+
+
 def run_stream(store: Store, options: Options) -> None:
     """Run a streaming job on watched folders."""
 
@@ -162,29 +218,33 @@ def run_stream(store: Store, options: Options) -> None:
 
 
 def run_compact(store: Store, options: Options) -> None:
-    """Compact the price and feature tables, and print the folders that the store no longer uses."""
+    """Lay the price and feature tables out anew, and print the folders that the store no longer uses."""
     store.prices.compact()
     store.features.compact()
     for path in store.unused_paths():
         print(path)
 
 
-_RUNS = ("--settings", "--runs")
-_VENDOR = ("--vendor", "--connections")
+_RUNS = ("--settings", "--runs", "--run-name")
+_VENDOR = ("--vendor", "--answers", "--connections")
+_TICKERS = ("--settings", "--tickers")
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "daily": (run_daily, (*_RUNS, *_VENDOR, "--raw-bars", "--requests", "--stages", "--run-name")),
+    "daily": (run_daily, (*_RUNS, *_VENDOR, "--raw-bars", "--requests", "--tickers", "--stages")),
+    "watchlist": (run_watchlist, (*_RUNS, *_VENDOR, "--stages")),
     "migrate": (run_migrate, ("--prices", "--features")),
     "download": (run_download, (*_RUNS, *_VENDOR)),
     "ingest": (run_ingest, (*_RUNS, "--raw-bars")),
     "ingest-files": (run_ingest_files, ("--inbox",)),
     "ingest-export": (run_ingest_export, ("export", "--format", "--ticker", "--start", "--end")),
-    "features": (run_features, ("--tickers",)),
+    "readjust": (run_readjust, ("--raw-bars",)),
+    "features": (run_features, _TICKERS),
     "refresh": (run_refresh, ()),
-    "query": (run_query, ("--tickers", "--start", "--end")),
+    "query": (run_query, (*_TICKERS, "--start", "--end")),
     "report": (run_report, ("--settings", "--requests")),
-    "train": (run_train, ("kind", "--tickers")),
-    "predict": (run_predict, ("--tickers", "--rows", "--nonlinear")),
+    "train": (run_train, ("kind", *_TICKERS)),
+    "predict": (run_predict, (*_TICKERS, "--rows", "--nonlinear", "--pooled")),
     "evaluate": (run_evaluate, ("--forecasts",)),
+    "backtest": (run_backtest, ("--forecasts",)),
     "stream": (
         run_stream,
         ("job", *_RUNS, "--raw-bars", "--prices", "--forecasts", "--inbox", "--files-per-batch", "--every"),
@@ -230,10 +290,14 @@ def _table(store: Store, options: Options, option: str, name: str) -> DataFrame:
 
 def _runs(store: Store, options: Options) -> DataFrame:
     if options.settings:
-        return options.settings.runs(store.spark)
+        return options.settings.runs(store.spark, options.run_name)
     return _table(store, options, "runs", "ingest_runs")
 
 
+def _tickers(options: Options) -> list[str] | None:
+    return options.tickers or options.settings and options.settings.tickers or None
+
+
 def _requests(store: Store, options: Options) -> DataFrame:
     if options.settings:
         return options.settings.requests(store.spark)
@@ -244,6 +308,8 @@ def _raw_bars(store: Store, options: Options) -> DataFrame:
     return _table(store, options, "raw_bars", "raw_bars") if options.raw_bars else store.raw_bars.read()
 
 
-def _vendor(store: Store, options: Options) -> Vendor:
+def _vendor(store: Store, options: Options) -> Vendor | DataFrame:
+    if options.answers:
+        return _table(store, options, "answers", "vendor_answers")
     address = _required(options, "vendor")
     return HttpVendor(address) if "{ticker}" in address else FolderVendor(Folder(store.spark, address).uri())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from candlemill.functions.formulas import derive, listed, named, sigmoid
 from candlemill.models import logistic
@@ -51,6 +51,16 @@ def predict_pooled(rows: DataFrame, model: Coefficients | None) -> DataFrame:
     return scored.limit(0) if model is None else scored
 
 
+def score_saved(rows: DataFrame, model: Row, scaling: DataFrame) -> DataFrame:
+    """Score rows of raw inputs. A null input, or a ticker that the model was not trained with, gives nulls."""
+    standard = {name: f"({name} - means[{place}]) / scales[{place}]" for place, name in enumerate(MODEL_INPUTS)}
+    limited = {name: f"signum({name}) * least(abs({name}), {model.input_limit})" for name in MODEL_INPUTS}
+    inputs = derive(derive(rows.join(scaling, "ticker", "left"), **standard), **limited)
+    return derive(inputs, log_odds=_score(np.append(model.weights, model.intercept))).selectExpr(
+        *DAY_KEY, "int(log_odds > 0) AS predicted_up", f"{sigmoid('log_odds')} AS predicted_up_probability"
+    )
+
+
 def _score(parameters: np.ndarray) -> str:
     return " + ".join(f"{value!r}D * {name}" for value, name in zip(parameters.tolist(), (*MODEL_INPUTS, "1")))
 

@@ -27,7 +27,12 @@ from candlemill.schemas import BAR_NUMBERS, DAY_KEY, PRICE_COLUMNS
 BAR_TIME_UTC = in_utc("bar_time", "utc_offset_minutes")
 
 # The greatest double that fits a bigint.
-_MAX_VOLUME = "9223372036854774784D"
+MAX_VOLUME = 9223372036854774784
+
+
+def whole_shares(volume: str) -> str:
+    """`volume` rounded half to even, or null if that does not fit a bigint."""
+    return f"if({volume} <= {MAX_VOLUME}D, bigint(rint({volume})), null)"
 
 
 def normalise(raw_bars: DataFrame, numbers: Sequence[str] = BAR_NUMBERS) -> DataFrame:
@@ -36,13 +41,16 @@ def normalise(raw_bars: DataFrame, numbers: Sequence[str] = BAR_NUMBERS) -> Data
 
 
 def adjust(bars: DataFrame) -> DataFrame:
-    """Scale prices and volume for dividends and splits by `factor`, the ratio of adjusted to plain close."""
+    """Scale prices and volume for dividends and splits by `factor`, the ratio of adjusted to plain close.
+
+    A missing volume is 0. One that is too large to store is null, which keeps its row out of the price table.
+    """
     shares = "greatest(volume / if(factor = 0, 1D, factor), 0D)"
     return derive(
         derive(bars, factor=f"coalesce({finite('try_divide(adj_close, close)')}, 1D)"),
         **{name: finite(f"{name} * factor") for name in ("open", "high", "low")},
         close="adj_close",
-        volume=f"bigint(least(rint({shares}), {_MAX_VOLUME}))",
+        volume=whole_shares(shares),
     )
 
 

@@ -1,17 +1,14 @@
-"""What the raw feed shows besides prices: restatements, corporate actions and repeated fetching."""
+"""What the raw feed shows besides prices: restatements and repeated fetching."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions.calendar import month_text
-from candlemill.functions.formulas import derive, named
-from candlemill.functions.series import Series
-from candlemill.operators.bars import midnight_bars, normalise
-from candlemill.operators.keyed import latest
+from candlemill.functions.formulas import named
+from candlemill.operators.bars import normalise
 from candlemill.operators.ordered import OrderedGroups
 from candlemill.operators.skew import HotKeys
-from candlemill.schemas import ACTION_NUMBERS, DAY_KEY
 
 ARRIVAL_ORDER = ("received_at", "bar_id")
 # 2**14 registers per sketch give a standard error of 0.8%.
@@ -43,24 +40,6 @@ def bar_revisions(raw_bars: DataFrame) -> DataFrame:
     )
 
 
-def corporate_actions(raw_bars: DataFrame, prices: DataFrame) -> DataFrame:
-    """Dividends and splits on the last delivered bar of each day, with the stored rows that predate them.
-
-    Actions are sorted in among the ticker's price rows, so that a running count replaces a range join.
-    """
-    actions = (
-        latest(midnight_bars(normalise(raw_bars, ACTION_NUMBERS)), DAY_KEY, ARRIVAL_ORDER)
-        .selectExpr(*DAY_KEY, "stack(2, 'dividend', dividends, 'split', stock_splits) AS (action, amount)")
-        .where("amount > 0")
-    )
-    timeline = Series(("ticker",), "date, action NULLS LAST")
-    return (
-        actions.unionByName(prices.select(*DAY_KEY), allowMissingColumns=True)
-        .transform(derive, stored_rows_before=timeline.running("count_if", "action IS NULL"))
-        .where("action IS NOT NULL")
-    )
-
-
 def approx_cardinality(raw_bars: DataFrame) -> DataFrame:
     """Rows, and estimated distinct tickers and bars, per day and month of arrival and for 'all'.
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candlemill.functions.formulas import derive, is_finite, named
-from candlemill.functions.series import Series
+from candlemill.functions.series import TICKER, Series
 from candlemill.operators.datasets import NEXT_CLOSE_RISES, next_closes
-from candlemill.operators.metrics import mae, rmse
+from candlemill.operators.keyed import latest
+from candlemill.operators.metrics import rmse
 from candlemill.operators.skew import HotKeys
 from candlemill.schemas import DAY_KEY
 
@@ -39,18 +40,33 @@ def direction_outcomes(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def running_errors(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per model and ticker, the errors of the settled price forecasts and the number still pending."""
-    error = "predicted - actual"
-    return price_outcomes(forecasts, prices).groupBy(*MODEL_TICKER).agg(
-        *named(
-            n_settled="count(actual)",
-            n_pending="count(*) - count(actual)",
-            bias=f"avg({error})",
-            mae=mae(error),
-            rmse=rmse(error),
-        )
+def backtest(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per model and ticker, holding it only after the days whose test forecast says that it rises, without costs.
+
+    A forecast counts if it was logged before the day it is about, and of several for one day the latest does.
+    `hold_return` is for holding on all the same days. `max_drawdown` is the strategy's deepest fall from a peak.
+    """
+    days = derive(next_closes(prices), next_date=TICKER.lead("date")).where("close > 0 AND next_date IS NOT NULL")
+    has_probability = "up_probability BETWEEN 0 AND 1"
+    usable = forecasts.where(f"split = 'test' AND ({has_probability} OR {IS_PRICE_FORECAST})")
+    timely = HotKeys(usable, DAY_KEY).join(usable, days, "forecast_id, spark_partition_id()")
+    calls = timely.where("date(logged_at) < next_date").selectExpr(
+        *MODEL_TICKER,
+        *("date", "logged_at", "forecast_id"),
+        f"if({has_probability}, up_probability > 0.5, predicted_close > close) AS is_long",
+        "next_close / close AS growth",
     )
+    # One entry per day, so the list is bounded by the calendar.
+    histories = latest(calls, [*MODEL_TICKER, "date"], ["logged_at", "forecast_id"]).groupBy(*MODEL_TICKER).agg(
+        *named(n_days="count(*)", n_long="count_if(is_long)", days="sort_array(collect_list((date, is_long, growth)))")
+    )
+    equity = "so_far.equity * if(day.is_long, day.growth, 1D)"
+    walk = f"""aggregate(days, (1D AS equity, 1D AS held, 1D AS peak, 1D AS worst), (so_far, day) -> (
+        {equity} AS equity, so_far.held * day.growth AS held,
+        greatest(so_far.peak, {equity}) AS peak, least(so_far.worst, {equity} / so_far.peak) AS worst
+    ))"""
+    results = named(strategy_return="end.equity - 1", hold_return="end.held - 1", max_drawdown="end.worst - 1")
+    return derive(histories, end=walk).select(*MODEL_TICKER, "n_days", "n_long", *results)
 
 
 def leaderboard(settled: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 
+from candlemill.functions.formulas import derive
 from candlemill.operators.constraints import MEETS_CONSTRAINTS, backfill
 from candlemill.operators.features import conform_features
+from candlemill.plans.ingest import broken_rows
 from candlemill.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -28,8 +30,7 @@ def constrain_prices(store: Store) -> None:
     if stored.where("timestamp_utc IS NULL").isEmpty():
         return
     rebuilt = backfill(stored)
-    rejected = rebuilt.where(f"NOT {MEETS_CONSTRAINTS}")
-    store.rejected_prices.upsert(rejected.selectExpr("'migration' AS source", "0L AS load_id", "*"))
+    store.rejected_prices.upsert(broken_rows(derive(rebuilt, load_id="0L"), source="migration"))
     store.prices.replace(rebuilt.where(MEETS_CONSTRAINTS))
 
 

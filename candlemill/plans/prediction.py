@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from candlemill.models.fitting import predict_nonlinear
+from candlemill.models.pooled import score_saved
 from candlemill.operators import scoring
 from candlemill.operators.datasets import LATEST_ROWS, latest_rows
-from candlemill.sources.tables import restrict
+from candlemill.sources.tables import Tickers, restrict
 from candlemill.storage.scratch import materialise, tidying_up
 from candlemill.storage.store import Store
 from candlemill.storage.table import Table
@@ -43,15 +42,22 @@ def predict_latest(store: Store, features: DataFrame, models: DataFrame, rows: i
         return edition.write("latest", scoring.predict(recent, pairs))
 
 
-def predict_from_store(store: Store, rows: int = LATEST_ROWS, tickers: Sequence[str] | None = None) -> DataFrame:
+def predict_from_store(store: Store, rows: int = LATEST_ROWS, tickers: Tickers = None) -> DataFrame:
     """`predict_latest` with the store's own features and models, for all tickers or those given."""
     features, models = (restrict(table, tickers) for table in (store.features.read(), load_models(store.models)))
     return predict_latest(store, features, models, rows)
 
 
-def predict_nonlinear_from_store(
-    store: Store, rows: int = LATEST_ROWS, tickers: Sequence[str] | None = None
-) -> DataFrame:
+def predict_nonlinear_from_store(store: Store, rows: int = LATEST_ROWS, tickers: Tickers = None) -> DataFrame:
     """Score each ticker's latest rows with its saved boosted and neural models."""
     recent = latest_rows(restrict(store.features.read(), tickers), rows)
     return predict_nonlinear(recent, restrict(load_models(store.nonlinear_models), tickers))
+
+
+def predict_pooled_from_store(store: Store, rows: int = LATEST_ROWS, tickers: Tickers = None) -> DataFrame:
+    """Score each ticker's latest rows with the saved pooled model."""
+    report = store.report("training/pooled")
+    if not report.exists():
+        raise ModelStoreError(f"no pooled model has been saved in {report.folder.path}")
+    recent = latest_rows(restrict(store.features.read(), tickers), rows)
+    return score_saved(recent, report.current().read("model").first(), report.current().read("scaling"))

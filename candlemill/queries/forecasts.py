@@ -36,6 +36,11 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.leaderboard(_closes(spark, data_dir).where("split = 'test'"))
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's return from holding a ticker only when it forecast a rise, against always holding it."""
+    return forecasts.backtest(*read_tables(spark, data_dir, "forecasts", "prices"))
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance, accuracy, precision, recall, F1 and ROC AUC per direction model, ticker and split."""
     keys = [*MODEL_TICKER, "split"]

@@ -92,3 +92,26 @@ SELECT model_name, split, least(floor(10 * up_probability), 9)::INT AS bin, coun
        avg((up_probability - actual_up) ** 2) AS brier
 FROM ({_DIRECTIONS}) GROUP BY ALL
 """
+
+BACKTEST = """
+WITH days AS (
+    SELECT ticker, date, close, lead(close) OVER w AS next_close, lead(date) OVER w AS next_date
+    FROM prices WINDOW w AS (PARTITION BY ticker ORDER BY date)
+), calls AS (
+    SELECT model_name, ticker, date, next_close / close AS growth, CASE
+        WHEN isfinite(up_probability) AND up_probability BETWEEN 0 AND 1 THEN up_probability > 0.5
+        WHEN isfinite(predicted_close) THEN predicted_close > close
+    END AS is_long
+    FROM forecasts JOIN days USING (ticker, date)
+    WHERE split = 'test' AND close > 0 AND logged_at < next_date AND is_long IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY model_name, ticker, date ORDER BY logged_at DESC, forecast_id DESC) = 1
+), walked AS (
+    SELECT *, product(if(is_long, growth, 1)) OVER (PARTITION BY model_name, ticker ORDER BY date) AS equity FROM calls
+), peaked AS (
+    SELECT *, greatest(max(equity) OVER (PARTITION BY model_name, ticker ORDER BY date), 1) AS peak FROM walked
+)
+SELECT model_name, ticker, count(*) AS n_days, count(*) FILTER (is_long) AS n_long,
+       arg_max(equity, date) - 1 AS strategy_return, product(growth) - 1 AS hold_return,
+       min(equity / peak) - 1 AS max_drawdown
+FROM peaked GROUP BY model_name, ticker
+"""

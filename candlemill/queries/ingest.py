@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import bars, constraints, feed, runs
-from candlemill.plans import ingest
+from candlemill.operators import actions, bars, constraints, feed, runs
+from candlemill.plans import download, ingest, restatement
 from candlemill.plans.migrations import migrate
 from candlemill.queries.stores import inbox_of, store_from
-from candlemill.schemas import BAR_NUMBERS
+from candlemill.schemas import ACTION_NUMBERS, BAR_NUMBERS
 from candlemill.sources.tables import read_table, read_tables
 from candlemill.sources.vendor_text import audit_files, parse_bars
 from candlemill.storage.store import Store
@@ -38,6 +38,15 @@ def ingest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.ingest_plan(*read_tables(spark, data_dir, "ingest_runs", "raw_bars"))
 
 
+def download_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the bars of every valid run's tickers from the vendor's recorded answers."""
+    landed = download.download(Store.scratch(spark), *read_tables(spark, data_dir, "ingest_runs", "vendor_answers"))
+    return landed.select(
+        *("run_id", "ticker", "line_no", "answer_id", "bar_id", "bar_time", "utc_offset_minutes"),
+        *(*BAR_NUMBERS, *ACTION_NUMBERS, "received_at"),
+    )
+
+
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after all valid runs have been applied to it."""
     store = store_from(spark, data_dir, prices="prices")
@@ -46,8 +55,8 @@ def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjust_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw bar once, in UTC and adjusted for dividends and splits."""
-    adjusted = bars.adjust(bars.normalise(read_table(spark, data_dir, "raw_bars")))
+    """Every raw bar once, in UTC and adjusted for dividends and splits. Too large a volume shows as the largest."""
+    adjusted = bars.adjust(bars.normalise(read_table(spark, data_dir, "raw_bars"))).fillna({"volume": bars.MAX_VOLUME})
     return adjusted.selectExpr(
         "bar_id", "run_id", "ticker", "bar_time_utc", "factor", "open", "high", "low", "close", "volume"
     ).distinct()
@@ -59,6 +68,18 @@ def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("bar_id", "run_id", "ticker", "reason")
 
 
+def rejected_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the filled price rows that break the constraints, and list them with their runs and reasons."""
+    rejected = ingest.quarantine_prices(Store.scratch(spark), *read_tables(spark, data_dir, "ingest_runs", "raw_bars"))
+    return rejected.drop("source").withColumnRenamed("load_id", "run_id")
+
+
+def readjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices, restated for the splits and dividends that came after each ticker's last row."""
+    store = store_from(spark, data_dir, prices="prices")
+    return restatement.readjust_prices(store, read_table(spark, data_dir, "raw_bars"))
+
+
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each bar, with the time during which it was the known one."""
     return feed.bar_revisions(read_table(spark, data_dir, "raw_bars"))
@@ -66,7 +87,7 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dividends and splits in the feed, with the number of stored rows that may need adjusting again."""
-    return feed.corporate_actions(*read_tables(spark, data_dir, "raw_bars", "prices"))
+    return actions.corporate_actions(*read_tables(spark, data_dir, "raw_bars", "prices"))
 
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from candlemill.queries.common_sql import BUSINESS_DAYS, finite
 
 _NUMBERS = ("open", "high", "low", "close", "adj_close", "volume")
+_OPTIONAL_NUMBERS = ("volume", "dividends", "stock_splits")
 _PRICE_ROW = "ticker, date, timestamp_utc, open, high, low, close, adj_close, volume"
 
 MIGRATED_PRICES = """
@@ -76,14 +77,15 @@ def _adjusted(bars: str) -> str:
     return f"""
     SELECT * REPLACE (
         open * factor AS open, high * factor AS high, low * factor AS low, adj_close AS close,
-        round_even(greatest(coalesce(volume / if(factor = 0, 1, factor), 0), 0), 0)::BIGINT AS volume
+        try_cast(round_even(greatest(coalesce(volume / if(factor = 0, 1, factor), 0), 0), 0) AS BIGINT) AS volume
     )
     FROM (SELECT *, coalesce(adj_close / nullif(close, 0), 1) AS factor FROM ({bars}))
     """
 
 
 ADJUSTED_BARS = f"""
-SELECT bar_id, run_id, ticker, bar_time_utc, factor, open, high, low, close, volume
+SELECT bar_id, run_id, ticker, bar_time_utc, factor, open, high, low, close,
+       coalesce(volume, 9223372036854774784) AS volume
 FROM ({_adjusted(DISTINCT_BARS)})
 """
 
@@ -103,8 +105,8 @@ QUALIFY reason IS NOT NULL
 """
 
 
-def _prices_after(bars: str) -> str:
-    """`prices` after loading bars that have load_id, loaded_at, start_date, end_date and sequence_no."""
+def _filled(bars: str) -> str:
+    """A row per download and business day. The bars have load_id, loaded_at, start_date, end_date and sequence_no."""
     filled = ", ".join(f"last_value(b.{name} IGNORE NULLS) OVER so_far AS {name}" for name in _NUMBERS[:-1])
     return f"""
     WITH bars AS (
@@ -113,26 +115,43 @@ def _prices_after(bars: str) -> str:
     ), grid AS (
         SELECT * FROM (SELECT DISTINCT load_id, loaded_at, ticker, start_date, end_date FROM bars)
         JOIN ({BUSINESS_DAYS}) ON date BETWEEN start_date AND end_date
-    ), filled AS (
-        SELECT g.load_id, g.loaded_at, g.ticker, g.date, {filled}, coalesce(b.volume, 0) AS volume,
-               strftime(g.date, '%Y-%m-%dT00:00:00Z') AS timestamp_utc
-        FROM grid g
-        LEFT JOIN bars b ON b.load_id = g.load_id AND b.ticker = g.ticker AND b.bar_time_utc = g.date
-        WINDOW so_far AS (PARTITION BY g.load_id, g.ticker ORDER BY g.date)
-    ), loaded AS (
-        SELECT {_PRICE_ROW} FROM filled
-        WHERE open >= 0 AND high >= 0 AND low >= 0 AND close >= 0 AND adj_close >= 0
+    )
+    SELECT g.load_id, g.loaded_at, g.ticker, g.date, {filled}, if(b.load_id IS NULL, 0, b.volume) AS volume,
+           strftime(g.date, '%Y-%m-%dT00:00:00Z') AS timestamp_utc
+    FROM grid g
+    LEFT JOIN bars b ON b.load_id = g.load_id AND b.ticker = g.ticker AND b.bar_time_utc = g.date
+    WINDOW so_far AS (PARTITION BY g.load_id, g.ticker ORDER BY g.date)
+    """
+
+
+def _prices_after(bars: str) -> str:
+    return f"""
+    WITH loaded AS (
+        SELECT {_PRICE_ROW} FROM ({_filled(bars)})
+        WHERE open >= 0 AND high >= 0 AND low >= 0 AND close >= 0 AND adj_close >= 0 AND volume >= 0
         QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at DESC, load_id DESC) = 1
     )
     SELECT * FROM loaded UNION ALL SELECT {_PRICE_ROW} FROM prices ANTI JOIN loaded USING (ticker, date)
     """
 
 
-INGESTED_PRICES = _prices_after(f"""
+_RUN_BARS = f"""
 SELECT b.*, run_id AS load_id, started_at AS loaded_at, p.start_date, p.end_date, bar_id AS sequence_no
 FROM ({DISTINCT_BARS}) b JOIN ({INGEST_PLAN}) p USING (run_id) JOIN ingest_runs USING (run_id)
 WHERE status = 'ok'
-""")
+"""
+
+INGESTED_PRICES = _prices_after(_RUN_BARS)
+
+REJECTED_PRICE_ROWS = f"""
+SELECT load_id AS run_id, {_PRICE_ROW}, CASE
+    WHEN least(open, high, low, close, adj_close) < 0 THEN 'negative_price'
+    WHEN open + high + low + close + adj_close IS NULL THEN 'null_price'
+    WHEN volume IS NULL THEN 'volume_overflow'
+END AS reason
+FROM ({_filled(_RUN_BARS)})
+WHERE reason IS NOT NULL AND coalesce(open, high, low, close, adj_close) IS NOT NULL
+"""
 
 BAR_REVISIONS = f"""
 WITH starts AS (
@@ -149,17 +168,33 @@ FROM starts
 WINDOW v AS (PARTITION BY ticker, bar_time_utc ORDER BY received_at, bar_id)
 """
 
-CORPORATE_ACTIONS = f"""
+_ACTIONS = f"""
 WITH known AS (
     SELECT *, bar_time_utc::DATE AS date FROM ({DISTINCT_BARS}) WHERE bar_time_utc::TIME = TIME '00:00'
     QUALIFY row_number() OVER (PARTITION BY ticker, bar_time_utc ORDER BY received_at DESC, bar_id DESC) = 1
-), actions AS (
-    SELECT ticker, date, 'dividend' AS action, dividends AS amount FROM known WHERE dividends > 0
-    UNION ALL
-    SELECT ticker, date, 'split', stock_splits FROM known WHERE stock_splits > 0
 )
-SELECT *, (SELECT count(*) FROM prices p WHERE p.ticker = a.ticker AND p.date < a.date) AS stored_rows_before
-FROM actions a
+SELECT ticker, date, 'dividend' AS action, dividends AS amount, close FROM known WHERE dividends > 0
+UNION ALL
+SELECT ticker, date, 'split', stock_splits, close FROM known WHERE stock_splits > 0
+"""
+
+CORPORATE_ACTIONS = f"""
+SELECT * EXCLUDE (close),
+       (SELECT count(*) FROM prices p WHERE p.ticker = a.ticker AND p.date < a.date) AS stored_rows_before
+FROM ({_ACTIONS}) a
+"""
+
+READJUSTED_PRICES = f"""
+WITH factors AS (
+    SELECT ticker, product(if(action = 'split', 1 / amount, close / (close + amount))) AS f, count(*) AS n
+    FROM ({_ACTIONS}) a
+    WHERE date > (SELECT max(date) FROM prices p WHERE p.ticker = a.ticker) AND isodow(date) <= 5
+      AND (action = 'split' OR close > 0)
+    GROUP BY ticker
+)
+SELECT ticker, date, {", ".join(f"{name} * coalesce(f, 1) AS {name}" for name in _NUMBERS[:-1])},
+       volume / coalesce(f, 1) AS volume, coalesce(f, 1) AS factor, coalesce(n, 0) AS n_actions
+FROM prices LEFT JOIN factors USING (ticker)
 """
 
 # What the sketches of the feed estimate.
@@ -171,14 +206,16 @@ FROM (SELECT *, received_at::TEXT AS stamp, unnest([stamp[:10], stamp[:7], 'all'
 GROUP BY period ORDER BY period
 """
 
-_FILE_LINES = """
-SELECT *, string_split(replace(lower(lines[1]), ' ', '_'), ',') AS header
-FROM (
-    SELECT * EXCLUDE (body),
-           string_split(replace(coalesce(body, ''), chr(13) || chr(10), chr(10)), chr(10)) AS lines
-    FROM bar_files
-)
-"""
+
+def _lines(files: str) -> str:
+    return f"""
+    SELECT *, string_split(replace(lower(lines[1]), ' ', '_'), ',') AS header
+    FROM (
+        SELECT * EXCLUDE (body),
+               string_split(replace(coalesce(body, ''), chr(13) || chr(10), chr(10)), chr(10)) AS lines
+        FROM {files}
+    )
+    """
 
 
 def _field(name: str) -> str:
@@ -187,34 +224,65 @@ def _field(name: str) -> str:
     return f"CASE WHEN {is_decimal} AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"
 
 
-FILE_BARS = rf"""
-WITH cut AS (
-    SELECT *, string_split(line, ',') AS fields, fields[1] AS stamp
-    FROM (
-        SELECT file_id, ticker, header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-        FROM ({_FILE_LINES}) WHERE list_has_all(header, ['open', 'high', 'low', 'close'])
-    )
-), typed AS (
-    SELECT file_id, line_no, ticker,
-           try_cast(stamp[:19] AS TIMESTAMP) - to_minutes(coalesce(
-               try_cast(stamp[20:22] AS INT) * 60 + try_cast(stamp[20] || stamp[24:25] AS INT), 0
-           )) AS bar_time_utc,
-           {", ".join(f"{_field(name)} AS {name}" for name in _NUMBERS[:4])},
-           if(list_contains(header, 'adj_close'), {_field("adj_close")}, {_field("close")}) AS adj_close,
-           if(list_contains(header, 'volume'), {_field("volume")}, 0) AS volume
-    FROM cut
-    WHERE line_no > 1 AND len(fields) = len(header) AND stamp >= '0001' AND regexp_full_match(
-        stamp, '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([-+]([01]\d|2[0-3]):[0-5]\d)?)?'
+def _parsed(files: str) -> str:
+    """The readable lines of `files`, which have file_id, ticker and body."""
+    optional = (f"if(list_contains(header, '{name}'), {_field(name)}, 0) AS {name}" for name in _OPTIONAL_NUMBERS)
+    return rf"""
+    WITH cut AS (
+        SELECT *, string_split(line, ',') AS fields, fields[1] AS stamp
+        FROM (
+            SELECT file_id, ticker, header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+            FROM ({_lines(files)}) WHERE list_has_all(header, ['open', 'high', 'low', 'close'])
+        )
+    ), typed AS (
+        SELECT file_id, line_no, ticker, try_cast(stamp[:19] AS TIMESTAMP) AS bar_time,
+               try_cast(stamp[20:22] AS INT) * 60 + try_cast(stamp[20] || stamp[24:25] AS INT) AS utc_offset_minutes,
+               bar_time - to_minutes(coalesce(utc_offset_minutes, 0)) AS bar_time_utc,
+               {", ".join(f"{_field(name)} AS {name}" for name in _NUMBERS[:4])},
+               if(list_contains(header, 'adj_close'), {_field("adj_close")}, {_field("close")}) AS adj_close,
+               {", ".join(optional)}
+        FROM cut
+        WHERE line_no > 1 AND len(fields) = len(header) AND stamp >= '0001' AND regexp_full_match(
+            stamp, '\d\d\d\d-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([-+]([01]\d|2[0-3]):[0-5]\d)?)?'
+        )
     )
-)
-SELECT * FROM typed WHERE bar_time_utc IS NOT NULL
+    SELECT * FROM typed WHERE bar_time_utc IS NOT NULL
+    """
+
+
+FILE_BARS = f"SELECT file_id, line_no, ticker, bar_time_utc, {', '.join(_NUMBERS)} FROM ({_parsed('bar_files')})"
+
+_ANSWERED = f"""
+SELECT run_id, started_at, w.start_date, w.end_date, answer_id
+FROM (
+    SELECT DISTINCT p.*, started_at, unnest(tickers) AS ticker
+    FROM ({INGEST_PLAN}) p JOIN ingest_runs USING (run_id) WHERE status = 'ok'
+) w JOIN vendor_answers USING (ticker, start_date, end_date, bar_interval)
+WHERE failure IS NULL AND answered_at >= started_at
+QUALIFY row_number() OVER (PARTITION BY run_id, ticker ORDER BY answered_at, answer_id) = 1
+"""
+
+_ANSWER_LINES = f"""
+SELECT * FROM ({_ANSWERED}) JOIN (SELECT answer_id, answered_at FROM vendor_answers) USING (answer_id)
+JOIN ({_parsed("(SELECT answer_id AS file_id, ticker, body FROM vendor_answers)")}) ON file_id = answer_id
+"""
+
+# Without the ids, which any numbering may give.
+DOWNLOADED_BARS = f"""
+SELECT run_id, ticker, line_no, answer_id, bar_time, utc_offset_minutes, {", ".join(_NUMBERS)}, dividends, stock_splits,
+       answered_at AS received_at
+FROM ({_ANSWER_LINES})
 """
 
+PRICES_WITH_DOWNLOADS = _prices_after(
+    f"SELECT *, run_id AS load_id, started_at AS loaded_at, line_no AS sequence_no FROM ({_ANSWER_LINES})"
+)
+
 FILE_AUDIT = f"""
 WITH files AS (
     SELECT *, len([line FOR line IN lines[2:] IF line <> '']) AS n_lines,
            [name FOR name IN ['close', 'high', 'low', 'open'] IF NOT list_contains(header, name)] AS missing
-    FROM ({_FILE_LINES})
+    FROM ({_lines("bar_files")})
 )
 SELECT file_id, ticker,
        CASE WHEN n_lines = 0 THEN 'empty' WHEN len(missing) > 0 THEN 'missing_columns' ELSE 'ok' END AS status,

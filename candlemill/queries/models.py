@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.models import fitting, validation
 from candlemill.operators import datasets, scoring
 from candlemill.operators.features import model_inputs
+from candlemill.operators.skew import tasks_for
 from candlemill.plans import prediction, training
 from candlemill.queries.stores import store_from
 from candlemill.sources.tables import read_table, read_tables
@@ -84,8 +85,7 @@ def walk_forward_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_then_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear and logistic models, load them again and score the latest days."""
     store = _store_with_inputs(spark, data_dir)
-    for recipe in (training.LINEAR, training.LOGISTIC):
-        training.retrain(store, recipe)
+    training.retrain(store, (training.LINEAR, training.LOGISTIC))
     return prediction.predict_from_store(store)
 
 
@@ -119,5 +119,6 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_with_inputs(spark: SparkSession, data_dir: str) -> Store:
     """A store of the prices in which, of all the features, just the model inputs have been built."""
     store = store_from(spark, data_dir, prices="prices")
-    store.features.replace(model_inputs(store.prices.read()))
+    prices = store.prices.read()
+    store.features.replace(model_inputs(prices), spread_over=tasks_for(prices))
     return store

@@ -9,7 +9,7 @@ from candlemill.operators import coverage, distributions, drawdowns, requests, s
 from candlemill.operators.bars import BAR_TIME_UTC
 from candlemill.operators.correlation import correlation_matrix
 from candlemill.operators.selections import REQUEST_WINDOW
-from candlemill.operators.skew import spread_tickers
+from candlemill.operators.skew import HotKeys, spread_tickers
 from candlemill.plans import reports
 from candlemill.queries.stores import store_from
 from candlemill.schemas import DAY_KEY
@@ -94,15 +94,25 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily returns of each request and window in 50 bins."""
-    series = selections.window_series(_selector(spark, data_dir))
-    returns = materialise(series.select(*REQUEST_WINDOW, "ticker", "return_1d").where("return_1d IS NOT NULL"))
+    returns = _request_returns(spark, data_dir)
     return distributions.histogram(returns, distributions.return_extents(returns, REQUEST_WINDOW), REQUEST_WINDOW)
 
 
+def request_return_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily returns of each request and window in ascending order, beside their normal quantiles."""
+    returns = _request_returns(spark, data_dir)
+    return distributions.qq_points(returns, REQUEST_WINDOW, split=bool(HotKeys(returns, REQUEST_WINDOW)))
+
+
 def request_top_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five deepest drawdowns of each request and window, measured within the request's selection."""
     return drawdowns.top_drawdowns(selections.window_series(_selector(spark, data_dir)), REQUEST_WINDOW)
 
 
+def _request_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    series = selections.window_series(_selector(spark, data_dir))
+    return materialise(series.select(*REQUEST_WINDOW, "ticker", "return_1d").where("return_1d IS NOT NULL"))
+
+
 def _selector(spark: SparkSession, data_dir: str) -> requests.Selector:
     return requests.Selector(*read_tables(spark, data_dir, "report_requests", "prices"))

@@ -47,7 +47,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     runs = read_table(spark, data_dir, "ingest_runs")
     feed.stream_feed_quality(store, _replay(spark, data_dir, "raw_bars"), runs).awaitTermination()
-    return feed.feed_quality(store).read()
+    return feed.read_feed_quality(store)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     streams = (_replay(spark, data_dir, name) for name in ("forecasts", "prices"))
     forecasts.stream_forecast_errors(store, *streams).awaitTermination()
-    return forecasts.forecast_errors(store).read()
+    return forecasts.read_forecast_errors(store)
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

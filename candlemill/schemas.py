@@ -28,6 +28,7 @@ def doubles(*names: str) -> T.StructType:
 
 
 DAY_KEY = ("ticker", "date")
+DOWNLOAD_KEY = ("run_id", "ticker")
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
 BAR_NUMBERS = (*PRICE_COLUMNS, "volume")
 ACTION_NUMBERS = ("dividends", "stock_splits")
@@ -60,14 +61,25 @@ RAW_BARS = struct(
     doubles(*BAR_NUMBERS, *ACTION_NUMBERS),
     received_at=TIME,
 )
+LANDED_BARS = struct(RAW_BARS, answer_id=LONG, line_no=LONG)
+VENDOR_ANSWERS = struct(
+    struct(answer_id=LONG, ticker=STRING, start_date=DATE, end_date=DATE, bar_interval=STRING),
+    answered_at=TIME,
+    failure=STRING,
+    body=STRING,
+)
+DOWNLOADS = struct(
+    run_id=LONG, ticker=STRING, answer_id=LONG, n_bars=LONG, n_unreadable=LONG, reason=STRING, beginning=STRING
+)
 FILE_MANIFEST = struct(file_id=LONG, ticker=STRING, start_date=DATE, end_date=DATE, fetched_at=TIME)
 BAR_FILES = struct(FILE_MANIFEST, body=STRING)
-SKIPPED_FILES = struct(file_id=LONG, ticker=STRING, status=STRING, missing_columns=STRING)
+SKIPPED_FILES = struct(name=STRING, file_id=LONG, ticker=STRING, status=STRING, missing_columns=STRING)
 
 LEGACY_PRICES = struct(TICKER_DAY, doubles(*PRICE_COLUMNS), volume=LONG)
 PRICES = struct(TICKER_DAY, struct(timestamp_utc=STRING), doubles(*PRICE_COLUMNS), volume=LONG)
-REJECTED_PRICES = struct(struct(source=STRING, load_id=LONG), PRICES)
+REJECTED_PRICES = struct(struct(source=STRING, load_id=LONG), PRICES, reason=STRING)
 REJECTED_BARS = struct(RAW_BARS, reason=STRING)
+APPLIED_ACTIONS = struct(TICKER_DAY, action=STRING, amount=DOUBLE, multiplier=DOUBLE)
 
 LEGACY_FEATURES = struct(
     TICKER_DAY, doubles("close_lag_1", "close_lag_3", "close_lag_5"), volume_lag_1=LONG, volume_lag_3=LONG
@@ -85,6 +97,7 @@ COEFFICIENTS = struct(weights=DOUBLES, intercept=DOUBLE)
 _MODEL_LABEL = struct(model_id=LONG, ticker=STRING, kind=STRING, saved_at=TIME, feature_columns=STRINGS)
 STORED_MODELS = struct(_MODEL_LABEL, model=struct(SCALING, COEFFICIENTS))
 NONLINEAR_MODELS = struct(_MODEL_LABEL, model=struct(SCALING, parameters=BINARY))
+PREDICTIONS = struct(TICKER_DAY, predicted_next_close=DOUBLE, predicted_up=INT, predicted_up_probability=DOUBLE)
 
 FORECASTS = struct(
     struct(forecast_id=LONG, model_name=STRING),

@@ -1,7 +1,8 @@
 """A folder in which vendor files arrive.
 
 `files/<file_id>.csv` are the texts as delivered. A text does not say which ticker and range it answers, so
-`manifest/` holds a Parquet row per file, which is written before the file itself.
+`manifest/` holds a Parquet row per file, which may come before or after it. Files without a row, and
+files that are not named by a number, are reported.
 
 Tasks can name a file only in a mounted folder. On any other file system, `deliver` goes through Spark's text
 writer, which gives `files/file_id=<file_id>/<any name>.txt` and adds a line end. Both layouts are read alike.
@@ -15,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from candlemill.functions.formulas import derive, listed
 from candlemill.schemas import FILE_MANIFEST
-from candlemill.sources.task_files import is_mounted, open_folder, write_whole
+from candlemill.sources.task_files import is_mounted, open_folder, task_uri, write_whole
+from candlemill.sources.vendor_text import audit_files
 from candlemill.storage.files import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,38 +35,58 @@ class Inbox:
     def deliver(self, bar_files: DataFrame) -> None:
         """Put each row's `body` into the folder as a file of its own, unless that file is there already."""
         bar_files.selectExpr(*FILE_MANIFEST.names).write.mode("append").parquet(self._manifest.path)
-        if self._files.exists():
-            bar_files = bar_files.join(self._bodies(self.spark.read).select("file_id"), "file_id", "left_anti")
-        self._files.create()
+        bar_files = bar_files.join(self._bodies(self.spark.read).select("file_id"), "file_id", "left_anti")
         # Spark passes over files of no bytes, so an empty delivery is one blank line.
         bodies = bar_files.selectExpr("file_id", r"if(body != '', body, '\n') AS body")
-        if is_mounted(uri := self._files.uri()):
+        if is_mounted(uri := task_uri(self._files)):
             _write_named_files(bodies, uri)
         else:
             bodies.write.mode("append").partitionBy("file_id").text(uri)
 
     def manifest(self) -> DataFrame:
         """One row per announced file, however often it was delivered."""
-        return self.spark.read.schema(FILE_MANIFEST).parquet(self._manifest.path).distinct()
+        return self._announcements(self.spark.read).distinct()
 
     def read(self) -> DataFrame:
         """Every announced file with its `body`, which is null if the file is missing."""
-        manifest, bodies = self.manifest(), self._bodies(self.spark.read)
+        manifest, bodies = self.manifest(), self._bodies(self.spark.read).drop("name")
         # An outer join could not broadcast the manifest and would move the texts instead.
         missing = manifest.join(bodies.select("file_id"), "file_id", "left_anti")
         return manifest.join(bodies, "file_id").unionByName(missing, allowMissingColumns=True)
 
+    def strays(self) -> DataFrame:
+        """The `name` of every file that the manifest does not announce: its number, or else its path."""
+        return self._bodies(self.spark.read).join(self.manifest(), "file_id", "left_anti").select("name").distinct()
+
     def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream with the `file_id` and `body` of each file, once."""
-        return self._bodies(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        """A stream of files and manifest rows: the file's `name` with its `body`, or with its `announcement`."""
+        bodies = self._bodies(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        rows = self._announcements(self.spark.readStream).selectExpr(
+            "string(file_id) AS name", f"struct({listed(FILE_MANIFEST.names)}) AS announcement"
+        )
+        return bodies.select("name", "body").unionByName(rows, allowMissingColumns=True)
+
+    def _announcements(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        self._manifest.create()
+        return reader.schema(FILE_MANIFEST).parquet(self._manifest.path)
 
     def _bodies(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        self._files.create()
         files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-        bodies = files.load(self._files.path).selectExpr(
-            f"try_cast(regexp_extract(path, r'{_FILE_ID}') AS bigint) AS file_id",
+        file_id = f"try_cast(regexp_extract(path, r'{_FILE_ID}') AS bigint)"
+        return derive(files.load(self._files.path), file_id=file_id).selectExpr(
+            "file_id",
+            "coalesce(string(file_id), path) AS name",
             "string(if(endswith(path, '.txt'), substring(content, 1, length(content) - 1), content)) AS body",
         )
-        return bodies.where("file_id IS NOT NULL")
+
+
+def skipped_files(announced: DataFrame, strays: DataFrame) -> DataFrame:
+    """The `announced` files that cannot be loaded and the `strays`, each with the reason as `status`."""
+    unusable = derive(audit_files(announced).where("status != 'ok'"), name="string(file_id)")
+    numbered = strays.selectExpr("name", "try_cast(name AS bigint) AS file_id")
+    labelled = derive(numbered, status="if(file_id IS NULL, 'misnamed', 'unlisted')")
+    return unusable.unionByName(labelled, allowMissingColumns=True)
 
 
 def _write_named_files(bodies: DataFrame, uri: str) -> None:

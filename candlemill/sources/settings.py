@@ -2,12 +2,15 @@
 
     {
       "ingest": {"tickers": ["ABC", "XYZ"], "start_date": null, "end_date": null, "interval": "1d"},
-      "query": {"tickers": null, "start_date": "2024-01-01", "end_date": null, "windows": "1w:7,1m:30"}
+      "query": {"tickers": null, "default_ticker": "XYZ", "start_date": "2024-01-01", "windows": "1w:7,1m:30"}
     }
+
+A query without tickers is for `default_ticker`, or else for the first ticker that is ingested.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -26,7 +29,7 @@ _PROBLEMS = {
 
 @dataclass(frozen=True)
 class Settings:
-    """`now`, in UTC, is the start of the run. It also numbers the run and the request."""
+    """`now`, in UTC, is the start of a new run and the time of the request."""
 
     ingest: dict
     query: dict
@@ -35,21 +38,49 @@ class Settings:
     @classmethod
     def load(cls, path: str, now: datetime | None = None) -> Settings:
         document = json.loads(Path(path).read_text(encoding="utf-8"))
-        now = now or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+        now = now or datetime.now(UTC).replace(tzinfo=None)
         return cls(document.get("ingest") or {}, document.get("query") or {}, now)
 
-    def runs(self, spark: SparkSession) -> DataFrame:
-        """The ingest run. Unlike a run in a table, which is skipped if it is invalid, this one raises."""
-        runs = spark.createDataFrame([(*self._common(self.ingest), self.ingest.get("interval"))], INGEST_RUNS)
+    @property
+    def tickers(self) -> list[str]:
+        return [ticker for ticker in self.ingest.get("tickers") or [] if ticker is not None]
+
+    @property
+    def default_ticker(self) -> str:
+        for ticker in (self.query.get("default_ticker"), *self.tickers):
+            if ticker is not None:
+                return ticker
+        raise ValueError("the settings name no ticker to query")
+
+    @property
+    def query_tickers(self) -> list[str]:
+        return self.query.get("tickers") or [self.default_ticker]
+
+    @property
+    def query_limits(self) -> list[date | None]:
+        return _limits(self.query)
+
+    def runs(self, spark: SparkSession, name: str | None = None) -> DataFrame:
+        """The ingest run. Unlike a run in a table, which is skipped if it is invalid, this one raises.
+
+        Its id follows from the settings and the `name`, by default today's date. So every command that is given the
+        same two works on the same run.
+        """
+        identity = json.dumps([name or str(self.now.date()), self.ingest], sort_keys=True)
+        run_id = int.from_bytes(hashlib.sha256(identity.encode()).digest()[:8]) >> 1
+        run = run_id, self.now, self.tickers, *_limits(self.ingest), self.ingest.get("interval")
+        runs = spark.createDataFrame([run], INGEST_RUNS)
         status = resolve_runs(runs).first().status
         if status != "ok":
             raise ValueError(_PROBLEMS[status])
         return runs
 
     def requests(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(*self._common(self.query), self.query.get("windows"))], REPORT_REQUESTS)
+        request_id = int(f"{self.now:%Y%m%d%H%M%S}")
+        request = request_id, self.now, self.query_tickers, *self.query_limits, self.query.get("windows")
+        return spark.createDataFrame([request], REPORT_REQUESTS)
+
 
-    def _common(self, section: dict) -> tuple:
-        limits = (section.get("start_date"), section.get("end_date"))
-        dates = (date.fromisoformat(text[:10]) if text else None for text in limits)
-        return int(f"{self.now:%Y%m%d%H%M%S}"), self.now, section.get("tickers"), *dates
+def _limits(section: dict) -> list[date | None]:
+    texts = section.get("start_date"), section.get("end_date")
+    return [date.fromisoformat(text[:10]) if text else None for text in texts]

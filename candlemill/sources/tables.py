@@ -20,8 +20,12 @@ INPUT_SCHEMAS = {
     "report_requests": schemas.REPORT_REQUESTS,
     "stored_models": schemas.STORED_MODELS,
     "forecasts": schemas.FORECASTS,
+    "vendor_answers": schemas.VENDOR_ANSWERS,
 }
 
+# A list of tickers, a table with each `ticker` once, or None for all.
+type Tickers = Sequence[str] | DataFrame | None
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A data folder holds each table as `<name>.parquet`, which may be one file or a folder of them."""
@@ -36,14 +40,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def restrict(
-    rows: DataFrame, tickers: Sequence[str] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
+def restrict(rows: DataFrame, tickers: Tickers = None, start: date | None = None, end: date | None = None) -> DataFrame:
     """The rows of `tickers` from `start` to `end`, both included. Unset limits do not apply.
 
-    The filters are pushed down to the Parquet scan.
+    The dates and a list of tickers are pushed down to the Parquet scan.
     """
-    if tickers:
+    if isinstance(tickers, DataFrame):
+        rows = rows.join(tickers, "ticker", "left_semi")
+    elif tickers:
         rows = rows.where(F.col("ticker").isin(list(tickers)))
     if start is not None:
         rows = rows.where(F.col("date") >= start)

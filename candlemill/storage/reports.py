@@ -47,6 +47,9 @@ class Report:
         with versions.commit(self.folder, "edition") as folder:
             yield Edition(folder)
 
+    def exists(self) -> bool:
+        return any(versions.newest_first(self.folder))
+
     def current(self) -> Edition:
         newest = next(versions.newest_first(self.folder), None)
         if newest is None:

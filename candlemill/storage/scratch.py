@@ -39,11 +39,15 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return application / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def write_and_reload(frame: DataFrame, folder: Folder) -> DataFrame:
+def write_parquet(frame: DataFrame, folder: Folder, *partition_by: str) -> None:
     # Measured values hardly repeat, so trying a dictionary on them only costs time.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind == "double"}
     with preferring(frame.sparkSession, WIDE_ROW_SETTINGS):
-        frame.write.options(**plain).parquet(folder.path)
+        frame.write.options(**plain).parquet(folder.path, partitionBy=list(partition_by) or None)
+
+
+def write_and_reload(frame: DataFrame, folder: Folder) -> DataFrame:
+    write_parquet(frame, folder)
     return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 

@@ -8,27 +8,35 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.schemas import DAY_KEY
+from candlemill.schemas import DAY_KEY, DOWNLOAD_KEY
 from candlemill.storage.files import Folder, Journal
 from candlemill.storage.reports import Report
 from candlemill.storage.scratch import new_folder
-from candlemill.storage.table import Table, unused_paths
+from candlemill.storage.table import BY_TICKER, UNPARTITIONED, Table, by_month, unused_paths
 
 
 class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.raw_bars = self.table("raw_bars", schemas.RAW_BARS)
-        self.prices = self.table("prices", schemas.PRICES, DAY_KEY)
-        self.features = self.table("features", schemas.FEATURES, DAY_KEY)
-        self.models = self.table("models", schemas.STORED_MODELS, ("ticker", "kind"))
-        self.nonlinear_models = self.table("nonlinear_models", schemas.NONLINEAR_MODELS, ("ticker", "kind"))
-        self.rejected_bars = self.table("rejected_bars", schemas.REJECTED_BARS, ("bar_id",))
+        by_date, by_run = by_month("date"), "pmod(hash(run_id), {tasks})"
+        self.runs = self.table("runs", schemas.INGEST_RUNS, ("run_id",), by_run)
+        self.downloads = self.table("downloads", schemas.DOWNLOADS, DOWNLOAD_KEY, by_run)
+        self.raw_bars = self.table("raw_bars", schemas.LANDED_BARS)
+        self.prices = self.table("prices", schemas.PRICES, DAY_KEY, by_date)
+        # A new return changes its ticker's whole history of features, so those are not laid out by date.
+        self.features = self.table("features", schemas.FEATURES, DAY_KEY, BY_TICKER)
+        self.models = self.table("models", schemas.STORED_MODELS, ("ticker", "kind"), BY_TICKER)
+        self.nonlinear_models = self.table("nonlinear_models", schemas.NONLINEAR_MODELS, ("ticker", "kind"), BY_TICKER)
+        self.predictions = self.table("predictions", schemas.PREDICTIONS, DAY_KEY, by_date)
+        self.applied_actions = self.table("applied_actions", schemas.APPLIED_ACTIONS, (*DAY_KEY, "action"), by_date)
+        self.rejected_bars = self.table("rejected_bars", schemas.REJECTED_BARS, ("bar_id",), by_month("received_at"))
         self.rejected_prices = self.table(
-            "rejected_prices", schemas.REJECTED_PRICES, ("source", "load_id", *DAY_KEY)
+            "rejected_prices", schemas.REJECTED_PRICES, ("source", "load_id", *DAY_KEY), by_date
         )
-        self.skipped_files = self.table("skipped_files", schemas.SKIPPED_FILES, ("file_id",))
+        self.skipped_files = self.table("skipped_files", schemas.SKIPPED_FILES, ("name",), "pmod(hash(name), {tasks})")
+        # The version of the raw feed that has been loaded into the price table.
+        self.ingested_bars = self.journal("ingested_bars")
         # Versions of the price table: those that all features were built from, and the one a stream began with.
         self.featured_prices = self.journal("featured_prices")
         self.prices_before_stream = self.journal("prices_before_stream")
@@ -38,8 +46,8 @@ class Store:
         """A new, empty store in the cluster's shared working folder."""
         return cls(spark, new_folder(spark, "store").path)
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
-        return Table(self.folder / "tables" / name, schema, key)
+    def table(self, name: str, schema: StructType, key: Sequence[str] = (), layout: str = UNPARTITIONED) -> Table:
+        return Table(self.folder / "tables" / name, schema, key, layout)
 
     def report(self, name: str) -> Report:
         return Report(self.folder / "reports" / name)

@@ -1,149 +1,170 @@
-"""A keyed Parquet table whose upserts cost as much as the batch, not as much as the table."""
+"""A partitioned Parquet table whose writes replace only the partitions that they touch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Container, Iterable, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.keyed import conform, latest
-from candlemill.schemas import BOOLEAN, struct
+from candlemill.operators.keyed import conform
+from candlemill.operators.skew import task_count, tasks_for
+from candlemill.session import preferring
 from candlemill.storage import versions
 from candlemill.storage.files import Folder
-from candlemill.storage.scratch import write_and_reload
-from candlemill.storage.versions import Version
+from candlemill.storage.scratch import write_and_reload, write_parquet
 
-UPSERTS_BEFORE_COMPACTION = 16
+# Layouts: formulas for a row's partition. `{tasks}` is filled in from the size of the rows that are first laid out.
+# Either way the number of partitions is bounded, by the tasks of a shuffle or by the calendar.
+BY_TICKER = "pmod(hash(ticker), {tasks})"
+UNPARTITIONED = "0"
 
-_FULL, _LINK, _UPSERT = "full", "link", "upsert"
-_LINK_TARGET = "_location"
+_CONTENTS = "_contents.json"
+
+
+def by_month(column: str) -> str:
+    return f"coalesce(year({column}) * 100 + month({column}), 0)"
+
+
+def months(first: date, last: date = date.max) -> range:
+    """The partitions of `by_month` that hold these dates and all between."""
+    return range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
+
+
+class Contents(NamedTuple):
+    """What a commit consists of: folders with their partition. A linked table has no layout and one folder."""
+
+    layout: str | None
+    folders: dict[str, int | None]
+
+    @classmethod
+    def of(cls, table: Folder, version: int | None = None) -> Contents:
+        for commit in versions.newest_first(table):
+            if version is None or commit.number <= version:
+                return cls(*json.loads(commit.folder.read_text(_CONTENTS)))
+        return cls(None, {})
+
+    def within(self, partitions: Container[int] | None) -> list[str]:
+        return [path for path, number in self.folders.items() if None in (number, partitions) or number in partitions]
 
 
 class Table:
-    """The newest full copy of the rows plus the batches upserted since, merged when the table is read.
+    """Reading is a plain scan with the declared schema, so rows written before a column existed show null in it.
 
-    Files are read with the declared schema, so rows written before a column existed show null in it.
-    A table without a key is a log: its batches are simply appended.
+    A table without a key is a log: batches are appended, and nothing is rewritten unless it is compacted.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]):
+    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str], layout: str):
         self.spark = folder.spark
         self.folder = folder
         self.name = folder.path.rpartition("/")[2]
         self.schema = schema
         self.key = list(key)
+        self._layout = layout
 
     def version(self) -> int:
         """The number of the last commit, 0 for a table that was never written."""
         return next((version.number for version in versions.newest_first(self.folder)), 0)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now or were at `version`. Later writes do not affect the frame."""
-        base, batches = _parts(self.folder, version)
-        if not batches:
-            return self._read_base(base)
-        kept = self._read_base(base)
-        if self.key:
-            kept = kept.join(self._read_files(batches).select(*self.key), self.key, "left_anti")
-        return self._surviving(self._read_batches(batches)).unionByName(kept)
+    def read(self, version: int | None = None, partitions: Container[int] | None = None) -> DataFrame:
+        """The rows as they are now or were at `version`, at least those of `partitions`. Later writes do not show."""
+        return self._scan(Contents.of(self.folder, version).within(partitions))
 
-    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The current rows that may differ from those at `version`, and the keys that have been removed.
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` would go to."""
+        layout = Contents.of(self.folder).layout
+        return self.read(partitions=_partitions(rows, layout) if layout else None)
 
-        Only the batches since then are read, unless the table has been rewritten in between.
-        """
-        base, batches = _parts(self.folder)
-        if base is not None and base.number > version:
-            current = self.read()
-            return current, self.read(version).select(*self.key).join(current, self.key, "left_anti")
-        recent = self._read_batches([batch for batch in batches if batch.number > version])
-        return self._surviving(recent), recent.where("_deleted").select(*self.key)
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that have gone since `version`, and those of the files that have come."""
+        before, after = (Contents.of(self.folder, number).folders.keys() for number in (version, None))
+        return self._scan(before - after), self._scan(after - before)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
-        """Insert or replace `rows` and remove the keys in `delete`, in one commit.
+        """Insert or replace `rows`, of which no two share a key, and remove any others in `delete`, in one commit.
 
-        No key may occur twice in the two together. Returns `rows` as they were stored.
+        The first upsert into a linked table copies it into partitions. Returns `rows` as they were stored.
+        """
+        stored = Contents.of(self.folder)
+        with versions.commit(self.folder, "upsert") as folder:
+            written = batch = write_and_reload(conform(rows, self.schema), folder / "batch")
+            layout = stored.layout or self._layout.format(tasks=tasks_for(batch, self.read()))
+            touching = batch if delete is None else batch.select(*self.key).union(delete.select(*self.key))
+            if touched := _partitions(touching, layout):
+                replaced = set(stored.within(touched) if self.key else [])
+                if replaced:
+                    written = batch.unionByName(self._scan(replaced).join(touching, self.key, "left_anti"))
+                kept = {path: number for path, number in stored.folders.items() if path not in replaced}
+                stored = Contents(layout, kept | self._write(written, layout, folder))
+            folder.write_text(_CONTENTS, json.dumps(stored))
+        return batch
+
+    def replace(self, rows: DataFrame, spread_over: int | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as they were stored.
+
+        Rows for a table `BY_TICKER` that are already `spread_over` so many tasks by ticker are not shuffled again.
         """
-        batch = conform(rows, self.schema)
-        if delete is not None:
-            tombstones = delete.select(*self.key, F.lit(True).alias("_deleted"))
-            batch = batch.unionByName(tombstones, allowMissingColumns=True)
-        with versions.commit(self.folder, _UPSERT) as folder:
-            stored = write_and_reload(batch, folder)
-        if len(_parts(self.folder)[1]) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return stored if delete is None else self._surviving(stored)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as they were stored."""
-        with versions.commit(self.folder, _FULL) as folder:
-            return write_and_reload(conform(rows, self.schema), folder)
+        layout = self._layout.format(tasks=spread_over or tasks_for(rows))
+        with versions.commit(self.folder, "full") as folder:
+            folders = self._write(conform(rows, self.schema), layout, folder, shuffle=not spread_over)
+            folder.write_text(_CONTENTS, json.dumps(Contents(layout, folders)))
+        return self._scan(folders)
 
     def link(self, location: str) -> None:
         """Make the Parquet data at `location` the whole table, without copying or ever changing it."""
         target = Folder(self.spark, location)
         if not target.exists():
             raise FileNotFoundError(f"no table at {location}")
-        with versions.commit(self.folder, _LINK) as folder:
-            folder.write_text(_LINK_TARGET, target.uri())
+        with versions.commit(self.folder, "link") as folder:
+            folder.write_text(_CONTENTS, json.dumps(Contents(None, {target.uri(): None})))
 
     def compact(self) -> None:
-        """Fold the upserted batches into a full copy, so that readers have nothing to merge.
-
-        Its files are sorted by the key, which lets Parquet's statistics stand in for an index.
-        """
-        if _parts(self.folder)[1]:
-            self.replace(self.read().sortWithinPartitions(*self.key) if self.key else self.read())
-
-    def _read_base(self, base: Version | None) -> DataFrame:
-        if base is None:
-            return self._empty(self.schema)
-        path = base.folder.read_text(_LINK_TARGET) if base.kind == _LINK else base.folder.path
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def _read_files(self, batches: list[Version]) -> DataFrame:
-        schema = struct(self.schema, _deleted=BOOLEAN)
-        paths = [batch.folder.path for batch in batches]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
-
-    def _read_batches(self, batches: list[Version]) -> DataFrame:
-        """The last word of the batches on each key: a row, or a tombstone marked `_deleted`."""
-        if len(batches) < 2 or not self.key:
-            return self._read_files(batches)
-        numbered = [self._read_files([batch]).withColumn("_version", F.lit(batch.number)) for batch in batches]
-        return latest(reduce(DataFrame.unionByName, numbered), self.key, ["_version"]).drop("_version")
-
-    def _empty(self, schema: StructType) -> DataFrame:
-        return conform(self.spark.range(0), schema).where("false")
-
-    def _surviving(self, rows: DataFrame) -> DataFrame:
-        return rows.where("_deleted IS NOT TRUE").selectExpr(*self.schema.names)
+        """Write the table anew, in partitions and files that suit the size it has grown to."""
+        if self.version():
+            self.replace(self.read())
+
+    def _write(self, rows: DataFrame, layout: str, folder: Folder, shuffle: bool = True) -> dict[str, int]:
+        """A partition's files hold consecutive ranges of keys, so Parquet's statistics stand in for an index."""
+        placed = rows.selectExpr("*", f"{layout} AS part")
+        if shuffle:
+            placed = placed.repartitionByRange(tasks_for(rows), "part", *self.key)
+        write_parquet(placed.sortWithinPartitions("part", *self.key), folder / "rows", "part")
+        names = (name for name in (folder / "rows").names() if name.startswith("part="))
+        return {f"{folder.path.rpartition('/')[2]}/rows/{name}": int(name.removeprefix("part=")) for name in names}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [path if ":" in path else (self.folder / path).path for path in sorted(folders)]
+        if not paths:
+            return conform(self.spark.range(0), self.schema).where("false")
+        # Left alone, Spark lists many folders with one task for each.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self.spark)}
+        with preferring(self.spark, listing):
+            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def unused_paths(folder: Folder, pinned: Sequence[int] = ()) -> list[str]:
-    """A table's version folders that are part neither of its current state nor of a `pinned` version.
+    """A table's folders that are part neither of its current state nor of a `pinned` version.
 
-    Folders beyond the last commit are left out, as they may be in the middle of being written.
+    The last commit and anything beyond it are left out, as a job may still be reading or writing them.
     """
-    states = [_parts(folder, version) for version in (None, *pinned)]
-    used = {part.number for base, batches in states for part in (base, *batches) if part is not None}
-    return [
-        version.folder.path
-        for version in versions.attempts(folder)
-        if version.number not in used and version.number < max(used, default=0)
-    ]
-
-
-def _parts(folder: Folder, up_to: int | None = None) -> tuple[Version | None, list[Version]]:
-    """The last full copy, if there is one, and the batches after it."""
-    batches = []
-    for version in versions.newest_first(folder):
-        if up_to is not None and version.number > up_to:
+    last = next((version.number for version in versions.newest_first(folder)), 0)
+    used = {(folder / path).path for version in (last, *pinned) for path in Contents.of(folder, version).folders}
+    unused = []
+    for version in versions.attempts(folder):
+        if version.number >= last:
             continue
-        if version.kind != _UPSERT:
-            return version, batches
-        batches.append(version)
-    return None, batches
+        rows = version.folder / "rows"
+        parts = [(rows / name).path for name in rows.names() if name.startswith("part=")]
+        if version.number in pinned or not used.isdisjoint(parts):
+            batches = [batch.path] if (batch := version.folder / "batch").exists() else []
+            unused += [path for path in (*batches, *parts) if path not in used]
+        else:
+            unused.append(version.folder.path)
+    return unused
+
+
+def _partitions(rows: DataFrame, layout: str) -> set[int]:
+    return set(rows.selectExpr(f"collect_set({layout})").first()[0])

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.calendar import hour_start
-from candlemill.functions.formulas import named
+from candlemill.functions.formulas import derive, named
 from candlemill.operators.bars import normalise
 from candlemill.operators.coverage import HAS_INVALID_PRICE, HAS_NEGATIVE_VOLUME
 from candlemill.operators.runs import valid_runs
 from candlemill.operators.skew import HotKeys
 from candlemill.schemas import DOUBLE, LONG, PRICE_COLUMNS, STRING, TIME, struct
 from candlemill.storage.store import Store
-from candlemill.storage.table import Table
+from candlemill.storage.table import BY_TICKER, Table
 from candlemill.streaming.runner import start
 
 LATE_AFTER = "INTERVAL '1' HOUR"
@@ -30,12 +27,11 @@ _FLAWS = {
 
 def latest_bars(store: Store) -> Table:
     schema = struct(ticker=STRING, bar_time_utc=TIME, bar_id=LONG, close=DOUBLE, volume=DOUBLE, received_at=TIME)
-    return store.table("latest_bars", schema, ["ticker"])
+    return store.table("latest_bars", schema, ["ticker"], BY_TICKER)
 
 
-def feed_quality(store: Store) -> Table:
-    counts = dict.fromkeys(("n_bars", "repeated_rows", *_FLAWS, "late_bars"), LONG)
-    return store.table("feed_quality", struct(hour_start=TIME, **counts), ["hour_start"])
+def read_feed_quality(store: Store) -> DataFrame:
+    return _hours(store).read().drop("batch_id")
 
 
 def stream_latest_bars(store: Store, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -55,36 +51,32 @@ def stream_feed_quality(
 ) -> StreamingQuery:
     """Keep hourly counts of repeated, flawed and late bars in `feed_quality`.
 
-    State: the ids of the bars seen, and one row per hour. A stream cannot be counted in advance, so the runs
+    State: one row per bar and one per hour. Copies are merged by an aggregate, which unlike a stream's
+    `dropDuplicates` reduces a flood of them before the shuffle. A stream cannot be counted in advance, so the runs
     whose bars must be spread for the join are those that ask for the most tickers and days.
     """
     hot_runs = HotKeys(valid_runs(runs), ["run_id"], size="bigint(size(tickers)) * datediff(end_date, start_date)")
-    hour = f"{hour_start('received_at')} AS hour_start"
-    flagged = raw_bars.select("bar_id", "run_id", "received_at", *named(**_FLAWS))
-    first_seen = _merge_nearby_copies(flagged).dropDuplicates(["bar_id"])
-    bars = hot_runs.join(first_seen, runs.select("run_id", "started_at"), "bar_id", "left").selectExpr(
-        hour, "true AS is_bar", *_FLAWS, f"received_at > started_at + {LATE_AFTER} AS late_bars"
-    )
-    rows = raw_bars.selectExpr(hour, "false AS is_bar")
-    hours = bars.unionByName(rows, allowMissingColumns=True).groupBy("hour_start").agg(
-        *named(
-            n_bars="count_if(is_bar)",
-            repeated_rows="count_if(NOT is_bar) - count_if(is_bar)",
-            **{name: f"count_if({name})" for name in (*_FLAWS, "late_bars")},
+    # In a stream, the current time is that of the batch, also when the batch is replayed.
+    rows = derive(raw_bars, hour_start=hour_start("received_at"), batch_time="current_timestamp()", **_FLAWS)
+    identity = ["hour_start", "bar_id", "run_id", "received_at", *_FLAWS]
+    both = rows.select("batch_time", *identity).unionByName(rows["batch_time", "hour_start"], allowMissingColumns=True)
+    seen = both.groupBy(*identity).agg(*named(n_rows="count(*)", is_new="min(batch_time) = max(batch_time)"))
+
+    def apply_batch(changed: DataFrame, batch_id: int) -> None:
+        news = hot_runs.join(changed.where("is_new OR bar_id IS NULL"), runs["run_id", "started_at"], "bar_id", "left")
+        gains = {"n_bars": "bar_id IS NOT NULL", "late_bars": f"received_at > started_at + {LATE_AFTER}"}
+        gains |= {name: name for name in _FLAWS}
+        hours = news.groupBy("hour_start").agg(
+            *named(n_rows="max(n_rows)", **{f"new_{name}": f"count_if({test})" for name, test in gains.items()})
         )
-    )
-    return start(store, "feed_quality", hours, lambda changed, _: feed_quality(store).upsert(changed), every)
+        hours = hours.join(_hours(store).read(), "hour_start", "left").where(f"coalesce(batch_id < {batch_id}, true)")
+        hours = derive(hours, **{name: f"coalesce({name}, 0) + new_{name}" for name in gains})
+        _hours(store).upsert(derive(hours, repeated_rows="n_rows - n_bars", batch_id=str(batch_id)))
 
+    return start(store, "feed_quality", seen, apply_batch, every)
 
-def _merge_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
 
-    A stream's `dropDuplicates` does not reduce before it shuffles, so a flood of copies of one bar would
-    otherwise all travel to the same task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+def _hours(store: Store) -> Table:
+    """An hour remembers its last batch, so a replayed one is not added twice."""
+    counts = dict.fromkeys(("n_bars", "repeated_rows", *_FLAWS, "late_bars", "batch_id"), LONG)
+    return store.table("feed_quality", struct(hour_start=TIME, **counts), ["hour_start"])

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.formulas import derive, listed, named
 from candlemill.plans.concurrent import together
-from candlemill.schemas import BAR_NUMBERS, LONG, STRING, TIME, doubles, struct
-from candlemill.sources.inbox import Inbox
-from candlemill.sources.vendor_text import parse_bars, unusable_files
+from candlemill.schemas import BAR_NUMBERS, FILE_MANIFEST, LONG, STRING, TIME, doubles, struct
+from candlemill.sources.inbox import Inbox, skipped_files
+from candlemill.sources.vendor_text import parse_bars
 from candlemill.storage.scratch import materialise
 from candlemill.storage.store import Store
-from candlemill.storage.table import Table
+from candlemill.storage.table import Table, by_month
 from candlemill.streaming.runner import start
 
 FILES_PER_BATCH = 10_000
@@ -20,6 +20,7 @@ FILES_PER_BATCH = 10_000
 _KEY = ["ticker", "bar_time_utc"]
 # Compared field by field, so the greatest delivery is the last line of the latest file.
 _DELIVERY = f"struct(fetched_at, file_id, line_no, {listed(BAR_NUMBERS)})"
+_WAITING = struct(name=STRING, announcement=FILE_MANIFEST, body=STRING, paired_in=LONG)
 
 
 def file_bars(store: Store) -> Table:
@@ -31,7 +32,7 @@ def file_bars(store: Store) -> Table:
         line_no=LONG,
         batch_id=LONG,
     )
-    return store.table("file_bars", schema, _KEY)
+    return store.table("file_bars", schema, _KEY, by_month("bar_time_utc"))
 
 
 def stream_bar_files(
@@ -39,19 +40,24 @@ def stream_bar_files(
 ) -> StreamingQuery:
     """Keep the newest version of every bar in the inbox, and the number of its deliveries, in `file_bars`.
 
-    The manifest grows while the stream runs, so it is read anew for each batch. Unusable files, and files that
-    it does not list, go to `skipped_files`.
+    A file and its manifest row may come in either order; the first waits in a table for the second. Unusable files
+    go to `skipped_files`, and so do unlisted ones for as long as they wait.
     """
+    waiting = store.table("waiting_files", _WAITING)
 
-    def apply_batch(bodies: DataFrame, batch_id: int) -> None:
-        files = materialise(inbox.manifest().join(bodies, "file_id", "right"))
-        listed_files = files.where("ticker IS NOT NULL")
-        unlisted = files.where("ticker IS NULL").selectExpr("file_id", "'unlisted' AS status").distinct()
-        skipped = unusable_files(listed_files).unionByName(unlisted, allowMissingColumns=True)
+    def apply_batch(arrivals: DataFrame, batch_id: int) -> None:
+        # What waited for this batch is kept until the next, in case this one is replayed.
+        earlier = derive(waiting.read().where(f"coalesce(paired_in = {batch_id}, true)"), has_waited="true")
+        halves = arrivals.unionByName(earlier, allowMissingColumns=True).groupBy("name")
+        files = halves.agg(*named(announcement="max(announcement)", body="max(body)", has_waited="any(has_waited)"))
+        files = materialise(derive(files, paired_in=f"if(announcement IS NULL OR body IS NULL, null, {batch_id})"))
+        paired = files.where("paired_in IS NOT NULL").select("name", "announcement.*", "body")
+        strays = files.where("announcement IS NULL")
         together(
             store.spark,
-            lambda: store.skipped_files.upsert(skipped),
-            lambda: _merge(file_bars(store), parse_bars(listed_files), batch_id),
+            lambda: waiting.replace(files.where("paired_in IS NULL OR has_waited")),
+            lambda: store.skipped_files.upsert(skipped_files(paired, strays), delete=paired),
+            lambda: _merge(file_bars(store), parse_bars(paired), batch_id),
         )
 
     return start(store, "file_bars", inbox.watch(files_per_batch), apply_batch, every)
@@ -59,8 +65,8 @@ def stream_bar_files(
 
 def _merge(table: Table, lines: DataFrame, batch_id: int) -> None:
     """Add the lines to the stored bars. A bar remembers its last batch, so a replayed one is not counted twice."""
-    arrived = lines.groupBy(*_KEY).agg(*named(arrived=f"max({_DELIVERY})", n_arrived="count(*)"))
-    stored = table.read().selectExpr(*_KEY, f"{_DELIVERY} AS stored", "n_deliveries", "batch_id")
+    arrived = materialise(lines.groupBy(*_KEY).agg(*named(arrived=f"max({_DELIVERY})", n_arrived="count(*)")))
+    stored = table.near(arrived).selectExpr(*_KEY, f"{_DELIVERY} AS stored", "n_deliveries", "batch_id")
     merged = derive(
         arrived.join(stored, _KEY, "left").where(f"batch_id IS NULL OR batch_id < {batch_id}"),
         winner="greatest(arrived, stored)",

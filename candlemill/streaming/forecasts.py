@@ -1,43 +1,109 @@
-"""Matching a stream of forecasts with a stream of prices."""
+"""Matching a stream of forecasts with a stream of prices.
+
+A forecast is settled by the ticker's next row, and a late price can change which row that is. A stream-stream join
+cannot take a match back, so both streams are appended to one log, and errors are kept as sums per model, ticker and
+month. A batch sums up again only the months that it touches, and for a new price also the ticker's month before,
+whose last forecast it may settle. Every step gives the same result when a batch is replayed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from candlemill.operators.forecasts import IS_PRICE_FORECAST, MODEL_TICKER, running_errors
+from candlemill.functions.formulas import derive, listed, named
+from candlemill.operators.forecasts import IS_PRICE_FORECAST, MODEL_TICKER, price_outcomes
+from candlemill.operators.keyed import upsert
 from candlemill.operators.skew import balanced_join
-from candlemill.schemas import DOUBLE, LONG, STRING, TICKER_DAY, doubles, struct
+from candlemill.schemas import DATE, DOUBLE, LONG, STRING, TICKER_DAY, doubles, struct
 from candlemill.storage.scratch import materialise
 from candlemill.storage.store import Store
-from candlemill.storage.table import Table
+from candlemill.storage.table import BY_TICKER, Table, by_month
 from candlemill.streaming.runner import start
 
-_EVENTS = struct(TICKER_DAY, close=DOUBLE, forecast_id=LONG, model_name=STRING, split=STRING, predicted_close=DOUBLE)
+_EVENTS = struct(
+    TICKER_DAY, month=DATE, close=DOUBLE, forecast_id=LONG, model_name=STRING, split=STRING, predicted_close=DOUBLE
+)
+# The first price row of each month of a ticker.
+_OPENINGS = struct(ticker=STRING, openings=ArrayType(struct(month=DATE, date=DATE, close=DOUBLE)))
+_SUMS = struct(struct(month=DATE, n_settled=LONG, n_pending=LONG), doubles("errors", "absolutes", "squares"))
+_TICKER_MONTH = ["ticker", "month"]
 
 
-def forecast_errors(store: Store) -> Table:
-    counts = struct(model_name=STRING, ticker=STRING, n_settled=LONG, n_pending=LONG)
-    return store.table("forecast_errors", struct(counts, doubles("bias", "mae", "rmse")), MODEL_TICKER)
+def read_forecast_errors(store: Store) -> DataFrame:
+    return _errors(store).read().drop("months")
 
 
 def stream_forecast_errors(
     store: Store, forecasts: DataFrame, prices: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each model's running error on its test forecasts, per ticker, in `forecast_errors`.
-
-    A forecast is settled by the ticker's next row, and a late price can change which row that is. A
-    stream-stream join cannot take a match back, so both streams are appended to one log, and the tickers that
-    a batch touched are evaluated again from it. Rows that a replayed batch logs twice count once.
-    """
-    log = store.table("forecast_events", _EVENTS)
+    """Keep each model's running error on its test forecasts, per ticker, for `read_forecast_errors`."""
+    log = store.table("forecast_events", _EVENTS, layout=by_month("month"))
     held_out = forecasts.where(f"split = 'test' AND {IS_PRICE_FORECAST}")
     events = held_out.unionByName(prices.select("ticker", "date", "close"), allowMissingColumns=True)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        touched = log.upsert(batch.distinct()).select("ticker").distinct()
-        known = materialise(balanced_join(log.read(), touched, ["ticker"], spread_by="forecast_id, date"))
-        closes = known.where("forecast_id IS NULL").select("ticker", "date", "close").distinct()
-        forecast_errors(store).upsert(running_errors(known.where("forecast_id IS NOT NULL"), closes))
+        arrived = log.upsert(derive(batch.distinct(), month="trunc(date, 'month')"))
+        stale = materialise(_stale_months(arrived, _update_openings(store, arrived)))
+        known = materialise(balanced_join(log.near(stale), stale.drop("next"), _TICKER_MONTH, "forecast_id, date"))
+        _update_errors(store, materialise(_monthly_sums(known, stale)))
 
     return start(store, "forecast_errors", events, apply_batch, every)
+
+
+def _errors(store: Store) -> Table:
+    counts = struct(model_name=STRING, ticker=STRING, n_settled=LONG, n_pending=LONG)
+    schema = struct(counts, doubles("bias", "mae", "rmse"), months=ArrayType(_SUMS))
+    return store.table("forecast_errors", schema, MODEL_TICKER, BY_TICKER)
+
+
+def _update_openings(store: Store, arrived: DataFrame) -> DataFrame:
+    """The `openings` of the batch's tickers, with its prices taken in."""
+    table = store.table("month_openings", _OPENINGS, ["ticker"], BY_TICKER)
+    stored = table.near(arrived).join(arrived.select("ticker").distinct(), "ticker", "left_semi")
+    rows = stored.selectExpr("ticker", "inline(openings)").unionByName(
+        arrived.where("forecast_id IS NULL").select(*_TICKER_MONTH, "date", "close")
+    )
+    firsts = rows.groupBy(*_TICKER_MONTH).agg(*named(date="min(date)", close="min_by(close, date)"))
+    return table.upsert(firsts.groupBy("ticker").agg(*named(openings="collect_list(struct(month, date, close))")))
+
+
+def _stale_months(arrived: DataFrame, openings: DataFrame) -> DataFrame:
+    """The months to sum up again, each with the ticker's `next` price row after it."""
+    touched = arrived.groupBy(*_TICKER_MONTH).agg(*named(has_price="any(forecast_id IS NULL)"))
+    before = "if(has_price, array_max(filter(openings, other -> other.month < month)).month, null)"
+    months = touched.join(openings, "ticker", "left").selectExpr(
+        "ticker", "openings", f"explode(array_compact(array(month, {before}))) AS month"
+    )
+    after = "array_min(filter(openings, other -> other.month > month))"
+    return months.selectExpr(*_TICKER_MONTH, f"{after} AS next").distinct()
+
+
+def _monthly_sums(events: DataFrame, months: DataFrame) -> DataFrame:
+    beyond = months.where("next IS NOT NULL").select("ticker", "next.date", "next.close")
+    closes = events.where("forecast_id IS NULL").select("ticker", "date", "close").union(beyond).distinct()
+    outcomes = derive(price_outcomes(events.where("forecast_id IS NOT NULL"), closes), error="predicted - actual")
+    return outcomes.groupBy(*MODEL_TICKER, *named(month="trunc(date, 'month')")).agg(
+        *named(
+            n_settled="count(error)",
+            n_pending="count_if(error IS NULL)",
+            errors="sum(error)",
+            absolutes="sum(abs(error))",
+            squares="sum(error * error)",
+        )
+    )
+
+
+def _update_errors(store: Store, sums: DataFrame) -> None:
+    table = _errors(store)
+    stored = table.near(sums).join(sums, list(MODEL_TICKER), "left_semi").selectExpr(*MODEL_TICKER, "inline(months)")
+    totals = named(
+        n_settled="sum(n_settled)",
+        n_pending="sum(n_pending)",
+        bias="try_divide(sum(errors), sum(n_settled))",
+        mae="try_divide(sum(absolutes), sum(n_settled))",
+        rmse="sqrt(try_divide(sum(squares), sum(n_settled)))",
+        months=f"collect_list(struct({listed(_SUMS.names)}))",
+    )
+    table.upsert(upsert(stored, sums, [*MODEL_TICKER, "month"]).groupBy(*MODEL_TICKER).agg(*totals))

@@ -11,8 +11,10 @@ from candlemill.operators.skew import HotKeys, balanced_join
 from candlemill.plans.concurrent import together
 from candlemill.plans.ingest import broken_rows
 from candlemill.schemas import BAR_NUMBERS, DATE, DAY_KEY, LONG, PRICES, TICKER_DAY, TIME, doubles, struct
+from candlemill.sources.tables import restrict
 from candlemill.storage.scratch import materialise
 from candlemill.storage.store import Store
+from candlemill.storage.table import by_month, months
 from candlemill.streaming.runner import start
 
 _SOURCE = "stream"
@@ -27,32 +29,33 @@ def stream_ingest_prices(
     """After every batch, make the price table what a batch ingest of all bars so far would have made it.
 
     Usable bars are appended to a log. A new bar can only affect its ticker from its own date to the end of
-    its run's range, so just that stretch is rebuilt from the log and upserted. A correction can also spoil a
+    its run's range, so just that stretch is rebuilt, and only its months are read. A correction can also spoil a
     row that was stored earlier. The day then goes back to an earlier run's row, or to what the table held
     before the stream first started, or is deleted.
 
     `runs` is fixed when the stream starts, and the bars of any other run are ignored.
     """
-    log = store.table("streamed_bars", _LOGGED_BARS)
+    log = store.table("streamed_bars", _LOGGED_BARS, layout=by_month("end_date"))
     if not store.prices_before_stream.entries():
         store.prices_before_stream.record(store.prices.version())
-    baseline = store.prices.read(store.prices_before_stream.highest())
+    first_version = store.prices_before_stream.highest()
     loads = bars.run_loads(runs)
 
     def apply_batch(delivered: DataFrame, _: int) -> None:
         usable = bars.within_loads(bars.daily_bars(delivered), loads, HotKeys(delivered, ["load_id"]))
         new_bars = log.upsert(usable)
-        first, last = new_bars.selectExpr("string(min(date))", "string(max(end_date))").first()
+        first, last = new_bars.selectExpr("min(date)", "max(end_date)").first()
         if first is None:
             return
-        # The log grows in time order, so these literal limits let the scan skip most of its files.
-        logged = log.read().where(f"end_date >= DATE '{first}' AND date <= DATE '{last}'")
+        logged = restrict(log.read(partitions=months(first)), end=last).where(f"end_date >= DATE '{first}'")
+        baseline = restrict(store.prices.read(first_version, months(first, last)), start=first, end=last)
+        rejected = restrict(store.rejected_prices.read(partitions=months(first, last)), start=first, end=last)
         stretches = new_bars.groupBy("ticker").agg(*named(first_date="min(date)", last_date="max(end_date)"))
         settled = materialise(bars.settle(_candidates_within(logged, stretches)))
         together(
             store.spark,
             lambda: _update_prices(store, settled, baseline),
-            lambda: _update_rejected(store, settled, stretches),
+            lambda: _update_rejected(store, settled, stretches, rejected),
         )
 
     return start(store, "ingest_prices", bars.run_bars(raw_bars), apply_batch, every)
@@ -72,15 +75,13 @@ def _candidates_within(logged_bars: DataFrame, stretches: DataFrame) -> DataFram
 def _update_prices(store: Store, settled: DataFrame, baseline: DataFrame) -> None:
     valid = settled.where("is_valid").selectExpr(*PRICES.names)
     spoiled = settled.where("NOT is_valid").select(*DAY_KEY).distinct().join(valid, list(DAY_KEY), "left_anti")
-    fallbacks = materialise(spoiled.join(baseline, list(DAY_KEY), "left"))
-    store.prices.upsert(
-        valid.unionByName(fallbacks.where("close IS NOT NULL")), delete=fallbacks.where("close IS NULL")
-    )
+    spoiled = materialise(spoiled)
+    store.prices.upsert(valid.unionByName(baseline.join(spoiled, list(DAY_KEY), "left_semi")), delete=spoiled)
 
 
-def _update_rejected(store: Store, settled: DataFrame, stretches: DataFrame) -> None:
+def _update_rejected(store: Store, settled: DataFrame, stretches: DataFrame, rejected: DataFrame) -> None:
     """Set aside the broken candidates, and release those of the stretches that a correction has mended."""
     table, broken = store.rejected_prices, broken_rows(settled, _SOURCE)
-    held = balanced_join(table.read().where(f"source = '{_SOURCE}'"), stretches, ["ticker"], spread_by="load_id")
+    held = balanced_join(rejected.where(f"source = '{_SOURCE}'"), stretches, ["ticker"], spread_by="load_id")
     mended = held.where("date BETWEEN first_date AND last_date").join(broken, table.key, "left_anti")
     table.upsert(broken, delete=mended)

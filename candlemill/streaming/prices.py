@@ -19,10 +19,10 @@ from candlemill.operators.datasets import latest_rows
 from candlemill.operators.features import compute_features, model_inputs
 from candlemill.operators.keyed import conform
 from candlemill.operators.trends import enrich
-from candlemill.schemas import DATE, DOUBLE, INT, LONG, PRICES, STRING, TICKER_DAY, doubles, struct
+from candlemill.schemas import DATE, DOUBLE, LONG, PREDICTIONS, PRICES, STRING, doubles, struct
 from candlemill.storage.scratch import materialise
 from candlemill.storage.store import Store
-from candlemill.storage.table import Table
+from candlemill.storage.table import BY_TICKER, Table
 from candlemill.streaming.runner import start
 
 INDICATORS = ("close", "sma_20", "ema_20", "macd_line", "macd_signal", "rsi_14", "drawdown")
@@ -33,12 +33,11 @@ _ALERT = struct(date=DATE, volume=LONG, mean_volume=DOUBLE, volume_zscore=DOUBLE
 
 def live_indicators(store: Store) -> Table:
     schema = struct(struct(ticker=STRING, n_rows=LONG, date=DATE), doubles(*INDICATORS))
-    return store.table("live_indicators", schema, ["ticker"])
+    return store.table("live_indicators", schema, ["ticker"], BY_TICKER)
 
 
 def live_predictions(store: Store) -> Table:
-    schema = struct(TICKER_DAY, predicted_next_close=DOUBLE, predicted_up=INT, predicted_up_probability=DOUBLE)
-    return store.table("live_predictions", schema, ["ticker"])
+    return store.table("live_predictions", PREDICTIONS, ["ticker"], BY_TICKER)
 
 
 def read_volume_alerts(store: Store) -> DataFrame:
@@ -84,7 +83,7 @@ def stream_predictions(
 
 
 def _alert_lists(store: Store) -> Table:
-    return store.table("volume_alerts", struct(ticker=STRING, alerts=ArrayType(_ALERT)), ["ticker"])
+    return store.table("volume_alerts", struct(ticker=STRING, alerts=ArrayType(_ALERT)), ["ticker"], BY_TICKER)
 
 
 def _follow(

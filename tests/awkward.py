@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from math import inf, nan
 
 from candlemill.schemas import MODEL_INPUTS
@@ -99,6 +99,8 @@ def raw_bars() -> list[dict]:
         raw_bar(24, "2021-12-31", 51.0, run_id=8, ticker="NEWYEAR"),
         raw_bar(25, "2024-01-18", 60.0, ticker="UNLISTED", received_at=datetime(2024, 3, 1, 7, 0)),
         raw_bar(26, "2024-01-19", 61.0, ticker="UNLISTED", received_at=datetime(2024, 3, 1, 7, 0, 1)),
+        raw_bar(27, "2024-01-18", 70.0, ticker="HUGE", volume=2.0**63),
+        raw_bar(28, "2024-01-17", None, ticker="HUGE"),
     ]
     return bars + [bars[3]] * 12 + [bars[4], bars[12]]
 
@@ -230,5 +232,7 @@ def forecasts() -> list[dict]:
                 up = 1.0 if name == "sure" else chance.choice([0.0, 0.3, 0.3, 0.5, 0.7, 1.0, 1.5, -0.1, nan])
                 rows.append({**common, "model_name": name, "up_probability": up})
     rows.append({"ticker": "A", "date": DAYS[3], "split": "other", "model_name": "lone", "predicted_close": 1.0})
+    for row in rows[::3] + rows[1::3]:
+        row["logged_at"] = datetime.combine(row["date"], time(chance.choice([20, 22])))
     rows = [{"forecast_id": number, "logged_at": datetime(2024, 3, 1), **row} for number, row in enumerate(rows)]
     return rows + rows[::7]

@@ -3,25 +3,62 @@ import json
 import pytest
 
 from candlemill.cli import main
+from candlemill.schemas import PRICES
 from candlemill.streaming.prices import live_predictions
-from tests.support import business_dates, random_walk, tuples
+from tests.support import business_dates, price_rows, random_walk, stopped_before, to_frame, tuples
 
+DAYS = business_dates(60)
 
-def test_from_a_settings_file_to_predictions(spark, store, tmp_path, capsys):
-    def run(*arguments):
-        main([*map(str, arguments), "--store", store.folder.path], spark)
 
-    # A made-up vendor that publishes one file per ticker.
-    days = business_dates(60)
+@pytest.fixture
+def run(spark, store):
+    return lambda *arguments: main([*map(str, arguments), "--store", store.folder.path], spark)
+
+
+def settings_file(folder, **query):
+    """Settings, beside a made-up vendor that publishes one file per ticker with one bar on a Saturday."""
     for seed, ticker in enumerate("AB"):
-        lines = [f"{day},{p},{p},{p},{p},{int(p * 7)}" for day, p in zip(days, random_walk(60, seed))]
-        (tmp_path / f"{ticker}.csv").write_text("\n".join(["Date,Open,High,Low,Close,Volume", *lines]))
-    settings = {
-        "ingest": {"tickers": ["A", "B", "UNKNOWN"], "start_date": str(days[0]), "end_date": str(days[-1])},
-        "query": {"tickers": ["A", "B"], "windows": "1w:7"},
-    }
-    (tmp_path / "settings.json").write_text(json.dumps(settings))
+        lines = [f"{day},{p},{p},{p},{p},{int(p * 7)}" for day, p in zip([*DAYS, "2023-01-07"], random_walk(61, seed))]
+        (folder / f"{ticker}.csv").write_text("\n".join(["Date,Open,High,Low,Close,Volume", *lines]))
+    ingest = {"tickers": ["A", "B", "UNKNOWN"], "start_date": str(DAYS[0]), "end_date": str(DAYS[-1])}
+    (folder / "settings.json").write_text(json.dumps({"ingest": ingest, "query": query}))
+    return folder / "settings.json"
+
+
+def test_each_stage_runs_alone_for_the_configured_tickers(spark, store, run, tmp_path):
+    store.prices.replace(to_frame(spark, price_rows("OTHER", random_walk(60, 9)), PRICES))
+    configured = "--settings", settings_file(tmp_path, tickers=None)
+    run("download", *configured, "--vendor", tmp_path)
+    run("ingest", *configured)
+    assert store.prices.read().count() == 180
+    assert tuples(store.rejected_bars.read(), "ticker", "reason") == {(name, "not_business_day") for name in "AB"}
+
+    run("features", *configured)
+    assert tuples(store.features.read(), "ticker") == {("A",), ("B",)}
+    run("train", "pooled", *configured, "--output", tmp_path / "tested")
+    run("predict", "--pooled", *configured, "--output", tmp_path / "predicted")
+    tested, predicted = (spark.read.parquet(str(tmp_path / name)) for name in ("tested", "predicted"))
+    assert tested.join(predicted, ["ticker", "date"]).where("up_probability = predicted_up_probability").count() == 10
+
+    run("report", *configured)
+    assert tuples(store.report("exploratory").current().read("coverage"), "ticker", "n_rows") == {("A", 60)}
+    named = settings_file(tmp_path, default_ticker="B", end_date=str(DAYS[0]))
+    run("query", "--settings", named, "--output", tmp_path / "selected")
+    assert tuples(spark.read.parquet(str(tmp_path / "selected")), "ticker", "date") == {("B", DAYS[0])}
+
+
+def test_a_resumed_daily_run_doubles_nothing_and_fills_the_quarantine(store, run, tmp_path):
+    command = "daily", "--settings", settings_file(tmp_path), "--vendor", tmp_path, "--run-name", "monday"
+    for stop in ("monday/download", "journals/ingested_bars"):
+        with stopped_before(stop):
+            run(*command)
+    run(*command, "--stages", "download", "ingest")
+    tables = store.runs, store.raw_bars, store.prices, store.rejected_bars
+    assert [table.read().count() for table in tables] == [1, 122, 120, 2]
+
 
+def test_from_a_settings_file_to_predictions(spark, store, run, tmp_path, capsys):
+    settings_file(tmp_path, tickers=["A", "B"], windows="1w:7")
     run("daily", "--settings", tmp_path / "settings.json", "--vendor", tmp_path, "--output", tmp_path / "summary")
     summary = spark.read.parquet(str(tmp_path / "summary"))
     assert tuples(summary, "ticker", "price_rows", "feature_rows") == {("A", 60, 60), ("B", 60, 60)}
@@ -31,15 +68,18 @@ def test_from_a_settings_file_to_predictions(spark, store, tmp_path, capsys):
     run("train", "tuned_logistic")
     run("predict", "--tickers", "B", "--rows", 2, "--output", tmp_path / "predicted")
     predicted = spark.read.parquet(str(tmp_path / "predicted"))
-    assert tuples(predicted, "ticker", "date") == {("B", day) for day in days[-2:]}
+    assert tuples(predicted, "ticker", "date") == {("B", day) for day in DAYS[-2:]}
 
-    run("query", "--tickers", "A", "--end", days[40], "--output", tmp_path / "selected")
+    run("query", "--tickers", "A", "--end", DAYS[40], "--output", tmp_path / "selected")
     run("stream", "predictions", "--prices", tmp_path / "selected")
-    assert tuples(live_predictions(store).read(), "ticker", "date") == {("A", days[40])}
+    assert tuples(live_predictions(store).read(), "ticker", "date") == {("A", DAYS[40])}
 
     capsys.readouterr()
     run("compact")
-    assert capsys.readouterr().out.splitlines() == [f"{store.prices.folder.path}/00000001-upsert"]
+    unused = capsys.readouterr().out.splitlines()
+    assert [path for path in unused if "/prices/" in path] == [f"{store.prices.folder.path}/00000001-upsert"]
+    in_use = [file for table in (store.prices, store.features, store.models) for file in table.read().inputFiles()]
+    assert not any(f"{path}/" in file for path in unused for file in in_use)
 
 
 def test_a_bulk_export_is_adjusted_and_filled(spark, store, tmp_path):

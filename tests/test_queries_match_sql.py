@@ -31,6 +31,8 @@ STATED_IN_SQL = {
     ingest.ingest_prices: ingest_sql.INGESTED_PRICES,
     ingest.adjust_bars: ingest_sql.ADJUSTED_BARS,
     ingest.rejected_bars: ingest_sql.REJECTED_BARS,
+    ingest.rejected_price_rows: ingest_sql.REJECTED_PRICE_ROWS,
+    ingest.readjust_prices: ingest_sql.READJUSTED_PRICES,
     ingest.bar_revisions: ingest_sql.BAR_REVISIONS,
     ingest.corporate_actions: ingest_sql.CORPORATE_ACTIONS,
     ingest.bar_file_audit: ingest_sql.FILE_AUDIT,
@@ -82,6 +84,7 @@ STATED_IN_SQL = {
     forecasts.regression_metrics: forecasts_sql.REGRESSION_METRICS,
     forecasts.metrics_report_json: forecasts_sql.METRICS_BY_SPLIT,
     forecasts.model_leaderboard: forecasts_sql.MODEL_LEADERBOARD,
+    forecasts.backtest_forecasts: forecasts_sql.BACKTEST,
     forecasts.classification_metrics: forecasts_sql.CLASSIFICATION_METRICS,
     forecasts.roc_curve_points: forecasts_sql.ROC_POINTS,
     forecasts.confusion_matrix: forecasts_sql.CONFUSION_COUNTS,

@@ -5,16 +5,19 @@ import json
 import urllib.error
 import urllib.request
 from datetime import date, datetime
+from http.client import IncompleteRead
 
 import pytest
 
 from candlemill.plans.download import download
-from candlemill.schemas import BAR_FILES, INGEST_RUNS
+from candlemill.queries.ingest import download_vendor_bars
+from candlemill.queries.ingest_sql import DOWNLOADED_BARS
+from candlemill.schemas import BAR_FILES, INGEST_RUNS, VENDOR_ANSWERS
 from candlemill.sources.exports import conform_export, read_export
 from candlemill.sources.settings import Settings
 from candlemill.sources.vendor import FolderVendor, HttpVendor
 from candlemill.sources.vendor_text import parse_bars
-from tests.support import bar_file, column, ingest_run, to_frame, tuples
+from tests.support import assert_same_rows, bar_file, column, ingest_run, run_sql, to_frame, tuples
 
 
 def test_each_file_is_read_by_its_own_header(spark):
@@ -69,6 +72,54 @@ def test_downloads_land_once_and_failures_are_retried(spark, store, tmp_path):
     assert column(landed, "close", "bar_id") == [2, 3, 2, 3] and len(tuples(landed, "bar_id")) == 4
 
 
+def test_a_bad_answer_costs_only_its_own_ticker_and_has_its_real_reason(spark, store):
+    header = "Date,Open,High,Low,Close\n"
+    bodies = {
+        "GOOD": f"{header}2020-01-02,1,1,1,1\n2024-01-02 09:30:00,1,1,1,1\n2024-01-0",
+        "PAGE": "<html>Busy</html>",
+        "BARE": header,
+        "TORN": f"{header}2024-01-0",
+    }
+
+    def vendor(ticker, *_):
+        if ticker == "CUT":
+            raise IncompleteRead(b"Date,Op")
+        return bodies[ticker]
+
+    runs = to_frame(spark, [ingest_run(1, "2024-01-02", "2024-01-05", tickers=[*bodies, "CUT"])], INGEST_RUNS)
+    assert tuples(download(store, runs, vendor, connections=1), "ticker", "line_no") == {("GOOD", 2), ("GOOD", 3)}
+    assert tuples(store.downloads.read(), "ticker", "split_part(reason, ':', 1)", "n_unreadable") == {
+        ("GOOD", None, 1),
+        ("PAGE", "missing_columns", 0),
+        ("BARE", "no_data", 0),
+        ("TORN", "no_readable_line", 1),
+        ("CUT", "IncompleteRead", 0),
+    }
+
+
+def test_a_request_takes_the_earliest_whole_answer_since_its_run_started(spark, store, split_everything):
+    def answer(answer_id, time, failure=None):
+        asked = {"ticker": "A", "start_date": date(2024, 1, 2), "end_date": date(2024, 1, 5), "bar_interval": "1d"}
+        body = "Date,Open,High,Low,Close\n2024-01-02,1,1,1,1"
+        return dict(asked, answer_id=answer_id, answered_at=datetime(2024, 3, *time), failure=failure, body=body)
+
+    answers = [answer(5, (1, 6)), answer(4, (1, 6)), answer(3, (1, 8), "cut_off"), answer(2, (3, 1)), answer(1, (3, 2))]
+    answers.append(answer(6, (5, 0), "timeout"))
+    starts = ["01 05:00", "01 06:00", "01 07:00", "03 01:30", "04 00:00", "06 00:00"]
+    runs = [ingest_run(n, "2024-01-02", "2024-01-05", f"2024-03-{start}") for n, start in enumerate(starts)]
+    landed = download(store, to_frame(spark, runs, INGEST_RUNS), to_frame(spark, answers, VENDOR_ANSWERS))
+    assert tuples(landed, "run_id", "answer_id") == {(0, 4), (1, 4), (2, 2), (3, 1)}
+    skipped = store.report("downloads").current().read("skipped")
+    assert tuples(skipped, "run_id", "reason") == {(4, "timeout"), (5, "no_answer")}
+
+
+def test_recorded_answers_land_as_their_sql_says_with_rising_ids(spark, medium_tables):
+    landed = download_vendor_bars(spark, medium_tables)
+    assert_same_rows(landed.drop("bar_id"), run_sql(medium_tables, DOWNLOADED_BARS))
+    ids = column(landed, "bar_id", "run_id", "ticker", "line_no")
+    assert ids == sorted(set(ids))
+
+
 def test_the_http_vendor_quotes_retries_and_takes_404_for_no_data(monkeypatch):
     asked, answers = [], [503, b"text", 404, 500, 500, 500]
 

@@ -1,15 +1,18 @@
+from contextlib import ExitStack
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.plans.concurrent import together
-from candlemill.schemas import LONG, STRING, struct
+from candlemill.schemas import LONG, PRICES, STRING, struct
 from candlemill.session import preferring
 from candlemill.storage import table as table_module
 from candlemill.storage.files import Folder
-from candlemill.storage.scratch import materialise, shared_folder, tidying_up
-from tests.support import Stop, stopped_before, to_frame, tuples
+from candlemill.storage.scratch import leaving_only_result, materialise, shared_folder, tidying_up
+from tests.support import Stop, price_rows, stopped_before, to_frame, tuples
 
 SCHEMA = struct(name=STRING, amount=LONG)
 
@@ -24,7 +27,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(store):
-    return store.table("amounts", SCHEMA, ["name"])
+    return store.table("amounts", SCHEMA, ["name"], "ascii(name)")
 
 
 def test_an_unwritten_table_is_empty_with_its_schema(table):
@@ -40,10 +43,10 @@ def test_later_upserts_win_whole_and_earlier_versions_stay_readable(table, rows)
     table.upsert(rows(d=400))
     assert tuples(table.read()) == {("a", 1), ("b", None), ("d", 400)}
     assert tuples(before) == tuples(table.read(1)) == {("a", 1), ("b", 2), ("c", 3)}
-    assert [*map(tuples, table.changes_since(2))] == [{("b", None), ("d", 400)}, {("c",)}]
+    assert [*map(tuples, table.changes_since(2))] == [{("b", 20), ("c", 3), ("d", 40)}, {("b", None), ("d", 400)}]
     assert [*map(tuples, table.changes_since(4))] == [set(), set()]
     table.compact()
-    assert [*map(tuples, table.changes_since(2))] == [tuples(table.read()), {("c",)}]
+    assert [*map(tuples, table.changes_since(2))] == [tuples(table.read(2)), tuples(table.read())]
 
 
 def test_a_stopped_write_is_invisible_and_can_be_repeated(table, rows):
@@ -55,16 +58,30 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(table, rows):
     assert tuples(table.read()) == {("a", 1)}
     table.upsert(rows(a=2, b=2))
     assert tuples(table.read()) == {("a", 2), ("b", 2)}
-    assert [Path(path).name for path in table_module.unused_paths(table.folder)] == ["00000002-upsert", "00000003-full"]
+    superseded, abandoned = ["00000001-full"], ["00000002-upsert", "00000003-full"]
+    assert [Path(path).name for path in table_module.unused_paths(table.folder)] == superseded + abandoned
 
 
-def test_many_upserts_are_compacted_without_removing_anything(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "UPSERTS_BEFORE_COMPACTION", 3)
-    for amount in range(3):
-        table.upsert(rows(a=amount, **{f"n{amount}": amount}))
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"00000004-full"}
-    assert tuples(table.read()) == {("a", 2), ("n0", 0), ("n1", 1), ("n2", 2)}
-    assert [Path(path).exists() for path in table_module.unused_paths(table.folder)] == [True] * 3
+def test_a_batch_of_one_day_leaves_the_files_of_other_months_alone(spark, store, capsys):
+    history = price_rows("A", range(100))
+    before = set(store.prices.replace(to_frame(spark, history, PRICES)).inputFiles())
+    for ticker in "AB":
+        store.prices.upsert(to_frame(spark, [history[-1] | {"ticker": ticker, "close": 0.5}], PRICES))
+    after = store.prices.read()
+    assert {Path(file).parent.name for file in before ^ set(after.inputFiles())} == {"part=202305"}
+    assert (after.count(), after.where("close = 0.5").count()) == (101, 2)
+    after.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    unused = [Path(path) for path in store.unused_paths()]
+    assert [path.name for path in unused] == ["part=202305", "00000002-upsert"] and all(map(Path.exists, unused))
+
+
+def test_a_large_partition_is_cut_into_files_by_key(store, rows, split_everything):
+    table = store.table("amounts", SCHEMA, ["name"])
+    stored = table.replace(rows(**{f"n{number:03}": number for number in range(200)}).repartition(8))
+    ranges = sorted(tuples(stored.groupBy("_metadata.file_path").agg(F.min("name"), F.max("name")).drop("file_path")))
+    assert len(ranges) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
 
 
 def test_a_price_version_that_a_job_still_needs_is_not_offered_for_expiry(spark, store):
@@ -90,8 +107,9 @@ def test_a_table_without_a_key_appends(store, rows):
     log = store.table("log", SCHEMA)
     log.upsert(rows(a=1))
     log.compact()
+    before = set(log.read().inputFiles())
     log.upsert(rows(a=1))
-    assert log.read().count() == 2
+    assert log.read().count() == 2 and before < set(log.read().inputFiles())
 
 
 def test_a_report_is_replaced_whole_or_not_at_all(store, rows):
@@ -127,6 +145,28 @@ def test_preferred_settings_yield_to_the_owner_and_are_undone(spark):
     assert spark.conf.get(unset, None) is None
 
 
+def test_a_preferred_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as longer:
+        with preferring(spark, {name: 7}):
+            longer.enter_context(preferring(spark, {name: 7}))
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
+
+
+def test_an_operator_leaves_only_its_result(spark):
+    files = []
+
+    @leaving_only_result
+    def doubled(numbers):
+        step = materialise(numbers)
+        files.extend(step.inputFiles())
+        return step.union(step)
+
+    assert doubled(spark.range(5)).count() == 10
+    assert files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_only_a_local_session_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
     def session(master):
         chosen = [None]

@@ -9,12 +9,15 @@ from candlemill.queries import ingest_sql, streams_sql
 from candlemill.schemas import BAR_FILES, INGEST_RUNS, PRICES
 from candlemill.sources.inbox import Inbox
 from candlemill.sources.tables import INPUT_SCHEMAS, read_table, table_path
+from candlemill.storage.store import Store
+from candlemill.storage.table import Table
 from candlemill.streaming import feed, files, forecasts, ingest, prices
 from candlemill.streaming.runner import replay, watch
 from tests import awkward
 from tests.support import (
     assert_same_rows,
     bar_file,
+    business_dates,
     ingest_run,
     price_rows,
     raw_bar,
@@ -63,7 +66,7 @@ RESTARTS = [
     ),
     (
         feed.stream_feed_quality, ["raw_bars"], ["ingest_runs"], "tables/feed_quality",
-        table_reader(feed.feed_quality), streams_sql.FEED_QUALITY,
+        feed.read_feed_quality, streams_sql.FEED_QUALITY,
     ),
     (
         prices.stream_indicators, ["prices"], [], "tables/live_indicators",
@@ -79,7 +82,7 @@ RESTARTS = [
     ),
     (
         forecasts.stream_forecast_errors, ["forecasts", "prices"], [], "tables/forecast_errors",
-        table_reader(forecasts.forecast_errors), streams_sql.FORECAST_ERRORS,
+        forecasts.read_forecast_errors, streams_sql.FORECAST_ERRORS,
     ),
 ]
 
@@ -131,14 +134,15 @@ def test_a_late_row_withdraws_an_alert(store, arrivals):
         assert prices.read_volume_alerts(store).count() == alerts
 
 
-def test_a_late_price_changes_what_a_forecast_is_measured_against(store, arrivals):
-    rows = price_rows("A", [10, 20, 30])
+@pytest.mark.parametrize("days_apart", [1, 50])
+def test_a_late_price_changes_what_a_forecast_is_measured_against(store, arrivals, days_apart):
+    rows = price_rows("A", [10, 20, 30], dates=business_dates(3 * days_apart)[::days_apart])
     forecast = {**rows[0], "forecast_id": 1, "model_name": "m", "split": "test", "predicted_close": 21.0}
     for row, expected in ((rows[0], (0, 1, None)), (rows[2], (1, 0, -9)), (rows[1], (1, 0, 1))):
         arrivals.send("forecasts", [forecast])
         arrivals.send("prices", [row])
         forecasts.stream_forecast_errors(store, *map(arrivals.stream, ("forecasts", "prices"))).awaitTermination()
-        assert tuples(forecasts.forecast_errors(store).read(), "n_settled", "n_pending", "bias") == {expected}
+        assert tuples(forecasts.read_forecast_errors(store), "n_settled", "n_pending", "bias") == {expected}
 
 
 def test_a_replayed_batch_of_files_is_counted_once(spark, store, tmp_path):
@@ -157,6 +161,60 @@ def test_a_replayed_batch_of_files_is_counted_once(spark, store, tmp_path):
     assert tuples(store.skipped_files.read(), "file_id", "status") == {(3, "empty"), (4, "unlisted")}
 
 
+def test_a_file_that_precedes_its_manifest_row_is_loaded_when_the_row_comes(spark, store, tmp_path):
+    inbox = Inbox(spark, str(tmp_path))
+    (tmp_path / "files").mkdir()
+    for name in ("7.csv", "notes.csv"):
+        (tmp_path / "files" / name).write_text("Date,Open,High,Low,Close\n2024-01-02,1,1,1,70\n")
+    files.stream_bar_files(store, inbox).awaitTermination()
+    assert tuples(store.skipped_files.read(), "file_id", "status") == {(7, "unlisted"), (None, "misnamed")}
+
+    inbox.deliver(to_frame(spark, [bar_file(7, None)], BAR_FILES))
+    with stopped_before("tables/file_bars"):
+        files.stream_bar_files(store, inbox).awaitTermination()
+    files.stream_bar_files(store, inbox).awaitTermination()
+    assert tuples(files.file_bars(store).read(), "file_id", "close", "n_deliveries") == {(7, 70, 1)}
+    assert tuples(store.skipped_files.read(), "status") == {("misnamed",)}
+
+
+def deliver_bars(spark, store, arrivals, number, days):
+    arrivals.send("raw_bars", [raw_bar(day.toordinal(), str(day), day.day - 2.0, run_id=number) for day in days])
+    runs = to_frame(spark, [ingest_run(number, str(days[0]), str(days[-1]))], INGEST_RUNS)
+    ingest.stream_ingest_prices(store, arrivals.stream("raw_bars"), runs).awaitTermination()
+
+
+def deliver_file(spark, store, arrivals, number, days):
+    inbox = Inbox(spark, str(arrivals.folder / "inbox"))
+    body = "\n".join(["Date,Open,High,Low,Close", *(f"{day},1,1,1,1" for day in days)])
+    inbox.deliver(to_frame(spark, [bar_file(number, body)], BAR_FILES))
+    files.stream_bar_files(store, inbox).awaitTermination()
+
+
+def deliver_forecasts(spark, store, arrivals, number, days):
+    rows = price_rows("A", [1] * len(days), dates=days)
+    forecast = {"model_name": "m", "split": "test", "predicted_close": 2}
+    arrivals.send("prices", rows)
+    arrivals.send("forecasts", [row | forecast | {"forecast_id": row["date"].toordinal()} for row in rows])
+    forecasts.stream_forecast_errors(store, *map(arrivals.stream, ("forecasts", "prices"))).awaitTermination()
+
+
+@pytest.mark.parametrize("deliver", [deliver_bars, deliver_file, deliver_forecasts])
+def test_a_small_batch_reads_no_more_when_earlier_history_is_ten_times_as_long(spark, tmp_path, deliver):
+    days, scan = business_dates(630), Table._scan
+
+    def rows_read_after(history):
+        store, arrivals = Store(spark, f"{tmp_path}/{history}/store"), Arrivals(spark, tmp_path / str(history))
+        arrivals.folder.mkdir()
+        deliver(spark, store, arrivals, 1, days[-30 - history : -30])
+        scans = []
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Table, "_scan", lambda *arguments: scans.append(rows := scan(*arguments)) or rows)
+            deliver(spark, store, arrivals, 2, days[-2:])
+        return sum(rows.count() for rows in scans)
+
+    assert 0 < rows_read_after(600) <= rows_read_after(60)
+
+
 def test_a_running_stream_picks_up_new_files(store, arrivals):
     arrivals.send("raw_bars", [raw_bar(1, "2024-01-03", 1.0)])
     running = feed.stream_latest_bars(store, arrivals.stream("raw_bars"), every="100 milliseconds")
