@@ -187,7 +187,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
         F.lit([row.lang for row in counts]).cast("array<string>"),
         F.lit([1.5 * size / max(row.n_texts, 1) * 2.0**63 for row in counts]).cast("array<double>"),
     )
-    few = drawn.where(F.col("draw") <= F.try_element_at(limits, "lang")).repartition("lang").distinct()
+    few = drawn.where(F.col("draw") <= F.try_element_at(limits, "lang")).distinct()
     return few.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS turn").where(f"turn <= {size}")
 
 
