@@ -1,9 +1,7 @@
-"""Corpus-wide questions about billions of hashed keys, without one Spark row for each key.
+"""Several passes over a corpus in blocks of bounded size, with corpus-wide questions between them.
 
-Documents are dealt into *blocks* of bounded size, and the hash range into *shards* with a bounded number of keys.
-A block sends every shard one packed message about its distinct keys, and gets one byte per key back. Since a block
-can work out its keys again, no position or document id has to travel. However often a key occurs, it costs one
-entry per block.
+A block asks about its distinct keys through an `Exchange`, and works the keys out again in the pass that uses the
+answers. However often a key occurs, it costs one entry per block.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import from_binaries, scale_to, starts_run, to_binaries
+from candlemill.llm.exchange import Exchange, Question, in_order
 from candlemill.operators.skew import task_count
 
 # A task needs about forty times a block's bytes in memory. A longer document is a block's whole content.
@@ -58,45 +56,26 @@ class Blocks:
         rounds = len(answers)
 
         def with_answers(rows: pa.Table, mail: pa.Table) -> pa.Table:
-            mail = mail.sort_by("shard")
-            parts = (mail["answer"].filter(mail["round"].to_numpy() == number) for number in range(rounds))
-            return function(rows, *(from_binaries(part)[0] for part in parts))
+            numbers = mail["round"].to_numpy()
+            return function(rows, *(in_order(mail.filter(numbers == number)) for number in range(rounds)))
 
         numbered = (answer.withColumn("round", F.lit(number)) for number, answer in enumerate(answers))
-        return self.cogroup(reduce(DataFrame.union, numbered), with_answers, schema)
+        mail = reduce(DataFrame.union, numbered).withColumnRenamed("sender", "block")
+        return self.cogroup(mail, with_answers, schema)
 
     def ask(
-        self,
-        question: Callable[..., Sequence[np.ndarray]],
-        answer: Callable[..., np.ndarray],
-        kinds: Sequence[str],
-        expected_keys: float,
-        *answers: DataFrame,
+        self, entries: Callable[..., Sequence[np.ndarray]], question: Question, expected: float, *answers: DataFrame
     ) -> DataFrame:
-        """Let the shards answer a question from every block, for use in `map` or in a later question.
+        """The answers to about `expected` entries from all blocks, for use in `map` or in a later question.
 
-        `question` is called as in `map`. It returns ascending 64-bit keys, and then the fields that are sent
-        about them, of the numpy `kinds`. `answer` gets each field from all blocks and returns a byte per entry.
+        `entries` is called as in `map`. It returns ascending 64-bit hashes of its keys, and then the entries' fields.
         """
-        shards = max(math.ceil(expected_keys / KEYS_PER_SHARD), self._fewest)
-        names = [f"field{number}" for number in range(len(kinds))]
+        exchange = Exchange(question, max(math.ceil(expected / KEYS_PER_SHARD), self._fewest))
 
         def send(rows: pa.Table, *known: np.ndarray) -> pa.Table:
-            keys, *fields = question(rows, *known)
-            owners = scale_to(keys, shards)
-            firsts = np.flatnonzero(starts_run(owners))
-            bounds = np.append(firsts, len(keys))
-            packed = [to_binaries(field.astype(kind), bounds) for field, kind in zip(fields, kinds, strict=True)]
-            sender = pa.repeat(rows["block"][0], len(firsts))
-            return pa.table([sender, owners[firsts], *packed], ["block", "shard", *names])
-
-        def reply(mail: pa.Table) -> pa.Table:
-            fields, bounds = zip(*(from_binaries(mail[name], kind) for name, kind in zip(names, kinds)))
-            packed = to_binaries(answer(*fields).astype(np.uint8), bounds[0])
-            return mail.select(["block", "shard"]).append_column("answer", packed)
-
-        mail = self.map(send, ", ".join(["block long, shard long", *(f"{name} binary" for name in names)]), *answers)
-        return mail.groupBy("shard").applyInArrow(reply, "block long, shard long, answer binary")
+            return exchange.messages(rows["block"][0].as_py(), *entries(rows, *known))
+
+        return exchange.answers(self.map(send, exchange.schema, *answers))
 
     def count(self, keys_of: Callable[[pa.Table], np.ndarray], counter: Counter, expected_keys: float) -> DataFrame:
         """Ask how often the keys of each block occur in all blocks. `counts_of` reads the answer.
@@ -104,11 +83,14 @@ class Blocks:
         A key is sent as its 32-bit address within its shard, so an answer may be too high but never too low.
         """
 
-        def question(rows: pa.Table) -> Sequence[np.ndarray]:
+        def entries(rows: pa.Table) -> Sequence[np.ndarray]:
             keys, counts = np.unique(keys_of(rows), return_counts=True)
             return keys, keys & 0xFFFFFFFF, np.minimum(counts, 255)
 
-        return self.ask(question, counter, ["<u4", "u1"], expected_keys)
+        def add(counts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+            return np.minimum(np.add.reduceat(counts, firsts, dtype=np.int64), 255)
+
+        return self.ask(entries, Question(["<u4", "u1"], counter, add), expected_keys)
 
 
 def counts_of(keys: np.ndarray, answer: np.ndarray) -> np.ndarray:

@@ -27,6 +27,7 @@ from candlemill.llm.arrays import (
 )
 from candlemill.llm.blocks import BLOCK_BYTES, Blocks, counts_of
 from candlemill.llm.documents import keyed_texts
+from candlemill.llm.exchange import Question
 
 # With this many rows of this width, about one unique window in a hundred is estimated to repeat.
 SKETCH_ROWS = 3
@@ -60,8 +61,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int
         return _Windows(rows, window).without_repeats(estimates, is_preceded)
 
     estimates = blocks.count(lambda rows: _Windows(rows, window).high, count_min, expected)
-    is_preceded = blocks.ask(first_owners, _is_preceded, ["<u8", "<u8", "<i8"], expected, estimates)
-    return blocks.map(cut, RESULT, estimates, is_preceded)
+    is_preceded = Question(["<u8", "<u8", "<i8"], _is_preceded, np.minimum.reduceat)
+    return blocks.map(cut, RESULT, estimates, blocks.ask(first_owners, is_preceded, expected, estimates))
 
 
 def count_min(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:

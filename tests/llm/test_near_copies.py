@@ -49,7 +49,7 @@ def test_matches_brute_force(spark, shingle, threshold):
     assert bag(found) == brute_force(corpus(), shingle, Fraction(threshold))
 
 
-def test_small_tiles_blocks_and_parts_lose_no_link(spark, split_everything, monkeypatch):
+def test_small_tiles_blocks_and_parts_lose_no_link(spark, split_everything, through_relays, monkeypatch):
     monkeypatch.setattr(overlaps, "TILE_FEATURES", 700)
     monkeypatch.setattr(components, "EDGES_PER_PART", 80)
     found = find_near_copies(frame(spark, corpus()), 3, 0.9, count_links=True, block_bytes=5000)

@@ -46,7 +46,7 @@ def test_matches_brute_force(spark, length):
     assert bag(found, *COLUMNS) == brute_force(corpus(), length)
 
 
-def test_crowded_anchors_are_cut_again_without_loss(spark, split_everything):
+def test_crowded_anchors_are_cut_again_without_loss(spark, split_everything, through_relays):
     rows = corpus()[:51]
     found = remove_repeated_bytes(frame(spark, rows), 60, bucket_bytes=20)
     assert bag(found, *COLUMNS) == brute_force(rows, 60)

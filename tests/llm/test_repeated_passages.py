@@ -27,8 +27,10 @@ def brute_force(rows, window):
     return expected
 
 
-@pytest.mark.parametrize("window", [1, 4, 50])
-def test_matches_brute_force(spark, window):
+@pytest.mark.parametrize("window, is_relayed", [(1, False), (4, False), (50, False), (4, True), (50, True)])
+def test_matches_brute_force(spark, request, window, is_relayed):
+    if is_relayed:
+        request.getfixturevalue("through_relays")
     passage = prose(60, 0)
     rows = [(n, f"{prose(n % 7 * 9, n)}\n{passage}\t{prose(n % 5 * 20, 500 + n)}") for n in range(1, 60)]
     rows += [(100 + n, edited(prose(300, 99), n % 4, n)) for n in range(20)]
