@@ -14,7 +14,7 @@ from tests.support import settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = open_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -75,6 +75,7 @@ def test_loading_files_again_changes_nothing(spark, store, awkward_tables, tmp_p
     assert dict(tuples(store.skipped_files.read(), "file_id", "status")) == {
         **dict.fromkeys((7, 8, 12), "missing_columns"),
         **dict.fromkeys((9, 10, -11), "empty"),
+        6: "bad_range",
     }
     assert tuples(store.rejected_prices.read(), "source", "load_id", "date") == {("file", 3, date(2024, 1, 10))}
 
