@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -104,6 +105,6 @@ def from_binaries(column: pa.Array | pa.ChunkedArray, kind: str = "u1") -> tuple
     return values, bounds_of(pc.binary_length(column).to_numpy() // values.itemsize)
 
 
-def each_text(texts: pa.Array | pa.ChunkedArray):
+def each_text(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
     """The texts as Python strings, one at a time. Null is empty, and malformed UTF-8 becomes U+FFFD."""
     return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))

@@ -2,6 +2,7 @@
 
 Operators read `doc_id` and `text` and ignore all other columns, whatever their names. Ids are expected to be
 unique but may be null or repeated, so decisions are tied to a `key` made of the id and a hash of the text.
+Work is spread by that key, so only rows that repeat both their id and their text are sure to share a task.
 """
 
 from __future__ import annotations
