@@ -8,8 +8,8 @@ of the cells that it visits. The chance that two series meet depends only on the
 Two histories that reach the latest date without gaps share the latest stretch, so they visit only that and the whole
 year. Any other history visits every stretch that it has days in, and so meets its peers wherever the two overlap.
 
-With n tickers there are n**0.5 cells, of which n**0.3 are visited, so the work grows as n**1.8. No less will do
-where tickers are unrelated: their best peers are then mere chance, and only a search that wide comes near them.
+With n tickers there are n**0.5 cells, of which n**0.3 are visited, so the work grows as n**1.8. The search is that
+wide for the sake of unrelated tickers, whose best peers are mere chance and point to no common cell.
 """
 
 from __future__ import annotations

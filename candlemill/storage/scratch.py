@@ -63,14 +63,15 @@ def materialise(frame: DataFrame) -> DataFrame:
 def leaving_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make an operator of many steps run at once and give back the disk that its steps took.
 
-    Its first argument must be a DataFrame. Shuffle files go after every step and materialised copies at the end.
+    It must take a DataFrame. Shuffle files go after every step and materialised copies at the end.
     The result is a copy like any other that `materialise` makes.
     """
 
     @wraps(operator)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         callers_stages = _open_stages.get()
-        with preferring(args[0].sparkSession, RELEASE_SHUFFLES), tidying_up():
+        frame = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        with preferring(frame.sparkSession, RELEASE_SHUFFLES), tidying_up():
             return _write_stage(operator(*args, **kwargs), callers_stages)
 
     return run

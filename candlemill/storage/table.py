@@ -88,14 +88,15 @@ class Table:
 
         The first upsert into a linked table copies it into partitions. Returns `rows` as they were stored.
         """
+        if not self.key:
+            return self._append(rows)
         stored = Contents.of(self.folder)
         with versions.commit(self.folder, "upsert") as folder:
             written = batch = write_and_reload(conform(rows, self.schema), folder / "batch")
             layout = stored.layout or self._layout.format(tasks=tasks_for(batch, self.read()))
             touching = batch if delete is None else batch.select(*self.key).union(delete.select(*self.key))
             if touched := _partitions(touching, layout):
-                replaced = set(stored.within(touched) if self.key else [])
-                if replaced:
+                if replaced := set(stored.within(touched)):
                     written = batch.unionByName(self._scan(replaced).join(touching, self.key, "left_anti"))
                 kept = {path: number for path, number in stored.folders.items() if path not in replaced}
                 stored = Contents(layout, kept | self._write(written, layout, folder))
@@ -126,10 +127,20 @@ class Table:
         if self.version():
             self.replace(self.read())
 
+    def _append(self, rows: DataFrame) -> DataFrame:
+        stored = Contents.of(self.folder)
+        layout = stored.layout or self._layout.format(tasks=tasks_for(rows))
+        with versions.commit(self.folder, "append") as folder:
+            added = self._write(conform(rows, self.schema), layout, folder)
+            folder.write_text(_CONTENTS, json.dumps(Contents(layout, stored.folders | added)))
+        return self._scan(added)
+
     def _write(self, rows: DataFrame, layout: str, folder: Folder, shuffle: bool = True) -> dict[str, int]:
         """A partition's files hold consecutive ranges of keys, so Parquet's statistics stand in for an index."""
         placed = rows.selectExpr("*", f"{layout} AS part")
-        if shuffle:
+        if not self.key:
+            placed = placed.hint("rebalance", "part")
+        elif shuffle:
             placed = placed.repartitionByRange(tasks_for(rows), "part", *self.key)
         write_parquet(placed.sortWithinPartitions("part", *self.key), folder / "rows", "part")
         names = (name for name in (folder / "rows").names() if name.startswith("part="))
