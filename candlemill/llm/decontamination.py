@@ -18,8 +18,8 @@ from candlemill.llm.documents import KEY, drop_keys, lower_ascii, on_all_cores
 from candlemill.operators.skew import balanced_join, estimated_bytes
 from candlemill.storage.scratch import leaving_only_result, materialise
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, lower-case ASCII letters and everything beyond ASCII. Java matches this far faster than the negated class.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 WORDS = f"""regexp_extract_all({lower_ascii("coalesce(text, '')")}, r'{WORD}', 0)"""
 
 # The benchmark's distinct shingles are broadcast up to this size in Parquet, which is a few million of them. That is
