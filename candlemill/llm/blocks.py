@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.llm.exchange import Exchange, Question, in_order
@@ -23,8 +23,6 @@ BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1 << 20
 # What a row takes in a task besides its content.
 ROW_BYTES = 32
-# Blocks and shards reach tasks by hash, so there must be several per core for the cores to finish together.
-MIN_PER_CORE = 3
 
 type Counter = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -39,20 +37,20 @@ class Blocks:
     def __init__(self, rows: DataFrame, size: str, block_bytes: int = BLOCK_BYTES):
         spark = rows.sparkSession
         self.total_bytes = rows.selectExpr(f"sum({size} + {ROW_BYTES}L)").first()[0] or 0
-        self._fewest = MIN_PER_CORE * spark.sparkContext.defaultParallelism
-        count = max(math.ceil(self.total_bytes / block_bytes), self._fewest)
-        dealt = rows.selectExpr("*", f"pmod(xxhash64(key), {count}L) AS block")
-        self._rows = dealt.repartition(min(count, task_count(spark)), "block")
+        self._cores = spark.sparkContext.defaultParallelism
+        count = max(math.ceil(self.total_bytes / block_bytes), self._cores)
+        self._tasks = min(count, task_count(spark))
+        self._grouped = self._by_block(rows.selectExpr("*", f"pmod(xxhash64(key), {count}L) AS block"))
 
     def cogroup(self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `function` to every block and the rows of `other` that name it in `block`."""
-        grouped = self._rows.groupBy("block").cogroup(other.groupBy("block"))
+        grouped = self._grouped.cogroup(self._by_block(other))
         return grouped.applyInArrow(lambda rows, others: function(rows.sort_by("key"), others), schema)
 
     def map(self, function: Callable[..., pa.Table], schema: str, *answers: DataFrame) -> DataFrame:
         """Apply `function` to every block and its part of each of the earlier `answers`."""
         if not answers:
-            return self._rows.groupBy("block").applyInArrow(lambda rows: function(rows.sort_by("key")), schema)
+            return self._grouped.applyInArrow(lambda rows: function(rows.sort_by("key")), schema)
         rounds = len(answers)
 
         def with_answers(rows: pa.Table, mail: pa.Table) -> pa.Table:
@@ -70,7 +68,7 @@ class Blocks:
 
         `entries` is called as in `map`. It returns ascending 64-bit hashes of its keys, and then the entries' fields.
         """
-        exchange = Exchange(question, max(math.ceil(expected / KEYS_PER_SHARD), self._fewest))
+        exchange = Exchange(question, max(math.ceil(expected / KEYS_PER_SHARD), self._cores))
 
         def send(rows: pa.Table, *known: np.ndarray) -> pa.Table:
             return exchange.messages(rows["block"][0].as_py(), *entries(rows, *known))
@@ -92,6 +90,11 @@ class Blocks:
 
         return self.ask(entries, Question(["<u4", "u1"], counter, add), expected_keys)
 
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """Blocks go to the tasks in turn. By hash, some tasks would get several times as many as others."""
+        numbered = rows.withColumn("block", F.col("block").cast("int"))
+        return numbered.repartitionById(self._tasks, "block").groupBy("block")
+
 
 def counts_of(keys: np.ndarray, answer: np.ndarray) -> np.ndarray:
     """The count of each of a block's `keys`, from the block's answer to `Blocks.count`."""

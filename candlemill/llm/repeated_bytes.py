@@ -80,7 +80,7 @@ def remove_repeated_bytes(
         return chosen.add_column(0, "owner", pa.repeat(rows["block"][0], len(chosen)))
 
     counts = blocks.count(lambda rows: cut(rows).occurrences, count_addresses, 2 * blocks.total_bytes / width)
-    segments = blocks.map(with_repeated_anchor, f"owner long, {SEGMENTS}", counts)
+    segments = blocks.map(with_repeated_anchor, f"owner int, {SEGMENTS}", counts)
     spans = _repeated_spans(segments, length, width, bucket_bytes)
     return blocks.cogroup(spans.withColumnRenamed("owner", "block"), _without_spans, RESULT)
 
