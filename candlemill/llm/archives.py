@@ -38,7 +38,7 @@ from candlemill.storage.scratch import leaving_only_result, materialise
 
 # The greatest value of this formula marks the original of a payload: by default its first capture.
 EARLIEST = "-CAST(translate(date, '-:TZ', '') AS long)"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 
 INDEX = pa.schema(
     {
