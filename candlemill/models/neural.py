@@ -85,14 +85,14 @@ def fit(
     trainer = Trainer(network, settings, random)
     x, y = inputs.astype(np.float32), ((targets - base) / (unit or 1.0)).astype(np.float32)
 
-    def judge(scores: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
+    def assess(scores: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
         measure = (scores >= 0) == truth if settings.classifies else np.abs(scores - truth)
         return loss(scores, truth, settings.classifies), float(measure.mean())
 
     best, best_epoch, lowest, epochs = network, 0, np.inf, []
     for epoch in range(1, settings.max_epochs + 1):
-        on_train = judge(base + unit * trainer.run_epoch(x, y), targets)
-        on_test = judge(network.scores(test_inputs), test_targets)
+        on_train = assess(base + unit * trainer.run_epoch(x, y), targets)
+        on_test = assess(network.scores(test_inputs), test_targets)
         epochs.append((*on_train, *on_test))
         if epoch == 1 or on_test[0] < lowest:
             best, best_epoch, lowest = network._replace(parameters=network.parameters.copy()), epoch, on_test[0]

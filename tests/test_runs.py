@@ -11,7 +11,9 @@ from candlemill.plans.ingest import ingest_downloads, ingest_files
 from candlemill.plans.migrations import adopt
 from candlemill.plans.restatement import readjust_prices
 from candlemill.plans.watchlist import watchlist_run
+from candlemill.queries.features import features_rsi
 from candlemill.queries.ingest_sql import PRICES_WITH_DOWNLOADS
+from candlemill.queries.models import train_then_predict
 from candlemill.schemas import BAR_FILES, INGEST_RUNS, PRICES, RAW_BARS
 from candlemill.sources.inbox import Inbox
 from candlemill.sources.tables import read_table, read_tables, table_path
@@ -28,7 +30,7 @@ from tests.support import (
 )
 
 
-def test_a_stopped_watchlist_run_ends_as_its_sql_says_and_spares_unlisted_tickers(spark, store, medium_tables):
+def test_a_stopped_watchlist_run_ends_as_its_sql_says_and_spares_unlisted(spark, store, medium_tables, tmp_path):
     adopt(store, *(table_path(medium_tables, name) for name in ("prices", "legacy_features")))
     inputs = read_tables(spark, medium_tables, "ingest_runs", "vendor_answers")
     with stopped_before("tables/prices"):
@@ -43,6 +45,12 @@ def test_a_stopped_watchlist_run_ends_as_its_sql_says_and_spares_unlisted_ticker
     assert_same_rows(*(rows.join(unlisted, "ticker", "left_semi") for rows in (new, old)))
     assert summary.where("is_listed AND feature_rows < price_rows").isEmpty()
 
+    store.prices.read().write.parquet(table_path(tmp_path, "prices"))
+    alone = features_rsi(spark, tmp_path).join(train_then_predict(spark, tmp_path), ["ticker", "date"], "left")
+    alone = alone.withColumnsRenamed({"date": "last_date", "rsi_14": "last_rsi_14"}).drop("predicted_up")
+    latest = summary.where("is_listed AND price_rows > 0").select(alone.columns)
+    assert_same_rows(latest, alone.join(latest, ["ticker", "last_date"], "left_semi"), tolerance=1e-7)
+
     unpredicted = tuples(store.report("watchlist").current().read("without_prediction"))
     assert unpredicted <= tuples(summary.where("is_listed AND predicted_next_close IS NULL"), "ticker")
     assert summary.where("predicted_up_probability BETWEEN 0 AND 1").count() > len(unpredicted) > 0
