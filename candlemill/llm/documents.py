@@ -2,7 +2,6 @@
 
 Operators read `doc_id` and `text` and ignore all other columns, whatever their names. Ids are expected to be
 unique but may be null or repeated, so decisions are tied to a `key` made of the id and a hash of the text.
-Work is spread by that key, so only rows that repeat both their id and their text are sure to share a task.
 """
 
 from __future__ import annotations
@@ -12,8 +11,10 @@ from string import ascii_lowercase, ascii_uppercase
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from candlemill.operators.skew import estimated_bytes
+from candlemill.storage.scratch import materialise
 
 # Keys sort by id, with missing ids last. Unlike bare nulls, null fields of a struct join with each other.
 KEY = """struct(
@@ -42,8 +43,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def drop_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is not among `keys`."""
-    return _wrapped(docs).join(keys.select("key"), "key", "left_anti").select("row.*")
+    """The rows of `docs`, with all their columns, whose key is not among `keys`.
+
+    The keys are written first. Spark then knows their size, and leaves the texts where they are if it is small.
+    """
+    return _wrapped(docs).join(materialise(keys.select("key")), "key", "left_anti").select("row.*")
 
 
 def keep_one_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -55,4 +59,6 @@ def keep_one_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Inside a struct, the caller's columns cannot clash with working columns."""
-    return docs.select(F.expr(KEY).alias("key"), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. Left to the join, that cast would cost a later window a second shuffle.
+    key = F.expr(KEY).cast(from_arrow_type(KEY_TYPE))
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))

@@ -49,5 +49,10 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     )
 
 
+def test_dropping_shuffles_each_side_once(spark, split_everything, capsys):
+    drop_exact_copies(frame(spark, [(1, "a")])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_rows(spark):
     assert find_exact_copies(frame(spark, [])).collect() == []
