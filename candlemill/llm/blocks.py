@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from candlemill.functions.formulas import named
 from candlemill.llm.exchange import Exchange, Question, in_order
 from candlemill.operators.skew import task_count
+from candlemill.storage.scratch import materialise
 
-# A task needs about forty times a block's bytes in memory. A longer document is a block's whole content.
+# A task needs about forty times a block's bytes in memory. A document is never split, however long.
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1 << 20
 # What a row takes in a task besides its content.
@@ -31,16 +33,21 @@ class Blocks:
     """`rows`, which have a `key` and take `size` bytes each, dealt into blocks.
 
     A block's rows and their order follow from the keys alone, so every pass and every retried task sees the
-    same block. Passes within one query share one shuffle of the rows.
+    same block. Passes within one query share one shuffle of the rows. If the repeats of one row would overfill a
+    block, the rows are instead numbered, written once, and dealt by their numbers.
     """
 
     def __init__(self, rows: DataFrame, size: str, block_bytes: int = BLOCK_BYTES):
         spark = rows.sparkSession
-        self.total_bytes = rows.selectExpr(f"sum({size} + {ROW_BYTES}L)").first()[0] or 0
+        loads = rows.groupBy("key").agg(*named(load=f"sum({size} + {ROW_BYTES}L)", is_repeated="count(*) > 1"))
+        totals = loads.selectExpr("coalesce(sum(load), 0)", f"any(is_repeated AND load > {block_bytes})")
+        self.total_bytes, has_flood = totals.first()
+        dealt = materialise(rows.withColumn("serial", F.monotonically_increasing_id())) if has_flood else rows
         self._cores = spark.sparkContext.defaultParallelism
         count = max(math.ceil(self.total_bytes / block_bytes), self._cores)
         self._tasks = min(count, task_count(spark))
-        self._grouped = self._by_block(rows.selectExpr("*", f"pmod(xxhash64(key), {count}L) AS block"))
+        block = f"pmod(xxhash64({'serial' if has_flood else 'key'}), {count}L)"
+        self._grouped = self._by_block(dealt.selectExpr(*rows.columns, f"{block} AS block"))
 
     def cogroup(self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `function` to every block and the rows of `other` that name it in `block`."""
