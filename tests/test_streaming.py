@@ -206,10 +206,11 @@ def test_a_small_batch_reads_no_more_when_earlier_history_is_ten_times_as_long(s
         store, arrivals = Store(spark, f"{tmp_path}/{history}/store"), Arrivals(spark, tmp_path / str(history))
         arrivals.folder.mkdir()
         deliver(spark, store, arrivals, 1, days[-30 - history : -30])
+        deliver(spark, store, arrivals, 2, days[-4:-2])
         scans = []
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(Table, "_scan", lambda *arguments: scans.append(rows := scan(*arguments)) or rows)
-            deliver(spark, store, arrivals, 2, days[-2:])
+            deliver(spark, store, arrivals, 3, days[-2:])
         return sum(rows.count() for rows in scans)
 
     assert 0 < rows_read_after(600) <= rows_read_after(60)
