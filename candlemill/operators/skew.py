@@ -102,6 +102,10 @@ class HotKeys:
         """Those of `rows` whose key is hot."""
         return self._match(rows, "left_semi") if self else rows.limit(0)
 
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is not hot."""
+        return self._match(rows, "left_anti") if self else rows
+
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         """A key that holds a null joins with nothing, but its rows are shuffled together all the same."""
         same_key = " AND ".join(f"{key} <=> _hot_{key}" for key in self.keys)
