@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import listed, named
-from candlemill.llm.documents import KEY, drop_keys, lower_ascii, on_all_cores
+from candlemill.llm.documents import KEY, drop_where, lower_ascii, on_all_cores
 from candlemill.operators.skew import balanced_join, estimated_bytes
 from candlemill.storage.scratch import leaving_only_result, materialise
 
@@ -49,7 +49,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 5, containment: float = 1.0
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    return drop_keys(docs, _judge(docs, benchmark, window, shingle, containment).where("contaminated"))
+    return drop_where(docs, _judge(docs, benchmark, window, shingle, containment), "contaminated")
 
 
 @leaving_only_result

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from candlemill.operators.skew import estimated_bytes
+from candlemill.functions.formulas import named
+from candlemill.operators.skew import HotKeys, estimated_bytes, task_count
 from candlemill.storage.scratch import materialise
 
 # Keys sort by id, with missing ids last. Unlike bare nulls, null fields of a struct join with each other.
@@ -24,6 +25,8 @@ KEY_TYPE = pa.struct({"has_no_id": pa.bool_(), "doc_id": pa.int64(), "text_hash"
 
 # An input of less than this per core is likely to be a single Parquet row group, which only one task can read.
 NARROW_BYTES_PER_CORE = 4 << 20
+# The repeats of one row are written out in parts of this many.
+COPIES_PER_PART = 10_000
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -42,17 +45,46 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * NARROW_BYTES_PER_CORE else rows
 
 
-def drop_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is not among `keys`.
+def each_copy(counted: DataFrame) -> DataFrame:
+    """Repeat each row of the stored table `counted` as often as its `copies` say, numbered from 1 as `copy`.
 
-    The keys are written first. Spark then knows their size, and leaves the texts where they are if it is small.
+    A row with very many copies is first cut into parts, which are dealt out to the tasks. No other row is shuffled.
     """
-    return _wrapped(docs).join(materialise(keys.select("key")), "key", "left_anti").select("row.*")
+    few = counted.where(f"copies <= {COPIES_PER_PART}").selectExpr("*", "1L AS first_copy")
+    many = counted.where(f"copies > {COPIES_PER_PART}")
+    parts = many.selectExpr("*", f"explode(sequence(1L, copies, {COPIES_PER_PART}L)) AS first_copy")
+    dealt = parts.repartition(task_count(counted.sparkSession), *parts.columns)
+    numbers = f"explode(sequence(first_copy, least(first_copy + {COPIES_PER_PART - 1}, copies))) AS copy"
+    return few.unionByName(dealt).selectExpr("*", numbers).drop("copies", "first_copy")
 
 
-def keep_one_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each of `keys`."""
-    kept = _wrapped(docs).join(keys.select("key"), "key", "left_semi")
+def drop_where(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose decision does not meet `condition`.
+
+    `decisions` is a stored table with the `key` of every row. The keys to drop are written first. Spark then knows
+    their size, and leaves the texts where they are if it is small. A flood of one row is never shuffled.
+    """
+    floods, rows = HotKeys(decisions, ["key"]), _wrapped(docs)
+    dropped = decisions.where(condition).select("key")
+    kept = floods.outside(rows).join(materialise(floods.outside(dropped)), "key", "left_anti")
+    if floods:
+        # There are fewer floods than tasks.
+        dropped_floods = F.broadcast(floods.among(dropped).distinct())
+        kept = kept.unionByName(floods.among(rows).join(dropped_floods, "key", "left_anti"))
+    return kept.select("row.*")
+
+
+def keep_one_where(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
+    """One row of `docs`, with all its columns, for each key whose decision meets `condition`.
+
+    `decisions` is a stored table with the `key` of every row. A flood of one row is reduced before it is shuffled.
+    """
+    floods, rows = HotKeys(decisions, ["key"]), _wrapped(docs)
+    keys = decisions.where(condition).select("key")
+    if floods:
+        rows = floods.outside(rows).unionByName(floods.among(rows).groupBy("key").agg(*named(row="first(row)")))
+        keys = keys.distinct()
+    kept = rows.join(keys, "key", "left_semi")
     numbered = kept.selectExpr("row", "row_number() OVER (PARTITION BY key ORDER BY key) AS copy")
     return numbered.where("copy = 1").select("row.*")
 

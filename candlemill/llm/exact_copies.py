@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import named
-from candlemill.llm.documents import keep_one_per_key, keyed_texts
+from candlemill.llm.documents import each_copy, keep_one_where, keyed_texts
 from candlemill.operators.skew import HotKeys, balanced_join
 from candlemill.storage.scratch import leaving_only_result, materialise
 
@@ -36,7 +36,7 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of `docs` that `find_exact_copies` keeps, with all their columns."""
-    return keep_one_per_key(docs, _decide(docs, block_bytes).where("kept"))
+    return keep_one_where(docs, _decide(docs, block_bytes), "kept")
 
 
 @leaving_only_result
@@ -44,8 +44,8 @@ def _decide(docs: DataFrame, block_bytes: int) -> DataFrame:
     texts = materialise(_identities(docs, block_bytes))
     groups = texts.groupBy("level", "name").agg(*named(keep_id="max(key.doc_id)", group_size="sum(copies)"))
     shared = materialise(groups.where("group_size > 1"))
-    rows = balanced_join(texts, shared, ["level", "name"], spread_by="key", how="left")
-    return rows.selectExpr("*", "explode(sequence(1L, copies)) AS copy").select(
+    rows = balanced_join(each_copy(texts), shared, ["level", "name"], spread_by="key, copy", how="left")
+    return rows.select(
         "key",
         *named(
             doc_id="key.doc_id",
@@ -105,23 +105,23 @@ def _pairs(items: DataFrame) -> DataFrame:
 
 
 def _name(items: DataFrame) -> DataFrame:
-    """Replace `value` by a `name`: the serial number of the first item with that value in sorted order.
+    """Replace `value` by a `name` that only items with that value have.
 
     Values that are too frequent for one task, of which there are fewer than tasks, get negative names in advance,
-    and their items are spread over all tasks.
+    and their items are not shuffled at all.
     """
-    carried = [column for column in items.columns if column != "value"]
     items = items.withColumn("route", F.xxhash64("value"))
-    if hot := HotKeys(items, ["route"]):
+    hot = HotKeys(items, ["route"])
+    renamed = _name_by_sorting(hot.outside(items))
+    if hot:
         frequent = hot.among(items).select("route", "value").distinct()
-        names = materialise(frequent.withColumn("known", -1 - F.monotonically_increasing_id()))
-        items = items.join(F.broadcast(names), ["route", "value"], "left").select(
-            *carried,
-            "known",
-            *named(route="if(known IS NULL, route, xxhash64(key, place))", value="if(known IS NULL, value, NULL)"),
-        )
-    else:
-        items = items.withColumn("known", F.lit(None).cast("long"))
+        names = materialise(frequent.withColumn("name", -1 - F.monotonically_increasing_id()))
+        renamed = renamed.unionByName(items.join(F.broadcast(names), ["route", "value"]))
+    return renamed.drop("route", "value")
+
+
+def _name_by_sorting(items: DataFrame) -> DataFrame:
+    """An item's `name` is the serial number of the first item with its value in sorted order."""
     ordered = items.repartition("route").sortWithinPartitions("route", "value")
     numbered = ordered.withColumn("serial", F.monotonically_increasing_id())
-    return numbered.selectExpr(*carried, "coalesce(known, min(serial) OVER (PARTITION BY route, value)) AS name")
+    return numbered.selectExpr(*items.columns, "min(serial) OVER (PARTITION BY route, value) AS name")

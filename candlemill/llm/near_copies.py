@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from candlemill.functions.formulas import derive, named
 from candlemill.llm.arrays import BASES, Words, bounds_of, from_binaries, members, span_hashes, starts_run, to_binaries
 from candlemill.llm.blocks import BLOCK_BYTES, Blocks, count_addresses, counts_of
-from candlemill.llm.documents import KEY_TYPE, keep_one_per_key, keyed_texts
+from candlemill.llm.documents import KEY_TYPE, keep_one_where, keyed_texts
 from candlemill.llm.overlaps import link_counts, spanning_links
 from candlemill.llm.partenum import SUBSETS, Signatures, signatures
 from candlemill.operators.components import contract_locally, smallest_connected
@@ -56,7 +56,7 @@ def drop_near_copies(
     docs: DataFrame, shingle: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Of each component that `find_near_copies` finds, one row with the smallest id, with all its columns."""
-    return keep_one_per_key(docs, _components(docs, shingle, threshold, False, block_bytes).where("key = first"))
+    return keep_one_where(docs, _components(docs, shingle, threshold, False, block_bytes), "key = first")
 
 
 @leaving_only_result

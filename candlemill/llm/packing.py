@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import derive, named
-from candlemill.llm.documents import keyed_texts, on_all_cores
+from candlemill.llm.documents import each_copy, keyed_texts, on_all_cores
 from candlemill.llm.tokens import Tokenizer
+from candlemill.operators.skew import balanced_join
 from candlemill.storage.scratch import leaving_only_result, materialise
 
 # A bucket is numbered in this many independent parts. The number is fixed so that batches do not depend on the cluster.
 LANES = 4096
+# The columns that tell one sequence from all others.
+SEQUENCE = "doc_id, text_hash, copy, token_start"
 
 
 @leaving_only_result
@@ -26,20 +29,21 @@ def plan_batches(
     """Place every token of `docs` in a batch of at most `token_budget` tokens, padding included.
 
     A document is cut into sequences of `max_length` tokens and a shorter rest. Returns a row per sequence: its
-    document's `doc_id` and `text_hash`, its `token_start` and `n_tokens`, the `padded_length` of its bucket, and its
-    `batch_id` and `slot`. Batches are numbered from 0 without gaps, all but the last of each bucket are full, and
-    sequences are shuffled by hash within a bucket.
+    document's `doc_id`, `text_hash` and `copy`, its `token_start` and `n_tokens`, the `padded_length` of its bucket,
+    and its `batch_id` and `slot`. Batches are numbered from 0 without gaps, all but the last of each bucket are full,
+    and sequences are shuffled by hash within a bucket.
 
     A null or empty text is one sequence of no tokens in no batch, with nulls in the last three columns. Nothing is
-    truncated. Ids may be null or equal, and repeated rows each get their own slots. Other columns are ignored, and
-    no rows give no rows.
+    truncated. Ids may be null or equal. Repeated rows are told apart by `copy`, which counts from 1, and each gets
+    its own slots. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("there must be a bucket, and the token budget must hold a sequence of the greatest length")
     texts = on_all_cores(keyed_texts(docs))
     lengths = texts.select("key.doc_id", "key.text_hash", tokenizer.lengths("text").alias("n"))
     starts = f"explode(sequence(0L, greatest(n - 1, 0L), {max_length}L)) AS token_start"
-    sequences = materialise(lengths).selectExpr("*", starts)
+    counted = materialise(lengths.groupBy("doc_id", "text_hash", "n").agg(*named(copies="count(*)")))
+    sequences = each_copy(counted).selectExpr("*", starts)
     sequences = derive(sequences, n_tokens=f"least(n - token_start, {max_length}L)").drop("n")
 
     filled = sequences.where("n_tokens > 0")
@@ -56,9 +60,12 @@ def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> Data
     texts = keyed_texts(docs).dropDuplicates(["key"])
     wanted = plan.where("batch_id IS NOT NULL").selectExpr(
         "struct(doc_id IS NULL AS has_no_id, doc_id, text_hash) AS key",
+        "copy",
         "struct(batch_id, slot, int(token_start) AS start, int(n_tokens) AS n, int(padded_length) AS size) AS part",
     )
-    tokens = texts.join(wanted.groupBy("key").agg(*named(parts="collect_list(part)")), "key")
+    # A list holds the sequences of one copy of one document.
+    wanted = wanted.groupBy("key", "copy").agg(*named(parts="collect_list(part)"))
+    tokens = balanced_join(wanted, texts, ["key"], spread_by="copy")
     padded = f"concat(slice(ids, part.start + 1, part.n), array_repeat({tokenizer.padding_id}, part.size - part.n))"
     rows = tokens.select("parts", tokenizer.ids("text").alias("ids")).selectExpr(
         f"inline(transform(parts, part -> struct(part.batch_id, part.slot, part.n, {padded} AS ids)))"
@@ -90,7 +97,7 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
 
 def _cut_into_batches(sequences: DataFrame, token_budget: int) -> DataFrame:
     """Number each bucket's sequences lane by lane, so that no task has a whole bucket."""
-    drawn = derive(sequences, draw="xxhash64(doc_id, text_hash, token_start)")
+    drawn = derive(sequences, draw=f"xxhash64({SEQUENCE})")
     drawn = derive(drawn, lane=f"pmod(draw, {LANES})", capacity=f"{token_budget} DIV padded_length")
 
     # Both tables are bounded by the number of buckets and of lanes.
@@ -100,7 +107,7 @@ def _cut_into_batches(sequences: DataFrame, token_budget: int) -> DataFrame:
     lanes = lanes.selectExpr("padded_length", "lane", f"{ahead} AS ahead")
     totals = totals.selectExpr("padded_length", "sum(n) OVER (ORDER BY padded_length) - n AS first_batch")
 
-    in_lane = "row_number() OVER (PARTITION BY padded_length, lane ORDER BY draw, doc_id, text_hash, token_start)"
+    in_lane = f"row_number() OVER (PARTITION BY padded_length, lane ORDER BY draw, {SEQUENCE})"
     numbered = derive(drawn, turn=f"{in_lane} - 1").join(F.broadcast(lanes), ["padded_length", "lane"])
     return numbered.join(F.broadcast(totals), "padded_length").select(
         *sequences.columns,
