@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.formulas import derive
 from candlemill.operators import coverage, distributions, drawdowns, requests, selections, trends
 from candlemill.operators.bars import BAR_TIME_UTC
-from candlemill.operators.correlation import correlation_matrix
+from candlemill.operators.correlation import correlation_matrices
 from candlemill.operators.selections import REQUEST_WINDOW
 from candlemill.operators.skew import HotKeys, spread_tickers
 from candlemill.plans import reports
@@ -83,8 +83,9 @@ def trend_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations of daily returns among each request's tickers, in each of its windows."""
     asked, prices = read_tables(spark, data_dir, "report_requests", "prices")
-    series = selections.window_series(requests.Selector(asked.where("size(tickers) > 1"), prices))
-    return correlation_matrix(series.where("return_1d IS NOT NULL"), REQUEST_WINDOW)
+    selector = requests.Selector(asked.where("size(tickers) > 1"), prices)
+    windows = requests.report_windows(selector.requests)
+    return correlation_matrices(selections.selection_series(selector), windows, ["request_id"])
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

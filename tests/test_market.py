@@ -44,7 +44,22 @@ def test_pairwise_correlation_survives_outliers_offsets_and_flat_stretches():
 
 def test_a_matrix_does_not_depend_on_the_size_of_its_blocks(spark, awkward_tables):
     returns = daily_returns(read_table(spark, awkward_tables, "prices")).selectExpr("*", "1 AS report")
-    assert_same_rows(*(correlation.correlation_matrix(returns, ["report"], block) for block in (3, 100)))
+    windows = spark.createDataFrame([(1, "full", None), (1, "3m", 90)], "report int, window_label string, days int")
+    assert_same_rows(*(correlation.correlation_matrices(returns, windows, ["report"], block) for block in (3, 100)))
+
+
+def test_windows_end_at_the_latest_row_even_if_it_has_no_return(spark):
+    returns = {"A": [0.1, 0.2, 0.3, 0.1], "B": [0.2, 0.4, 0.6], "C": [None] * 6}
+    rows = spark.createDataFrame(
+        [(ticker, day, value) for ticker, values in returns.items() for day, value in enumerate(values)],
+        "ticker string, day int, return_1d double",
+    ).selectExpr("1 AS report", "ticker", "date_from_unix_date(day) AS date", "return_1d")
+    days = {"full": None, "two shared": 4, "one shared": 3, "only A": 2, "only C": 0, "empty": -1}
+    windows = spark.createDataFrame([(1, *one) for one in days.items()], "report int, window_label string, days int")
+    found = correlation.correlation_matrices(rows, windows, ["report"], block=1)
+    pair = found.where("ticker_a < ticker_b").selectExpr("window_label", "n_days", "round(correlation, 9) AS value")
+    assert tuples(pair, *pair.columns) == {("full", 3, 1.0), ("two shared", 2, 1.0), ("one shared", 1, None)}
+    assert found.count() == 3 * 4
 
 
 def test_a_chain_of_links_is_one_cluster(spark):
