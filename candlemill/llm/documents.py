@@ -45,6 +45,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * NARROW_BYTES_PER_CORE else rows
 
 
+def with_serials(rows: DataFrame) -> DataFrame:
+    """Write `rows` with a `serial` number each, by which even identical rows can be spread over tasks."""
+    return materialise(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
 def each_copy(counted: DataFrame) -> DataFrame:
     """Repeat each row of the stored table `counted` as often as its `copies` say, numbered from 1 as `copy`.
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from candlemill.functions.formulas import derive, named
 from candlemill.llm.arrays import BASES, Words, bounds_of, from_binaries, members, span_hashes, starts_run, to_binaries
 from candlemill.llm.blocks import BLOCK_BYTES, Blocks, count_addresses, counts_of
-from candlemill.llm.documents import KEY_TYPE, keep_one_where, keyed_texts
+from candlemill.llm.documents import KEY_TYPE, keep_one_where, keyed_texts, with_serials
 from candlemill.llm.overlaps import link_counts, spanning_links
 from candlemill.llm.partenum import SUBSETS, Signatures, signatures
 from candlemill.operators.components import contract_locally, smallest_connected
@@ -65,7 +65,7 @@ def _components(docs: DataFrame, shingle: int, similarity: float, count_links: b
     threshold = Fraction(similarity).limit_denominator(PRECISION)
     if shingle < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-    rows = materialise(_shared_shingles(docs, shingle, threshold, block_bytes))
+    rows = with_serials(_shared_shingles(docs, shingle, threshold, block_bytes))
     sets = materialise(_nodes(rows, threshold))
     labels = _connect(materialise(_signed(sets, threshold, block_bytes)), sets, threshold)
 
@@ -83,8 +83,8 @@ def _components(docs: DataFrame, shingle: int, similarity: float, count_links: b
         results["n_links"] = "coalesce(n_partners, 0L) + if(links_itself, copies - 1, 0L)"
 
     # Rows that can have no partner get a digest of their own, so that they do not gather in one task.
-    rows = rows.selectExpr("key", "size", "coalesce(digest, CAST(CAST(xxhash64(key) AS string) AS binary)) AS digest")
-    joined = balanced_join(rows, materialise(nodes), ["digest", "size"], spread_by="key", how="left")
+    rows = derive(rows.drop("features"), digest="coalesce(digest, CAST(CAST(serial AS string) AS binary))")
+    joined = balanced_join(rows, materialise(nodes), ["digest", "size"], spread_by="serial", how="left")
     return joined.select("key", *named(**results))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import Layer, derive, named, select_layered
-from candlemill.llm.documents import lower_ascii
+from candlemill.llm.documents import lower_ascii, with_serials
 from candlemill.operators.skew import balanced_join
 from candlemill.storage.scratch import leaving_only_result, materialise
 
@@ -71,12 +71,12 @@ def judge_urls(
     length are read whole. Rows are judged one by one, so ids may be null or repeated. Other columns are ignored,
     and no pages give no rows.
     """
-    located = materialise(pages.select("page_id", *named(host=HOST, path=PATH)))
+    located = with_serials(pages.select("page_id", *named(host=HOST, path=PATH)))
     observed = outcomes.selectExpr(f"{HOST} AS host", "is_bad").union(located.selectExpr("host", "NULL"))
     hosts = materialise(observed.groupBy("host").agg(*named(n="count(is_bad)", bad="count_if(is_bad)")))
     rated = host_reputation(hosts, confidence, suffixes).join(_rules_by_host(hosts, rules), "host", "left")
 
-    joined = balanced_join(located, materialise(rated), ["host"], spread_by="page_id, path")
+    joined = balanced_join(located, materialise(rated), ["host"], spread_by="serial")
     ruled = derive(joined, best="array_max(filter(rules, rule -> startswith(path, rule.path)))")
     verdict = f"coalesce(best.verdict, if(bad_share_bound > {max_bad_share}D, 'block', 'allow'))"
     return ruled.select(

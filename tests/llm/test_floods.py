@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from candlemill.llm import documents
 from candlemill.llm.documents import drop_where, each_copy, keep_one_where, keyed_texts
 from candlemill.llm.exact_copies import find_exact_copies
+from candlemill.llm.near_copies import find_near_copies
 from candlemill.llm.packing import fill_batches, plan_batches
 from candlemill.llm.tokens import Tokenizer
+from candlemill.llm.url_reputation import judge_urls, rule_table
 from candlemill.storage.scratch import materialise
 from tests.llm.support import bag, frame, prose
 from tests.llm.test_exact_copies import brute_force
@@ -29,6 +31,11 @@ def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def largest_file(result):
+    """An operator's last stage writes a file per task."""
+    return result.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
 def test_copies_are_numbered_without_gaps_and_written_by_many_tasks(spark):
     sizes = [1, 7, 8, 14, 4000]
     copies = each_copy(spark.createDataFrame([(size, size) for size in sizes], "id long, copies long"))
@@ -39,6 +46,23 @@ def test_copies_are_numbered_without_gaps_and_written_by_many_tasks(spark):
 def test_exact_copies_match_brute_force(spark):
     found = find_exact_copies(frame(spark, ROWS), block_bytes=40)
     assert bag(found) == brute_force(ROWS)
+    assert largest_file(found) < 400
+
+
+def test_near_copies_count_every_repeat_as_a_link(spark):
+    found = find_near_copies(frame(spark, ROWS), count_links=True)
+    linked = found.where("n_links > 0")
+    assert bag(linked, "doc_id", "component_id", "n_links") == Counter({(0, 0, 400): 1, (1000, 0, 400): 400})
+    assert found.count() == len(ROWS) and largest_file(found) < 400
+
+
+def test_every_repeat_of_a_url_is_judged(spark):
+    urls = [(page_id, text and f"https://site{page_id}.example/") for page_id, text in ROWS]
+    pages = frame(spark, urls, "page_id long, url string")
+    rules = rule_table(spark, [("block", "site1000.example", "/")])
+    found = judge_urls(pages, pages.selectExpr("url", "false AS is_bad"), rules)
+    assert bag(found, "verdict") == Counter({("block",): 400, ("allow",): 800})
+    assert largest_file(found) < 400
 
 
 @pytest.mark.parametrize("doc_id", [1000, None])
