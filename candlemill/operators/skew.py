@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from candlemill.functions.formulas import named
 
@@ -16,6 +17,8 @@ MIN_HOT_ROWS = 2_000
 SLOTS_PER_SHARE = 4
 # Once every core is busy, less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 1 << 20
+# By default, JSON cuts times to milliseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -120,9 +123,7 @@ class HotKeys:
             return None
         heavy = self._rows.groupBy(*self.keys).agg(*named(_size=size)).where(f"_size > {share}D")
         hot_keys = [f"{key} AS _hot_{key}" for key in self.keys]
-        slots = heavy.selectExpr(*hot_keys, f"ceil({SLOTS_PER_SHARE} * _size / {share}D) AS _slots")
-        found = slots.toArrow()
-        return F.broadcast(spark.createDataFrame(found, slots.schema)) if found.num_rows else None
+        return _as_constant(heavy.selectExpr(*hot_keys, f"ceil({SLOTS_PER_SHARE} * _size / {share}D) AS _slots"))
 
 
 def balanced_join(
@@ -130,3 +131,17 @@ def balanced_join(
 ) -> DataFrame:
     """`HotKeys.join` with the hot keys counted on `facts` itself, which should be cheap to read."""
     return HotKeys(facts, keys).join(facts, lookup, spread_by, how)
+
+
+def _as_constant(few: DataFrame) -> DataFrame | None:
+    """Compute a few rows once and broadcast them as one JSON literal, if there are any.
+
+    Strings travel as bytes, which keeps malformed UTF-8 as it is.
+    """
+    raw = few.withColumns({name: F.col(name).cast("binary") for name, kind in few.dtypes if kind == "string"})
+    found = [text for (text,) in raw.select(F.to_json(F.struct("*"), EXACT_TIMES)).collect()]
+    if not found:
+        return None
+    rows = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(raw.schema), EXACT_TIMES)
+    typed = rows.cast(ArrayType(few.schema.toNullable()))
+    return F.broadcast(few.sparkSession.range(1, numPartitions=1).select(F.inline(typed)))
