@@ -5,6 +5,7 @@
 2. Nodes with a signature in common are candidates (`partenum`); no similar pair lacks one.
 3. Every node is first compared with one candidate. That joins most of a large group of near copies in linear time.
 4. Wherever a signature still spans several components, all nodes outside the largest are compared with the rest.
+   A large but loosely knit group is compared only within the neighbourhoods of its signatures (`overlaps`).
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from candlemill.functions.formulas import derive, named
 from candlemill.llm.arrays import BASES, Words, bounds_of, from_binaries, members, span_hashes, starts_run, to_binaries
 from candlemill.llm.blocks import BLOCK_BYTES, Blocks, count_addresses, counts_of
 from candlemill.llm.documents import KEY_TYPE, keep_one_where, keyed_texts, with_serials
-from candlemill.llm.overlaps import link_counts, spanning_links
+from candlemill.llm.overlaps import link_counts, narrow_groups, spanning_links
 from candlemill.llm.partenum import SUBSETS, Signatures, signatures
 from candlemill.operators.components import contract_locally, smallest_connected
 from candlemill.operators.skew import HotKeys, balanced_join
@@ -42,7 +43,7 @@ def find_near_copies(
     Words are separated by ASCII white space, with A to Z lower-cased; shingles are compared by 64-bit hashes. A text
     with fewer words is one shingle. Returns a row for each row of `docs`: `doc_id`, `n_shingles`, and as
     `component_id` the smallest id that links lead to. `count_links` adds `n_links`, the number of rows that a row
-    is linked with; unlike the rest, its arithmetic is quadratic in the distinct texts of a component.
+    is linked with; unlike the rest, its arithmetic is quadratic in distinct texts that are all alike.
 
     Null and blank texts are linked with nothing, and texts of any length are read whole. Rows with null or equal
     ids are linked like any others, and so are repeated rows; a component without any id has a null
@@ -67,7 +68,8 @@ def _components(docs: DataFrame, shingle: int, similarity: float, count_links: b
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     rows = with_serials(_shared_shingles(docs, shingle, threshold, block_bytes))
     sets = materialise(_nodes(rows, threshold))
-    labels = _connect(materialise(_signed(sets, threshold, block_bytes)), sets, threshold)
+    signed = materialise(_signed(sets, threshold, block_bytes))
+    labels = _connect(signed, sets, threshold)
 
     nodes = materialise(_labelled(sets.drop("features"), labels))
     components = nodes.groupBy("component").agg(*named(first="min(first)", n_nodes="count(*)"))
@@ -79,7 +81,7 @@ def _components(docs: DataFrame, shingle: int, similarity: float, count_links: b
         groups = nodes.where("n_nodes > 1").selectExpr(
             "component AS group", "node", "component", "n_shared", "true AS is_probe"
         )
-        nodes = nodes.join(link_counts(groups, sets, threshold), "node", "left")
+        nodes = nodes.join(link_counts(narrow_groups(groups, signed), sets, threshold), "node", "left")
         results["n_links"] = "coalesce(n_partners, 0L) + if(links_itself, copies - 1, 0L)"
 
     # Rows that can have no partner get a digest of their own, so that they do not gather in one task.
@@ -169,7 +171,7 @@ def _connect(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     led = hot.join(signed, leaders, spread_by="node").groupBy("node").agg(*named(group="min(leader)"))
     stars = led.where("node != group").selectExpr("group", "explode(array(node, group)) AS node").distinct()
     stars = derive(stars.join(weights, "node"), component="node", is_probe="node = group")
-    labels = _merged(spanning_links(stars, sets, threshold))
+    labels = _merged(spanning_links(materialise(stars), sets, threshold))
 
     nodes = materialise(_labelled(weights, labels))
     populations = nodes.groupBy("component").agg(*named(population="count(*)"))
@@ -181,7 +183,7 @@ def _connect(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     if buckets.isEmpty():
         return labels
     groups = hot.join(signed, buckets, spread_by="node").select("group", "node").distinct().join(nodes, "node")
-    rest = spanning_links(derive(groups, is_probe="component != group"), sets, threshold)
+    rest = spanning_links(narrow_groups(derive(groups, is_probe="component != group"), signed), sets, threshold)
     return _merged(rest.union(labels))
 
 

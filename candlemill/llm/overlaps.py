@@ -7,22 +7,52 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from candlemill.functions.formulas import named
+from candlemill.functions.formulas import derive, named
 from candlemill.llm.arrays import bounds_of, from_binaries, members
 from candlemill.operators.skew import balanced_join, task_count
 from candlemill.storage.scratch import materialise
 
 # The features on either side of a tile.
 TILE_FEATURES = 1 << 19
+# A group with up to this many rows of tiles is too cheap to be worth narrowing.
+CHEAP_ROWS = 8
+
+
+def narrow_groups(groups: DataFrame, signed: DataFrame) -> DataFrame:
+    """Store `groups`, with a large one replaced by its neighbourhoods if their tiles hold fewer features in all.
+
+    A neighbourhood has the nodes of all signatures whose smallest node in the group, its leader, is the same. So no
+    link is lost, and a long chain of revisions takes linear work. Partners may meet in several neighbourhoods;
+    `earlier` lists a node's smaller leaders, of which it has fewer than signatures.
+    """
+    groups = materialise(groups)
+    large = _shapes(groups).where(f"n_rows > {CHEAP_ROWS}")
+    if large.isEmpty():
+        return derive(groups, earlier="CAST(array() AS array<long>)")
+    large = materialise(large)
+
+    crowd = balanced_join(groups.select("group", "node"), large.select("group"), ["group"], spread_by="node")
+    listed = materialise(crowd.join(signed, "node"))
+    buckets = listed.groupBy("group", "signature").agg(*named(leader="min(node)", last="max(node)"))
+    led = balanced_join(listed, buckets.where("leader < last"), ["group", "signature"], spread_by="node")
+    leaders = led.groupBy("group", "node").agg(*named(leaders="sort_array(collect_set(leader))"))
+    nodes = materialise(groups.join(leaders, ["group", "node"], "left"))
+
+    totals = _shapes(_by_leader(nodes)).groupBy("group.group").agg(*named(narrowed="sum(traffic)"))
+    sparse = totals.join(large, "group").where("narrowed < traffic").selectExpr("group", "true AS is_sparse")
+    marked = balanced_join(nodes, materialise(sparse), ["group"], spread_by="node", how="left")
+    chosen = derive(marked, leaders="if(is_sparse, leaders, array(group))")
+    return materialise(_by_leader(chosen).select(*groups.columns, "earlier"))
 
 
 def spanning_links(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges (`node`, `parent`) between components that join whatever the probes' links within their groups join.
 
-    `groups` has `group`, `node`, `component` and `is_probe`. `sets` has each node's `size`, its `copies`, and the
-    `features`, `n_shared` of them, that it may share with another.
+    `groups` is a stored table of `group`, `node`, `component`, `is_probe` and `n_shared`. `sets` has each node's
+    `size`, its `copies`, and the `features`, `n_shared` of them, that it may share with another.
     """
 
     def link(tile: pa.Table) -> pa.Table:
@@ -39,34 +69,52 @@ def spanning_links(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> D
 
 
 def link_counts(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each probe `node`, the copies of the other nodes of its group that it links with, as `n_partners`."""
+    """For each probe `node` of `narrow_groups`, the copies of the other nodes that it links with, as `n_partners`.
+
+    A pair counts in the first neighbourhood that it shares.
+    """
 
     def count(tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        counts = [(nodes[probe], copies[partners].sum()) for probe, partners in _partners(tile, threshold)]
+        owners = members(pc.list_value_length(tile["earlier"]).to_numpy())[0]
+        earlier, counts = pc.list_flatten(tile["earlier"]).to_numpy(), []
+        for probe, partners in _partners(tile, threshold):
+            if len(own := earlier[owners == probe]):
+                partners = np.setdiff1d(partners, owners[np.isin(earlier, own)])
+            counts.append((nodes[probe], copies[partners].sum()))
         return pa.table(list(np.array(counts, np.int64).reshape(-1, 2).T), ["node", "n_partners"])
 
     counts = _in_tiles(groups, sets, count, "node long, n_partners long")
     return counts.groupBy("node").agg(*named(n_partners="sum(n_partners)"))
 
 
+def _by_leader(nodes: DataFrame) -> DataFrame:
+    placed = nodes.selectExpr("*", "posexplode(leaders) AS (turn, leader)")
+    return derive(placed, group="struct(group, leader)", earlier="slice(leaders, 1, turn)")
+
+
+def _shapes(groups: DataFrame) -> DataFrame:
+    """Each group's `n_rows` and `n_columns` of tiles, and as `traffic` the features that are sent to them."""
+    loads = groups.groupBy("group").agg(*named(probed="sum(if(is_probe, n_shared, 0))", load="sum(n_shared)"))
+    shapes = derive(
+        loads,
+        n_rows=f"greatest(ceil(probed / {TILE_FEATURES}), 1)",
+        n_columns=f"greatest(ceil(load / {TILE_FEATURES}), 1)",
+    )
+    return derive(shapes, traffic="double(load) * n_rows + double(probed) * (n_columns - 1)").drop("probed", "load")
+
+
 def _in_tiles(groups: DataFrame, sets: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Deal a group's probes into rows and its members into columns, so that each probe meets each member once."""
-    groups = materialise(groups)
-    shapes = groups.groupBy("group").agg(
-        *named(
-            n_rows=f"greatest(ceil(sum(if(is_probe, n_shared, 0)) / {TILE_FEATURES}), 1)",
-            n_columns=f"greatest(ceil(sum(n_shared) / {TILE_FEATURES}), 1)",
-        )
-    )
-    shaped = balanced_join(groups.drop("n_shared"), shapes, ["group"], spread_by="node")
+    shaped = balanced_join(groups.drop("n_shared"), _shapes(groups).drop("traffic"), ["group"], spread_by="node")
     placed = shaped.select("*", *named(row="pmod(xxhash64(node), n_rows)", column="pmod(hash(node), n_columns)"))
     as_target = "transform(sequence(0L, n_rows - 1), other -> struct(other AS row, column))"
     as_probe = "transform(sequence(0L, n_columns - 1), other -> struct(row, other AS column))"
     filled = placed.join(sets.select("node", "size", "copies", "features"), "node")
     tiled = filled.selectExpr("*", f"explode(if(is_probe, array_union({as_target}, {as_probe}), {as_target})) AS tile")
     tiled = tiled.select(
-        *("group", "tile.*", "node", "component", "size", "copies", "features"),
+        *groups.drop("n_shared", "is_probe").columns,
+        *("tile.*", "size", "copies", "features"),
         *named(is_probe="is_probe AND tile.row = row", is_target="tile.column = column"),
     )
     tile = ["group", "row", "column"]

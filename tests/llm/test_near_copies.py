@@ -56,6 +56,25 @@ def test_small_tiles_blocks_and_parts_lose_no_link(spark, split_everything, thro
     assert bag(found) == brute_force(corpus(), 3, Fraction("0.9"))
 
 
+def test_neighbourhoods_of_a_long_chain_count_every_link_once(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "TILE_FEATURES", 700)
+    monkeypatch.setattr(overlaps, "CHEAP_ROWS", 1)
+    story = words(1000, 20)
+    revisions = [edited(" ".join(story[2 * n : 2 * n + 100]), [0, 0, 1, 3][n % 4], n) for n in range(300)]
+    rows = [*corpus(), *enumerate(revisions + revisions[::9], start=2000)]
+    found = find_near_copies(frame(spark, rows), 3, 0.9, count_links=True)
+    assert bag(found) == brute_force(rows, 3, Fraction("0.9"))
+
+
+def test_a_chain_is_narrowed_and_a_closely_knit_group_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "TILE_FEATURES", 10)
+    chain = [(node, node + step) for node in range(200) for step in (0, 1)]
+    knit = [(node, -left_out) for node in range(200, 400) for left_out in (200, 201) if node != left_out]
+    groups = spark.range(400).selectExpr("id DIV 200 AS group", "id AS node", "1L AS n_shared", "true AS is_probe")
+    narrowed = overlaps.narrow_groups(groups, spark.createDataFrame(chain + knit, "node long, signature long"))
+    assert bag(narrowed.groupBy("group").count(), "group.group", "count") == Counter({(0, 2): 199, (1, 200): 1})
+
+
 def test_dropping_keeps_one_whole_row_per_component_and_counts_a_tie_as_a_link(spark):
     rows = [(5, "a b c d e"), (4, "a b c d"), (4, "a b c d"), (None, "a b c d"), (6, "a b c x"), (7, ""), (8, None)]
     kept = drop_near_copies(frame(spark, rows), shingle=1, threshold=0.8)
