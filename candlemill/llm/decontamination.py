@@ -4,11 +4,14 @@ Every window of a benchmark item is a set of word shingles with their places. A
 enough of them must contain one of the window's *prefix*: its rarest shingles in the corpus, one more than may be
 missing. Only prefixes are joined with the documents. Candidates that pass the length and positional bounds are then
 verified shingle by shingle. Shingles are compared as text, so nothing rests on a hash.
+
+A window that many items share, such as the instruction before every question, is searched for only once.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ WORDS = f"""regexp_extract_all({lower_ascii("coalesce(text, '')")}, r'{WORD}', 0
 BROADCAST_BYTES = 64 << 20
 
 
+@leaving_only_result
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 5, containment: float = 1.0
 ) -> DataFrame:
@@ -42,46 +46,68 @@ def find_contamination(
     judged one by one, so ids may be null or repeated. Items with the same id count once; one without an id marks
     words but is not listed. Other columns are ignored. No documents give no rows, and no items leave all clean.
     """
-    return _judge(docs, benchmark, window, shingle, containment).drop("key")
+    search = _search(docs, benchmark, window, shingle, containment)
+    occurrences = materialise(search.occurrences)
+    found = _spans(occurrences).join(_items(occurrences, search.item_windows), "row")
+    return search.rows.join(found, "row", "left").select(
+        *named(
+            doc_id="key.doc_id",
+            n_words="CAST(n_words AS long)",
+            n_hit="coalesce(n_hit, 0L)",
+            spans="coalesce(spans, array())",
+            item_ids="coalesce(item_ids, array())",
+            contaminated="n_hit IS NOT NULL",
+        )
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 5, containment: float = 1.0
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    return drop_where(docs, _judge(docs, benchmark, window, shingle, containment), "contaminated")
+    return drop_where(docs, _verdicts(docs, benchmark, window, shingle, containment), "contaminated")
 
 
 @leaving_only_result
-def _judge(docs: DataFrame, benchmark: DataFrame, window: int, shingle: int, containment: float) -> DataFrame:
+def _verdicts(docs: DataFrame, benchmark: DataFrame, window: int, shingle: int, containment: float) -> DataFrame:
+    search = _search(docs, benchmark, window, shingle, containment)
+    hit = search.occurrences.select("row").distinct().selectExpr("row", "true AS is_hit")
+    return search.rows.join(hit, "row", "left").selectExpr("key", "is_hit IS NOT NULL AS contaminated")
+
+
+class _Search(NamedTuple):
+    # Each document's `row` number, `key` and `n_words`.
+    rows: DataFrame
+    item_windows: DataFrame
+    occurrences: DataFrame
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, shingle: int, containment: float) -> _Search:
     if min(window, shingle) < 1 or not 0 < containment <= 1:
         raise ValueError("window and shingle must be positive, and containment above 0 and at most 1")
-    windows = materialise(_item_windows(benchmark, window, min(shingle, window), Fraction(str(containment))))
+    item_windows = materialise(_item_windows(benchmark, window))
+    windows = materialise(_as_sets(item_windows, min(shingle, window), Fraction(str(containment))))
     vocabulary = materialise(windows.selectExpr("explode(shingles) AS shingle", "true AS is_known").distinct())
     # At most `shingle` different values.
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
 
     scanned = materialise(_scan(docs, vocabulary, widths or [1]))
     matches = scanned.where("shingle IS NOT NULL").drop("key")
-    found = _summarise(_occurrences(matches, materialise(_prefixes(windows, matches)), window))
-    return scanned.where("key IS NOT NULL").join(found, "row", "left").select(
-        "key",
-        *named(
-            doc_id="key.doc_id",
-            n_words="CAST(n_words AS long)",
-            n_hit="coalesce(n_hit, 0L)",
-            spans="coalesce(spans, array())",
-            item_ids="coalesce(item_ids, array())",
-            contaminated="n_hit IS NOT NULL",
-        ),
-    )
+    occurrences = _occurrences(matches, materialise(_prefixes(windows, matches)), window)
+    return _Search(scanned.where("key IS NOT NULL").select("row", "key", "n_words"), item_windows, occurrences)
 
 
-def _item_windows(benchmark: DataFrame, window: int, shingle: int, containment: Fraction) -> DataFrame:
-    """Each item's distinct windows: their `length`, their `shingles` of `width` words, and how many are `needed`."""
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each `item_id` with the `phrase` of each of its distinct windows."""
     items = benchmark.select(*named(item_id="CAST(item_id AS string)", words=WORDS)).where("size(words) > 0")
-    every_window = f"transform(sequence(1, greatest(size(words) - {window - 1}, 1)), at -> slice(words, at, {window}))"
-    windows = items.selectExpr("item_id", f"explode({every_window}) AS words").distinct()
+    starts = f"sequence(1, greatest(size(words) - {window - 1}, 1))"
+    phrases = f"transform({starts}, at -> array_join(slice(words, at, {window}), ' '))"
+    return items.selectExpr("item_id", f"explode({phrases}) AS phrase").distinct()
+
+
+def _as_sets(item_windows: DataFrame, shingle: int, containment: Fraction) -> DataFrame:
+    """Each distinct `phrase` with its `length`, its `shingles` of `width` words, and how many are `needed`."""
+    windows = item_windows.select("phrase").distinct().selectExpr("phrase", "split(phrase, ' ') AS words")
     windows = windows.select("*", *named(length="size(words)", width=f"least(size(words), {shingle})"))
     windows = windows.selectExpr(
         "*", "transform(sequence(1, length - width + 1), at -> array_join(slice(words, at, width), ' ')) AS shingles"
@@ -126,14 +152,14 @@ def _prefixes(windows: DataFrame, matches: DataFrame) -> DataFrame:
     """The prefix shingles of every window, with their `offset` in it, except those that no document has."""
     frequencies = matches.groupBy("shingle").agg(*named(frequency="count(*)"))
     tokens = windows.selectExpr("*", "posexplode(shingles) AS (offset, shingle)").join(frequencies, "shingle", "left")
-    rarity = "row_number() OVER (PARTITION BY item_id, words ORDER BY frequency NULLS FIRST, offset)"
+    rarity = "row_number() OVER (PARTITION BY phrase ORDER BY frequency NULLS FIRST, offset)"
     ranked = tokens.selectExpr("*", f"{rarity} AS rarity")
     prefixes = ranked.where("rarity <= size(shingles) - needed + 1 AND frequency IS NOT NULL")
-    return prefixes.select("shingle", "offset", "item_id", "length", "shingles", "needed")
+    return prefixes.select("shingle", "offset", "phrase", "length", "shingles", "needed")
 
 
 def _occurrences(matches: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
-    """The `start` and `end` of every verified occurrence of a window, with its `row` and `item_id`."""
+    """The `start` and `end` of every verified occurrence of a window, with its `row` and `phrase`."""
     nearby = f"PARTITION BY row ORDER BY place RANGE BETWEEN {window - 1} PRECEDING AND {window - 1} FOLLOWING"
     in_context = matches.selectExpr("*", f"collect_list(struct(place, shingle)) OVER ({nearby}) AS context")
     candidates = balanced_join(in_context, prefixes, ["shingle"], spread_by="row, place")
@@ -141,20 +167,22 @@ def _occurrences(matches: DataFrame, prefixes: DataFrame, window: int) -> DataFr
     is_in_bounds = "place >= offset AND place - offset + length <= n_words"
     contained = "size(filter(context, near -> get(shingles, near.place - place + offset) = near.shingle))"
     verified = candidates.where(f"{is_long_enough} AND {is_in_bounds} AND {contained} >= needed")
-    return verified.selectExpr("row", "item_id", "place - offset + 0L AS start", "place - offset + 0L + length AS end")
+    return verified.selectExpr("row", "phrase", "place - offset + 0L AS start", "place - offset + 0L + length AS end")
 
 
-def _summarise(occurrences: DataFrame) -> DataFrame:
+def _spans(occurrences: DataFrame) -> DataFrame:
     """Merge each row's occurrences into maximal spans."""
     in_order = "PARTITION BY row ORDER BY start, end"
     reach = f"max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     marked = occurrences.selectExpr("*", f"if(start <= {reach}, 0, 1) AS opens")
     numbered = marked.selectExpr("*", f"sum(opens) OVER ({in_order}) AS span")
-    spans = numbered.groupBy("row", "span").agg(*named(start="min(start)", end="max(end)", ids="collect_set(item_id)"))
-    return spans.groupBy("row").agg(
-        *named(
-            n_hit="sum(end - start)",
-            spans="sort_array(collect_list(struct(start, end)))",
-            item_ids="sort_array(array_distinct(flatten(collect_list(ids))))",
-        )
-    )
+    spans = numbered.groupBy("row", "span").agg(*named(start="min(start)", end="max(end)"))
+    totals = named(n_hit="sum(end - start)", spans="sort_array(collect_list(struct(start, end)))")
+    return spans.groupBy("row").agg(*totals)
+
+
+def _items(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The `item_ids` whose windows occur in each row."""
+    held = balanced_join(occurrences.select("row", "phrase").distinct(), item_windows, ["phrase"], spread_by="row")
+    once = held.select("row", "item_id").distinct()
+    return once.groupBy("row").agg(*named(item_ids="sort_array(collect_list(item_id))"))

@@ -7,3 +7,11 @@ from candlemill.llm import exchange
 def through_relays(monkeypatch):
     """Make a small corpus send its questions the way that a very large one does."""
     monkeypatch.setattr(exchange, "FAN_OUT", 1)
+
+
+@pytest.fixture
+def only_sql(spark, monkeypatch):
+    """Make every way from a DataFrame to Arrow, pandas or an RDD fail."""
+    frame_type = type(spark.range(0))
+    for name in ("toArrow", "toPandas", "mapInArrow", "mapInPandas", "rdd"):
+        monkeypatch.setattr(frame_type, name, None)

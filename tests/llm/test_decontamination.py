@@ -66,12 +66,21 @@ def test_matches_brute_force(spark):
     assert bag(found, *COLUMNS) == brute_force(DOCUMENTS, ITEMS)
 
 
-def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, split_everything, monkeypatch):
+def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, split_everything, only_sql, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
     found = find_contamination(frame(spark, DOCUMENTS), benchmark(spark, ITEMS))
     assert bag(found, *COLUMNS) == brute_force(DOCUMENTS, ITEMS)
 
 
+def test_an_instruction_that_all_items_share_is_verified_once(spark):
+    instruction = prose(12, 50)
+    items = [(n, f"{instruction} {prose(15, 100 + n)}") for n in range(300)]
+    rows = [(1, f"please {instruction}"), (2, items[7][1]), (3, prose(30, 51))]
+    arguments = frame(spark, rows), benchmark(spark, items)
+    assert bag(find_contamination(*arguments), *COLUMNS) == brute_force(rows, items)
+    assert decontamination._search(*arguments, window=10, shingle=5, containment=1).occurrences.count() == 3 + 18
+
+
 def test_a_lower_containment_finds_edited_windows(spark):
     docs = frame(spark, [(1, "so a b c X e f g h i Y"), (2, "a X c X e f g X i j"), (3, "c d e f g h i j")])
     found = find_contamination(docs, benchmark(spark, [(1, "a b c d e f g h i j")]), shingle=1, containment=0.8)

@@ -56,7 +56,7 @@ def test_near_copies_count_every_repeat_as_a_link(spark):
     assert found.count() == len(ROWS) and largest_file(found) < 400
 
 
-def test_every_repeat_of_a_url_is_judged(spark):
+def test_every_repeat_of_a_url_is_judged(spark, only_sql):
     urls = [(page_id, text and f"https://site{page_id}.example/") for page_id, text in ROWS]
     pages = frame(spark, urls, "page_id long, url string")
     rules = rule_table(spark, [("block", "site1000.example", "/")])
