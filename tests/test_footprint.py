@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from candlemill.models import boosting, fitting
-from candlemill.operators.features import model_inputs
+from candlemill.operators.features import compute_features, model_inputs
 from candlemill.plans import training
-from candlemill.schemas import PRICES
-from tests.support import price_rows, random_walk, to_frame, tuples
+from candlemill.plans.features import build_features, refresh_features
+from candlemill.schemas import LONG, PRICES, STRING, struct
+from candlemill.storage.table import BY_TICKER
+from tests.support import assert_same_rows, price_rows, random_walk, settings, to_frame, tuples
 
 
 def histories(spark, tickers, days=40):
@@ -40,3 +42,27 @@ def test_trained_models_are_written_to_their_table_once(spark, store):
     training.train(store, training.BOOSTED)
     assert tuples(store.nonlinear_models.read(), "ticker") == {("A",), ("B",)}
     assert rows_on_disk(store.nonlinear_models) == 2
+
+
+def test_a_refresh_writes_each_feature_row_once(spark, store):
+    store.prices.replace(histories(spark, "AB", days=30))
+    build_features(store)
+    store.prices.upsert(histories(spark, "AB", days=31))
+    assert_same_rows(refresh_features(store), compute_features(store.prices.read()), tolerance=0)
+    assert rows_on_disk(store.features) == 2 * 30 + 2 * 31
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["1", "-1"])
+def test_an_upsert_of_spread_rows_carries_over_all_rows_outside_its_keys(spark, store, broadcast_threshold):
+    table = store.table("days", struct(ticker=STRING, day=LONG, amount=LONG), ["ticker", "day"], BY_TICKER)
+    staying = [("A", 1, 0), ("A", None, 0), (None, 2, 0), ("D", 2, 0)]
+    old, new = [*staying, ("A", 2, 0), ("B", 2, 0), ("C", 2, 0)], [("A", 2, 1), ("B", 2, 1), ("E", 2, 1)]
+    table.replace(spark.createDataFrame(old, table.schema).repartition(1, "ticker"), spread_over=1)
+    keys = spark.createDataFrame([*new, ("C", 2, 0)], table.schema).drop("amount")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        written = table.upsert_spread(spark.createDataFrame(new, table.schema).repartition(2, "ticker"), keys, 2)
+    assert tuples(written) == set(new)
+    assert tuples(table.read()) == {*staying, *new} and table.read().count() == 7
+
+    table.upsert_spread(written.limit(0), keys.limit(0), 2)
+    assert [Path(path).name for path in store.unused_paths()] == ["00000001-full"]
