@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.formulas import named
 from candlemill.operators.keyed import conform
 from candlemill.operators.runs import valid_runs
+from candlemill.operators.skew import as_list
 from candlemill.plans import training
 from candlemill.plans.download import CONNECTIONS, download
 from candlemill.plans.features import build_features
@@ -72,10 +73,9 @@ def _open_request(store: Store) -> DataFrame:
 
 
 def _summary(store: Store, listed: DataFrame, default_ticker: str | None) -> DataFrame:
-    priced = store.prices.read().groupBy("ticker").agg(
-        *named(price_rows="count(*)", last_date="max(date)", last_close="max_by(close, date)")
-    )
-    featured = store.features.read().join(priced, "ticker", "left").groupBy("ticker").agg(
+    extent = named(price_rows="count(*)", last_date="max(date)", last_close="max_by(close, date)")
+    priced = materialise(store.prices.read().groupBy("ticker").agg(*extent))
+    featured = store.features.read().join(as_list(priced), "ticker", "left").groupBy("ticker").agg(
         *named(feature_rows="count(*)", last_rsi_14="max(if(date = last_date, rsi_14, null))")
     )
     predicted = store.predictions.read().withColumnRenamed("date", "last_date")

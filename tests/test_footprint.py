@@ -1,16 +1,19 @@
 """What jobs write, shuffle and hold in memory."""
 
 import io
+import re
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from candlemill.models import boosting, fitting
+from candlemill.operators import bars, skew
 from candlemill.operators.features import compute_features, model_inputs
 from candlemill.plans import training
 from candlemill.plans.features import build_features, refresh_features
 from candlemill.schemas import LONG, PRICES, STRING, struct
+from candlemill.sources.tables import read_tables
 from candlemill.storage.table import BY_TICKER
 from tests.support import assert_same_rows, price_rows, random_walk, settings, to_frame, tuples
 
@@ -66,3 +69,23 @@ def test_an_upsert_of_spread_rows_carries_over_all_rows_outside_its_keys(spark,
 
     table.upsert_spread(written.limit(0), keys.limit(0), 2)
     assert [Path(path).name for path in store.unused_paths()] == ["00000001-full"]
+
+
+def test_the_bars_of_ordinary_tickers_are_shuffled_once(spark, awkward_tables, capsys):
+    bars.settle_runs(*read_tables(spark, awkward_tables, "ingest_runs", "raw_bars")).explain()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out) == ["ticker"]
+
+
+def test_popular_tickers_are_settled_like_all_others(spark, awkward_tables, split_everything):
+    runs, raw_bars = read_tables(spark, awkward_tables, "ingest_runs", "raw_bars")
+    delivered = bars.run_bars(raw_bars)
+    assert 0 < bars.popular_tickers(delivered).among(delivered).count() < delivered.count()
+    daily = bars.within_loads(bars.daily_bars(delivered), bars.run_loads(runs), skew.HotKeys(delivered, ["load_id"]))
+    assert_same_rows(bars.settle_runs(runs, raw_bars), bars.settle(bars.fill_calendar(daily)), tolerance=0)
+
+
+@pytest.mark.parametrize("words, most_marked", [(1, 10_000), (skew.FILTER_WORDS, 110)])
+def test_a_filter_of_keys_misses_none_however_full_it_is(spark, monkeypatch, words, most_marked):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    marked = skew.mark_possible(spark.range(10_000), spark.range(100), "marked").where("marked")
+    assert marked.where("id < 100").count() == 100 and marked.count() <= most_marked
