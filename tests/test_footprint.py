@@ -14,6 +14,8 @@ from candlemill.plans import training
 from candlemill.plans.features import build_features, refresh_features
 from candlemill.schemas import LONG, PRICES, STRING, struct
 from candlemill.sources.tables import read_tables
+from candlemill.storage import table as table_module
+from candlemill.storage.scratch import materialise
 from candlemill.storage.table import BY_TICKER
 from tests.support import assert_same_rows, price_rows, random_walk, settings, to_frame, tuples
 
@@ -28,6 +30,20 @@ def rows_on_disk(table):
     return table.spark.read.parquet(*map(str, Path(table.folder.path).rglob("*.parquet"))).count()
 
 
+@pytest.fixture
+def write_plans(monkeypatch, capsys):
+    """The plans of the rows that tables write."""
+    plans, write = [], table_module.write_parquet
+
+    def explain_and_write(rows, *args, **kwargs):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(table_module, "write_parquet", explain_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("days", [1, 200])
 def test_a_saved_forest_is_small_and_loses_nothing(days):
     inputs = np.random.default_rng(1).normal(size=(days, 6))
@@ -89,3 +105,15 @@ def test_a_filter_of_keys_misses_none_however_full_it_is(spark, monkeypatch, wor
     monkeypatch.setattr(skew, "FILTER_WORDS", words)
     marked = skew.mark_possible(spark.range(10_000), spark.range(100), "marked").where("marked")
     assert marked.where("id < 100").count() == 100 and marked.count() <= most_marked
+
+
+def test_an_upsert_shuffles_old_and_new_rows_once(spark, store, write_plans, split_everything):
+    table = store.table("amounts", struct(name=STRING, amount=LONG), ["name"])
+    old, new, gone = (
+        materialise(spark.createDataFrame([(name, amount) for name in (*names, None)], table.schema))
+        for amount, names in enumerate(("abcd", "bce", "cdf"))
+    )
+    table.replace(old)
+    table.upsert(new, delete=gone, materialised=True)
+    assert tuples(table.read()) == {("a", 0), (None, 0), ("b", 1), ("c", 1), ("e", 1), (None, 1)}
+    assert write_plans[-1].count("Exchange") == 1 and rows_on_disk(table) == 5 + 6
