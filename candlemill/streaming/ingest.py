@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.formulas import derive, named
 from candlemill.operators import bars
-from candlemill.operators.skew import HotKeys, balanced_join
+from candlemill.operators.skew import LIST_BYTES, HotKeys, balanced_join, by_ticker, mark_possible
 from candlemill.plans.concurrent import together
 from candlemill.plans.ingest import broken_rows
 from candlemill.schemas import BAR_NUMBERS, DATE, DAY_KEY, LONG, PRICES, TICKER_DAY, TIME, doubles, struct
 from candlemill.sources.tables import restrict
-from candlemill.storage.scratch import materialise
+from candlemill.storage.scratch import DENSE, materialise
 from candlemill.storage.store import Store
 from candlemill.storage.table import by_month, months
 from candlemill.streaming.runner import start
@@ -42,7 +42,7 @@ def stream_ingest_prices(
     loads = bars.run_loads(runs)
 
     def apply_batch(delivered: DataFrame, _: int) -> None:
-        usable = bars.within_loads(bars.daily_bars(delivered), loads, HotKeys(delivered, ["load_id"]))
+        usable = bars.within_loads(_without_floods(delivered), loads, HotKeys(delivered, ["load_id"]))
         new_bars = log.upsert(usable)
         first, last = new_bars.selectExpr("min(date)", "max(end_date)").first()
         if first is None:
@@ -50,8 +50,9 @@ def stream_ingest_prices(
         logged = restrict(log.read(partitions=months(first)), end=last).where(f"end_date >= DATE '{first}'")
         baseline = restrict(store.prices.read(first_version, months(first, last)), start=first, end=last)
         rejected = restrict(store.rejected_prices.read(partitions=months(first, last)), start=first, end=last)
-        stretches = new_bars.groupBy("ticker").agg(*named(first_date="min(date)", last_date="max(end_date)"))
-        settled = materialise(bars.settle(_candidates_within(logged, stretches)))
+        reach = named(first_date="min(date)", last_date="max(end_date)")
+        stretches = materialise(new_bars.groupBy("ticker").agg(*reach))
+        settled = materialise(_settled_within(logged, stretches), DENSE)
         together(
             store.spark,
             lambda: _update_prices(store, settled, baseline),
@@ -61,22 +62,34 @@ def stream_ingest_prices(
     return start(store, "ingest_prices", bars.run_bars(raw_bars), apply_batch, every)
 
 
-def _candidates_within(logged_bars: DataFrame, stretches: DataFrame) -> DataFrame:
-    """What all downloads offer for each ticker's stretch of days."""
-    reaching = balanced_join(logged_bars, stretches, ["ticker"], spread_by="load_id, date").where(
+def _without_floods(delivered: DataFrame) -> DataFrame:
+    """A batch's bars of business days. Only a download that floods the batch is worth reducing before it is logged."""
+    dated = bars.business_day_bars(delivered).drop("bar_time_utc")
+    floods = HotKeys(delivered, ["load_id", "ticker"])
+    return floods.outside(dated).unionByName(bars.last_delivered(floods.among(dated))) if floods else dated
+
+
+def _settled_within(logged_bars: DataFrame, stretches: DataFrame) -> DataFrame:
+    """`bars.settle` among what all downloads offer for each ticker's stretch of days."""
+    popular = bars.popular_tickers(logged_bars)
+    reaching = popular.join(logged_bars, stretches, spread_by="load_id, date", allowance=LIST_BYTES).where(
         "date <= last_date AND end_date >= first_date"
     )
-    # The log holds a download's day at most once per batch, so one shuffle can serve both steps below.
-    bounded = derive(reaching, end_date="least(end_date, last_date)").repartition("load_id", "ticker")
-    daily = bars.last_delivered(bounded, "loaded_at", "end_date", "first_date")
-    return bars.fill_calendar(daily, "first_date").where("date >= first_date").drop("first_date")
+
+    def steps(bounded: DataFrame) -> DataFrame:
+        daily = bars.last_delivered(bounded, "loaded_at", "end_date", "first_date")
+        return bars.settle(bars.fill_calendar(daily, "first_date").where("date >= first_date").drop("first_date"))
+
+    return by_ticker(derive(reaching, end_date="least(end_date, last_date)").drop("last_date"), popular, steps)
 
 
 def _update_prices(store: Store, settled: DataFrame, baseline: DataFrame) -> None:
     valid = settled.where("is_valid").selectExpr(*PRICES.names)
     spoiled = settled.where("NOT is_valid").select(*DAY_KEY).distinct().join(valid, list(DAY_KEY), "left_anti")
     spoiled = materialise(spoiled)
-    store.prices.upsert(valid.unionByName(baseline.join(spoiled, list(DAY_KEY), "left_semi")), delete=spoiled)
+    nearby = mark_possible(baseline, spoiled, "may_be_spoiled").where("may_be_spoiled").drop("may_be_spoiled")
+    restored = materialise(nearby.join(spoiled, list(DAY_KEY), "left_semi"))
+    store.prices.upsert(valid.unionByName(restored), delete=spoiled, materialised=True)
 
 
 def _update_rejected(store: Store, settled: DataFrame, stretches: DataFrame, rejected: DataFrame) -> None:
@@ -84,4 +97,4 @@ def _update_rejected(store: Store, settled: DataFrame, stretches: DataFrame, rej
     table, broken = store.rejected_prices, broken_rows(settled, _SOURCE)
     held = balanced_join(rejected.where(f"source = '{_SOURCE}'"), stretches, ["ticker"], spread_by="load_id")
     mended = held.where("date BETWEEN first_date AND last_date").join(broken, table.key, "left_anti")
-    table.upsert(broken, delete=mended)
+    table.upsert(broken, delete=materialise(mended.select(*table.key)), materialised=True)

@@ -12,12 +12,24 @@ from candlemill.operators import bars, skew
 from candlemill.operators.features import compute_features, model_inputs
 from candlemill.plans import training
 from candlemill.plans.features import build_features, refresh_features
-from candlemill.schemas import LONG, PRICES, STRING, struct
-from candlemill.sources.tables import read_tables
+from candlemill.schemas import LONG, PRICES, RAW_BARS, STRING, struct
+from candlemill.sources.tables import read_table, read_tables, table_path
 from candlemill.storage import table as table_module
 from candlemill.storage.scratch import materialise
 from candlemill.storage.table import BY_TICKER
-from tests.support import assert_same_rows, price_rows, random_walk, settings, to_frame, tuples
+from candlemill.streaming.ingest import stream_ingest_prices
+from candlemill.streaming.runner import replay
+from tests.support import (
+    assert_same_rows,
+    ingest_run,
+    price_rows,
+    random_walk,
+    raw_bar,
+    settings,
+    to_frame,
+    tuples,
+    write_tables,
+)
 
 
 def histories(spark, tickers, days=40):
@@ -117,3 +129,18 @@ def test_an_upsert_shuffles_old_and_new_rows_once(spark, store, write_plans, spl
     table.upsert(new, delete=gone, materialised=True)
     assert tuples(table.read()) == {("a", 0), (None, 0), ("b", 1), ("c", 1), ("e", 1), (None, 1)}
     assert write_plans[-1].count("Exchange") == 1 and rows_on_disk(table) == 5 + 6
+
+
+@pytest.mark.parametrize("is_flood", [False, True])
+def test_a_stream_logs_bars_with_one_shuffle_and_keeps_no_copy_of_its_batches(
+    spark, store, tmp_path, monkeypatch, write_plans, is_flood
+):
+    if is_flood:
+        monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    restated = [raw_bar(number, "2024-01-02", float(number)) for number in range(1, 7)]
+    folder = write_tables(tmp_path, ingest_runs=[ingest_run(1, "2024-01-02", "2024-01-03")], raw_bars=restated)
+    feed = replay(spark, table_path(folder, "raw_bars"), RAW_BARS, batches=2)
+    stream_ingest_prices(store, feed, read_table(spark, folder, "ingest_runs")).awaitTermination()
+    assert tuples(store.prices.read(), "day(date)", "close", "volume") == {(2, 6.0, 100), (3, 6.0, 0)}
+    assert rows_on_disk(store.prices) == 2 * 2
+    assert write_plans[0].count("Exchange hashpartitioning") == 1 + is_flood
