@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from candlemill.models.logistic import sigmoid
 
 # Adam's usual decay rates for its two moments, and the guard of its divisor.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+_CACHE_LINE_BYTES = 64
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
@@ -87,12 +89,16 @@ def fit(
 
     def assess(scores: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
         measure = (scores >= 0) == truth if settings.classifies else np.abs(scores - truth)
-        return loss(scores, truth, settings.classifies), float(measure.mean())
+        return loss(scores, truth, settings.classifies), float(measure.sum() / len(measure))
 
+    # Test rows are scored in their own precision, with a copy of the parameters that is converted once per epoch.
+    widened = np.empty(len(network.parameters), np.result_type(test_inputs, network.parameters))
+    widened_layers = _layers(widened, sizes)
     best, best_epoch, lowest, epochs = network, 0, np.inf, []
     for epoch in range(1, settings.max_epochs + 1):
         on_train = assess(base + unit * trainer.run_epoch(x, y), targets)
-        on_test = assess(network.scores(test_inputs), test_targets)
+        widened[:] = network.parameters
+        on_test = assess(base + unit * _forward(widened_layers, test_inputs)[-1][:, 0], test_targets)
         epochs.append((*on_train, *on_test))
         if epoch == 1 or on_test[0] < lowest:
             best, best_epoch, lowest = network._replace(parameters=network.parameters.copy()), epoch, on_test[0]
@@ -106,7 +112,8 @@ class Trainer:
 
     def __init__(self, network: Network, settings: NetworkSettings, random: np.random.Generator):
         self.settings, self.random, self.parameters = settings, random, network.parameters
-        self.gradient, self.mean, self.square = np.zeros((3, len(self.parameters)), np.float32)
+        vectors = (_aligned_zeros(len(self.parameters)) for _ in range(5))
+        self.gradient, self.mean, self.square, self._change, self._divisor = vectors
         self.layers = _layers(self.parameters, network.sizes)
         self.layer_gradients = _layers(self.gradient, network.sizes)
         self.steps = 0
@@ -114,16 +121,18 @@ class Trainer:
     def run_epoch(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """One pass in shuffled batches. Returns the output each row had when it was trained on."""
         order, outputs = self.random.permutation(len(targets)), np.empty(len(targets))
+        inputs, targets = inputs.take(order, axis=0), targets.take(order)
         for start in range(0, len(order), self.settings.batch_size):
-            batch = order[start : start + self.settings.batch_size]
-            outputs[batch] = self.backpropagate(inputs[batch], targets[batch])
+            batch = slice(start, start + self.settings.batch_size)
+            outputs[order[batch]] = self.backpropagate(inputs[batch], targets[batch])
             self.descend()
         return outputs
 
     def backpropagate(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         dropout = self.settings.dropout
         survives = self.random.random((len(inputs), self.settings.hidden[0]), np.float32) >= dropout
-        kept = survives * np.float32(1 / (1 - dropout))
+        kept = survives.astype(np.float32)
+        kept *= 1 / (1 - dropout)
         activations = _forward(self.layers, inputs, kept)
         outputs = activations[-1][:, 0]
         slope = sigmoid(outputs) - targets if self.settings.classifies else 2 * (outputs - targets)
@@ -131,19 +140,43 @@ class Trainer:
         for depth in reversed(range(len(self.layers))):
             weight_gradient, bias_gradient = self.layer_gradients[depth]
             np.matmul(activations[depth].T, error, out=weight_gradient)
-            error.sum(axis=0, out=bias_gradient)
+            np.add.reduce(error, axis=0, out=bias_gradient)
             if depth > 0:
-                error = np.dot(error, self.layers[depth][0].T) * (activations[depth] > 0)
+                error = error.dot(self.layers[depth][0].T)
+                error *= (activations[depth] > 0).astype(error.dtype)
             if depth == 1:
                 error *= kept
         return outputs
 
     def descend(self) -> None:
+        """One step of Adam. It works in two reused vectors, which stay in the processor's cache."""
+        change, divisor = self._change, self._divisor
         self.steps += 1
-        self.mean += (1 - _MEAN_DECAY) * (self.gradient - self.mean)
-        self.square += (1 - _SQUARE_DECAY) * (self.gradient * self.gradient - self.square)
+        np.subtract(self.gradient, self.mean, out=change)
+        change *= 1 - _MEAN_DECAY
+        self.mean += change
+        np.square(self.gradient, out=change)
+        change -= self.square
+        change *= 1 - _SQUARE_DECAY
+        self.square += change
         unbias = math.sqrt(1 - _SQUARE_DECAY**self.steps) / (1 - _MEAN_DECAY**self.steps)
-        self.parameters -= self.settings.learning_rate * unbias * self.mean / (np.sqrt(self.square) + _EPSILON)
+        np.sqrt(self.square, out=divisor)
+        divisor += _EPSILON
+        np.multiply(self.mean, self.settings.learning_rate * unbias, out=change)
+        change /= divisor
+        self.parameters -= change
+
+
+def _aligned_zeros(size: int) -> np.ndarray:
+    """A vector that starts on a cache line, so that no vector instruction on it straddles two."""
+    padded = np.zeros(size + _CACHE_LINE_BYTES, np.float32)
+    return padded[-padded.ctypes.data % _CACHE_LINE_BYTES // padded.itemsize :][:size]
+
+
+@lru_cache(maxsize=16)
+def _floor(shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
+    """Zeros to rectify against. numpy takes the maximum of two arrays much faster than of an array and a number."""
+    return np.zeros(shape, kind)
 
 
 def _layers(vector: np.ndarray, sizes: np.ndarray) -> Layers:
@@ -158,7 +191,7 @@ def _layers(vector: np.ndarray, sizes: np.ndarray) -> Layers:
 
 def _initial_parameters(sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Glorot-uniform weights and zero biases."""
-    parameters = np.zeros((sizes[:-1] + 1) @ sizes[1:], np.float32)
+    parameters = _aligned_zeros((sizes[:-1] + 1) @ sizes[1:])
     for weights, _ in _layers(parameters, sizes):
         limit = math.sqrt(6 / sum(weights.shape))
         weights[:] = random.uniform(-limit, limit, weights.shape)
@@ -169,10 +202,10 @@ def _forward(layers: Layers, inputs: np.ndarray, kept: np.ndarray | None = None)
     """The inputs followed by every layer's output. `kept` is the dropout mask of the first hidden layer."""
     activations = [inputs]
     for depth, (weights, bias) in enumerate(layers):
-        output = activations[-1] @ weights
+        output = activations[-1].dot(weights)
         output += bias
         if depth < len(layers) - 1:
-            np.maximum(output, 0, out=output)
+            np.maximum(output, _floor(output.shape, output.dtype), out=output)
         if depth == 0 and kept is not None:
             output *= kept
         activations.append(output)

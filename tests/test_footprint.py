@@ -2,12 +2,13 @@
 
 import io
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from candlemill.models import boosting, fitting
+from candlemill.models import boosting, fitting, neural
 from candlemill.operators import bars, skew
 from candlemill.operators.features import compute_features, model_inputs
 from candlemill.plans import training
@@ -144,3 +145,18 @@ def test_a_stream_logs_bars_with_one_shuffle_and_keeps_no_copy_of_its_batches(
     assert tuples(store.prices.read(), "day(date)", "close", "volume") == {(2, 6.0, 100), (3, 6.0, 0)}
     assert rows_on_disk(store.prices) == 2 * 2
     assert write_plans[0].count("Exchange hashpartitioning") == 1 + is_flood
+
+
+def test_a_step_of_adam_allocates_no_vector():
+    random, parameters = np.random.default_rng(1), np.zeros(8_001, np.float32)
+    network = neural.Network(np.array([6, 1_000, 1]), parameters, 0.0, 1.0, False)
+    trainer = neural.Trainer(network, neural.CLOSE_NETWORK, random)
+    trainer.gradient[:] = random.choice([-2, 3], len(parameters))
+    tracemalloc.start()
+    try:
+        trainer.descend()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(parameters, -0.001 * np.sign(trainer.gradient), rtol=1e-5)
+    assert peak < parameters.nbytes / 4
