@@ -6,10 +6,11 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candlemill.models import boosting, fitting, neural
-from candlemill.operators import bars, skew
+from candlemill.operators import bars, skew, tiles
 from candlemill.operators.features import compute_features, model_inputs
 from candlemill.plans import training
 from candlemill.plans.features import build_features, refresh_features
@@ -38,6 +39,14 @@ def histories(spark, tickers, days=40):
     return to_frame(spark, rows, PRICES)
 
 
+def meeting_of(returns):
+    """The rows of a matrix as one meeting of packed series, in descending order of their tickers."""
+    n_series, n_days = returns.shape
+    tickers, cells = [f"T{number:05}" for number in reversed(range(n_series))], [[0]] * n_series
+    series = {"ticker": tickers, "days": [np.arange(n_days, dtype=np.int32)] * n_series, "returns": list(returns)}
+    return pa.table(series | {"left_cells": cells, "right_cells": cells})
+
+
 def rows_on_disk(table):
     """The rows in all files of a table, in use or not."""
     return table.spark.read.parquet(*map(str, Path(table.folder.path).rglob("*.parquet"))).count()
@@ -160,3 +169,16 @@ def test_a_step_of_adam_allocates_no_vector():
         tracemalloc.stop()
     np.testing.assert_allclose(parameters, -0.001 * np.sign(trainer.gradient), rtol=1e-5)
     assert peak < parameters.nbytes / 4
+
+
+def test_a_meeting_needs_little_working_space_beside_its_matrices():
+    returns = np.random.default_rng(1).normal(size=(8_000, 250))
+    meeting = meeting_of(returns)
+    tracemalloc.start()
+    try:
+        tile = next(tiles.tiles_of(meeting, 64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(tile.correlation, np.corrcoef(returns[::-1][:64]), atol=1e-12)
+    assert peak < 2.5 * returns.nbytes
