@@ -182,3 +182,10 @@ def test_a_meeting_needs_little_working_space_beside_its_matrices():
         tracemalloc.stop()
     np.testing.assert_allclose(tile.correlation, np.corrcoef(returns[::-1][:64]), atol=1e-12)
     assert peak < 2.5 * returns.nbytes
+
+
+def test_a_meeting_holds_no_second_copy_of_its_packed_series():
+    meeting = meeting_of(np.random.default_rng(1).normal(size=(2_000, 250)))
+    before, comparisons = pa.total_allocated_bytes(), tiles.tiles_of(meeting, 64)
+    assert next(comparisons).tickers[0].as_py() == "T00000"
+    assert pa.total_allocated_bytes() - before < meeting.nbytes / 10
