@@ -189,3 +189,18 @@ def test_a_meeting_holds_no_second_copy_of_its_packed_series():
     before, comparisons = pa.total_allocated_bytes(), tiles.tiles_of(meeting, 64)
     assert next(comparisons).tickers[0].as_py() == "T00000"
     assert pa.total_allocated_bytes() - before < meeting.nbytes / 10
+
+
+def test_feature_rows_are_never_sorted_once_they_are_wide(spark, store, write_plans):
+    store.prices.replace(histories(spark, "AB"))
+    build_features(store)
+    after_last_sort, _, before_it = write_plans[-1].partition("- Sort ")
+    assert "stddev" in after_last_sort and "percentile" in after_last_sort
+    assert "stddev" not in before_it and "percentile" not in before_it
+
+
+def test_tasks_grow_with_the_files_and_not_with_the_estimate_for_a_join(spark, monkeypatch):
+    numbers = materialise(spark.range(10_000))
+    monkeypatch.setattr(skew, "MAX_TASK_BYTES", skew.estimated_bytes(numbers) // 20)
+    assert skew.tasks_for(numbers) == 20
+    assert skew.tasks_for(numbers.join(numbers, "id")) == 40
