@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +14,7 @@ from candlemill.plans.concurrent import together
 from candlemill.plans.ingest import broken_rows
 from candlemill.schemas import BAR_NUMBERS, DATE, DAY_KEY, LONG, PRICES, TICKER_DAY, TIME, doubles, struct
 from candlemill.sources.tables import restrict
-from candlemill.storage.scratch import DENSE, materialise
+from candlemill.storage.scratch import DENSE, materialise, materialise_by
 from candlemill.storage.store import Store
 from candlemill.storage.table import by_month, months
 from candlemill.streaming.runner import start
@@ -43,19 +45,22 @@ def stream_ingest_prices(
 
     def apply_batch(delivered: DataFrame, _: int) -> None:
         usable = bars.within_loads(_without_floods(delivered), loads, HotKeys(delivered, ["load_id"]))
+        log_version = log.version()
         new_bars = log.upsert(usable)
-        first, last = new_bars.selectExpr("min(date)", "max(end_date)").first()
+        reach = named(first_date="min(date)", last_date="max(end_date)", n_bars="count(*)")
+        arrived = materialise(new_bars.groupBy("ticker").agg(*reach))
+        stretches = arrived.drop("n_bars")
+        first, last = stretches.selectExpr("min(first_date)", "max(last_date)").first()
         if first is None:
             return
-        logged = restrict(log.read(partitions=months(first)), end=last).where(f"end_date >= DATE '{first}'")
-        baseline = restrict(store.prices.read(first_version, months(first, last)), start=first, end=last)
+        earlier = restrict(log.read(log_version, months(first)), end=last).where(f"end_date >= DATE '{first}'")
         rejected = restrict(store.rejected_prices.read(partitions=months(first, last)), start=first, end=last)
-        reach = named(first_date="min(date)", last_date="max(end_date)")
-        stretches = materialise(new_bars.groupBy("ticker").agg(*reach))
-        settled = materialise(_settled_within(logged, stretches), DENSE)
+        counts = earlier.selectExpr("ticker", "1L AS n_bars").unionByName(arrived.select("ticker", "n_bars"))
+        popular = bars.popular_tickers(counts, size="n_bars")
+        settled = materialise_by(_settled_within(earlier.unionByName(new_bars), stretches, popular), "is_valid", DENSE)
         together(
             store.spark,
-            lambda: _update_prices(store, settled, baseline),
+            lambda: _update_prices(store, settled, first_version, first, last),
             lambda: _update_rejected(store, settled, stretches, rejected),
         )
 
@@ -65,13 +70,12 @@ def stream_ingest_prices(
 def _without_floods(delivered: DataFrame) -> DataFrame:
     """A batch's bars of business days. Only a download that floods the batch is worth reducing before it is logged."""
     dated = bars.business_day_bars(delivered).drop("bar_time_utc")
-    floods = HotKeys(delivered, ["load_id", "ticker"])
+    floods = HotKeys(delivered, ["load_id", "ticker"], one_pass=True)
     return floods.outside(dated).unionByName(bars.last_delivered(floods.among(dated))) if floods else dated
 
 
-def _settled_within(logged_bars: DataFrame, stretches: DataFrame) -> DataFrame:
+def _settled_within(logged_bars: DataFrame, stretches: DataFrame, popular: HotKeys) -> DataFrame:
     """`bars.settle` among what all downloads offer for each ticker's stretch of days."""
-    popular = bars.popular_tickers(logged_bars)
     reaching = popular.join(logged_bars, stretches, spread_by="load_id, date", allowance=LIST_BYTES).where(
         "date <= last_date AND end_date >= first_date"
     )
@@ -83,8 +87,13 @@ def _settled_within(logged_bars: DataFrame, stretches: DataFrame) -> DataFrame:
     return by_ticker(derive(reaching, end_date="least(end_date, last_date)").drop("last_date"), popular, steps)
 
 
-def _update_prices(store: Store, settled: DataFrame, baseline: DataFrame) -> None:
+def _update_prices(store: Store, settled: DataFrame, first_version: int, first: date, last: date) -> None:
+    """Store the valid rows. Days that have none go back to `first_version`, unless the table is still at it."""
     valid = settled.where("is_valid").selectExpr(*PRICES.names)
+    if store.prices.version() == first_version:
+        store.prices.upsert(valid, materialised=True)
+        return
+    baseline = restrict(store.prices.read(first_version, months(first, last)), start=first, end=last)
     spoiled = settled.where("NOT is_valid").select(*DAY_KEY).distinct().join(valid, list(DAY_KEY), "left_anti")
     spoiled = materialise(spoiled)
     nearby = mark_possible(baseline, spoiled, "may_be_spoiled").where("may_be_spoiled").drop("may_be_spoiled")
@@ -94,7 +103,7 @@ def _update_prices(store: Store, settled: DataFrame, baseline: DataFrame) -> Non
 
 def _update_rejected(store: Store, settled: DataFrame, stretches: DataFrame, rejected: DataFrame) -> None:
     """Set aside the broken candidates, and release those of the stretches that a correction has mended."""
-    table, broken = store.rejected_prices, broken_rows(settled, _SOURCE)
+    table, broken = store.rejected_prices, broken_rows(settled.where("NOT is_valid"), _SOURCE)
     held = balanced_join(rejected.where(f"source = '{_SOURCE}'"), stretches, ["ticker"], spread_by="load_id")
     mended = held.where("date BETWEEN first_date AND last_date").join(broken, table.key, "left_anti")
     table.upsert(broken, delete=materialise(mended.select(*table.key)), materialised=True)

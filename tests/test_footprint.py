@@ -156,6 +156,31 @@ def test_a_stream_logs_bars_with_one_shuffle_and_keeps_no_copy_of_its_batches(
     assert write_plans[0].count("Exchange hashpartitioning") == 1 + is_flood
 
 
+def test_a_stream_reads_a_batch_twice_and_rejects_rows_without_reading_the_valid_ones(
+    spark, store, tmp_path, monkeypatch, write_plans
+):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    delivered = [raw_bar(number, "2024-01-02", number - 0.5, ticker=ticker) for number, ticker in enumerate("ABCD")]
+    folder = write_tables(tmp_path, ingest_runs=[ingest_run(1, "2024-01-02", "2024-01-03")], raw_bars=delivered)
+    feed = replay(spark, table_path(folder, "raw_bars"), RAW_BARS, batches=2)
+    running = stream_ingest_prices(store, feed, read_table(spark, folder, "ingest_runs"))
+    running.awaitTermination()
+    assert sum(batch.numInputRows for batch in running.recentProgress) == 2 * len(delivered)
+    (rejecting,) = (plan for plan in write_plans if "negative_price" in plan)
+    assert re.search(r"PartitionFilters: \[[^]]*NOT is_valid", rejecting)
+
+
+def test_one_pass_finds_the_same_hot_keys_as_two(spark, split_everything):
+    tickers, reads = ["A"] * 40 + [None] * 20 + list("BCDEFGHIJK") * 4, spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(tickers, 2).map(lambda ticker: reads.add(1) or (ticker,))
+    rows = spark.createDataFrame(counted, struct(ticker=STRING))
+    popular = bars.popular_tickers(rows)
+    assert popular and reads.value == len(tickers)
+    in_two_passes = skew.HotKeys(rows, ["ticker"], sensitivity=bars.POPULARITY_SENSITIVITY)
+    assert tuples(popular._slots) == tuples(in_two_passes._slots) == {("A", 26), (None, 13)}
+    assert not bars.popular_tickers(rows.where("ticker = 'Z'"))
+
+
 def test_a_step_of_adam_allocates_no_vector():
     random, parameters = np.random.default_rng(1), np.zeros(8_001, np.float32)
     network = neural.Network(np.array([6, 1_000, 1]), parameters, 0.0, 1.0, False)

@@ -126,6 +126,26 @@ def test_a_late_correction_can_spoil_and_mend_stored_rows(spark, store, arrivals
     assert tuples(store.rejected_prices.read(), "day(date)") == {(3,), (4,), (5,)}
 
 
+def test_odd_and_empty_batches_keep_the_stored_rows_that_they_do_not_replace(spark, store, arrivals):
+    stored = price_rows("A", [1, 2])
+    store.prices.replace(to_frame(spark, [*stored, stored[0], stored[0] | {"ticker": None}], PRICES))
+    runs = to_frame(spark, [ingest_run(1, "2023-01-03", "2023-01-05")] * 2, INGEST_RUNS)
+    # Made-up bars: a broken one, a repeated one, and some without a ticker, time or run.
+    odd = [
+        raw_bar(1, "2023-01-03", -5.0),
+        *[raw_bar(2, "2023-01-04", 7.0)] * 2,
+        raw_bar(3, "2023-01-03", 8.0, ticker=None),
+        raw_bar(4, None, 8.0),
+        raw_bar(5, "2023-01-03", 8.0, run_id=None),
+    ]
+    for delivery in (odd, [], odd):
+        arrivals.send("raw_bars", delivery)
+        ingest.stream_ingest_prices(store, arrivals.stream("raw_bars"), runs).awaitTermination()
+        found = tuples(store.prices.read().selectExpr("ticker", "day(date)", "close").groupBy(1, 2, 3).count())
+        assert found == {("A", 3, 1, 2), (None, 3, 1, 1), ("A", 4, 7, 1), ("A", 5, 7, 1)}
+        assert tuples(store.rejected_prices.read(), "day(date)", "reason") == {(3, "negative_price")}
+
+
 def test_a_late_row_withdraws_an_alert(store, arrivals):
     rows = price_rows("A", [1] * 22, [9000 if row in (15, 21) else 100 + row for row in range(22)])
     for delivery, alerts in ((rows[:15] + rows[16:], 1), (rows[14:16], 0)):
