feature_target_correlation: profile values in one compiled loop

Symptom: feature_target_correlation spent 74 of its 76 JVM CPU seconds in the stage that unpivots and profiles the features.
Evidence: The aggregate's key and totals took 25 fields, one over the library's limit for whole-stage code generation, so each of a row's 51 values went through the generic hash aggregate.
Fix: Take the mean from the count that is kept anyway and derive the paired values once, which brings the same arithmetic within the limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1001 -> 756 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 109 -> 76 MB; at 6 GB of input CPU 5156 -> 3659 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 269 -> 235 MB; with hot keys, at 1 GB of input CPU 1036 -> 860 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 109 -> 76 MB.

@@ -40,22 +40,25 @@ def indicator_signals(prices: DataFrame) -> DataFrame:
 def feature_target_correlation(prices: DataFrame) -> DataFrame:
     """Profile every feature over all tickers and correlate it with the next daily return.
 
-    The features are unpivoted straight into a partial aggregate, so each task passes on only 51 rows.
+    The features are unpivoted straight into a partial aggregate, so each task passes on only 51 rows. Its key and
+    running totals must stay within the fields that `session.WIDE_ROW_SETTINGS` allows. Beyond them, Spark no longer
+    compiles it into one loop with the unpivot, and every value costs several times as much.
     """
     values = (
         compute_features(prices, [*FEATURE_NAMES, "close", "next_close"])
         .selectExpr(_NEXT_RETURN, f"array({listed(FEATURE_NAMES)}) AS values")
         .selectExpr("next_return", "posexplode_outer(values) AS (feature_no, value)")
+        .transform(derive, x="if(next_return IS NULL, null, value)", y="if(value IS NULL, null, next_return)")
     )
-    x, y = "if(next_return IS NULL, null, value)", "if(value IS NULL, null, next_return)"
-    pearson = f"try_divide(covar_pop(value, next_return), stddev_pop({x}) * stddev_pop({y}))"
+    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     profile = {
         "n_values": "count(value)",
         "n_nulls": "count(*) - count(value)",
-        "mean": "avg(value)",
+        # `avg` would keep a count of its own.
+        "mean": "try_divide(sum(value), count(value))",
         "std": sample_deviation("value"),
-        "n_pairs": f"count({x})",
-        "correlation": f"if(min({x}) < max({x}) AND min({y}) < max({y}), {pearson}, null)",
+        "n_pairs": "count(x)",
+        "correlation": f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, null)",
     }
     profiles = materialise(values.groupBy("feature_no").agg(*named(**profile)))
     return profiles.selectExpr(f"array({listed(map(repr, FEATURE_NAMES))})[feature_no] AS feature_name", *profile)

@@ -8,6 +8,7 @@ from candlemill.functions import smoothing
 from candlemill.functions.formulas import select_layered
 from candlemill.functions.series import TICKER
 from candlemill.operators.features import compute_features, conform_features
+from candlemill.operators.screening import feature_target_correlation
 from candlemill.plans.features import build_features, refresh_features
 from candlemill.queries.features import FAMILIES
 from candlemill.schemas import FEATURE_NAMES, PRICES
@@ -93,6 +94,16 @@ def test_clipping_can_turn_a_fall_into_part_of_an_up_streak(spark):
     assert features_of(spark, closes, columns=["streak_up"]).streak_up.iloc[-1] == 299
 
 
+def test_a_profile_counts_repeated_rows_and_null_keys_and_leaves_empty_features_null(spark):
+    rows = price_rows("A", [1, 2, 3], [5] * 3) + price_rows(None, [4], [5]) * 2
+    rows += [*price_rows("B", [6, 0, 2], [5] * 3), {"ticker": "C"}]
+    profile = {row.feature_name: row[1:] for row in feature_target_correlation(to_frame(spark, rows, PRICES)).collect()}
+    assert profile["close_lag_1"] == pytest.approx((5, 4, 2.6, np.std([1, 2, 4, 6, 0], ddof=1), 1, None))
+    assert profile["volume_lag_1"] == (5, 4, 5, 0, 1, None)
+    assert profile["sma_20"] == (0, 9, None, None, 0, None)
+    assert profile["price_change"][-2:] == pytest.approx((4, np.corrcoef([1, 2, 4, 6], [1, 0.5, 0, -1])[0, 1]))
+
+
 def test_conforming_twice_changes_nothing(spark, awkward_tables):
     once = conform_features(read_table(spark, awkward_tables, "legacy_features"))
     assert_same_rows(conform_features(once), once)

@@ -1,16 +1,18 @@
 """What the physical plans must look like for the jobs to scale, and that no job needs rows to run."""
 
 import inspect
+import re
 from datetime import date
 
 import pytest
 
 from candlemill.models.fitting import fit_linear
-from candlemill.operators import datasets, selections
+from candlemill.operators import datasets, screening, selections
 from candlemill.operators.features import compute_features
 from candlemill.operators.requests import Selector
 from candlemill.queries import daily, features, forecasts, ingest, market, models, reports, streams
 from candlemill.sources.tables import read_table, read_tables, restrict, table_path
+from tests.support import settings
 
 ALL_QUERIES = [
     query
@@ -41,6 +43,14 @@ def test_one_feature_reads_and_computes_only_what_it_needs(spark, small_tables,
     assert "percentile" not in plan and "stddev" not in plan
 
 
+def test_features_are_profiled_in_the_loop_that_unpivots_them(spark, small_tables, plan_of, monkeypatch):
+    monkeypatch.setattr(screening, "materialise", lambda profiles: profiles)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(features.feature_target_correlation(spark, small_tables))
+    (loop,) = re.findall(r"(\*\(\d+\)) Generate", plan)
+    assert f"{loop} HashAggregate" in plan
+
+
 def test_training_from_stored_features_takes_one_shuffle(store, small_tables, plan_of):
     store.prices.link(table_path(small_tables, "prices"))
     store.features.link(table_path(small_tables, "legacy_features"))
